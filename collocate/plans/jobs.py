@@ -14,9 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.functions.text import decade_of, normalize_text, tokenize
-from collocate.operators import cleaning, counting, evaluation, ranking, scoring
+from collocate import session
+from collocate.operators import (
+    classifier,
+    cleaning,
+    counting,
+    evaluation,
+    graph,
+    history,
+    ranking,
+    scoring,
+    sketches,
+)
+from collocate.operators import landed as landed_ops
+from collocate.plans import incremental, tables
 from collocate.plans import pipeline as pl
-from collocate.plans import tables
 from collocate.session import fresh_dir
 from collocate.sources import records, reports, stages
 from collocate.sources.records import MIN_YEAR
@@ -349,3 +361,157 @@ def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.gold_pair_history(score_corpus(spark, data_dir), tables.gold(spark, data_dir))
+
+
+# --- decade histories ---------------------------------------------------------
+
+def pmi_decade_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.pmi_decade_change(score_corpus(spark, data_dir))
+
+
+def new_pairs_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.new_pairs_per_decade(score_corpus(spark, data_dir))
+
+
+def pair_decade_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.pair_decade_span(score_corpus(spark, data_dir))
+
+
+def vocabulary_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.vocabulary_per_decade(count_words(spark, data_dir))
+
+
+def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, st = _scored(spark, data_dir, "decade_summary")
+    kept = (pl.load_outcomes(spark, st).where(F.col("outcome") == "kept")
+            .select("decade", "records"))
+    return history.decade_summary(scores, pl.load_word_counts(spark, st), kept)
+
+
+def pmi_all_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores with every kept record in one bucket instead of its decade."""
+    usable = records.usable_ngrams(tables.lines(spark, data_dir)).withColumn("decade", F.lit(0))
+    rows = usable.select("ngram", F.col("decade").cast("int").alias("year"), "occurrences")
+    scores = incremental.score_rows(rows, tables.stop_words(spark, data_dir), min_year=0)
+    return scores.select("w1", "w2", "c12", "c1", "c2", "n", "pmi")
+
+
+# --- landed rows ----------------------------------------------------------------
+
+def dedupe_landed_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current row per (ngram, year), written as a table and read back."""
+    target = fresh_dir(spark, "dedupe_landed_ngrams") + "/current"
+    landed_ops.current_rows(tables.landed(spark, data_dir)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def score_landed_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the landed rows, written as a decade-partitioned table."""
+    target = fresh_dir(spark, "score_landed_ngrams") + "/scores"
+    scores = incremental.score_landed(tables.landed(spark, data_dir),
+                                      tables.stop_words(spark, data_dir))
+    stages.save_stage(scores, target)
+    return stages.load_stage(spark, target, stages.SCORES_SCHEMA)
+
+
+def landed_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed_ops.landed_rows_audit(tables.landed(spark, data_dir))
+
+
+MERGE_CUTOFF = "2026-03-16 00:00:00"
+
+
+def _split_at_cutoff(spark: SparkSession, data_dir: str, cutoff: str):
+    landed = tables.landed(spark, data_dir)
+    # The cut-off is a UTC instant whatever the session time zone.
+    at = F.to_timestamp(F.lit(cutoff + " UTC"), "yyyy-MM-dd HH:mm:ss z")
+    return landed.where(F.col("loaded_at") <= at), landed.where(F.col("loaded_at") > at)
+
+
+def merge_new_loads(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """State from rows loaded up to the cut-off, then the later rows merged
+    in, twice (the second merge is a no-op)."""
+    stop = tables.stop_words(spark, data_dir)
+    before, after = _split_at_cutoff(spark, data_dir, cutoff)
+    state = incremental.LandedState(fresh_dir(spark, "merge_new_loads"))
+    incremental.build_state(before, stop, state)
+    incremental.merge_batch(after, stop, state)
+    incremental.merge_batch(after, stop, state)
+    return incremental.load_pair_counts(spark, state)
+
+
+def incremental_scores(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """Scores stored for the state at the cut-off, then refreshed for the
+    decades the merge touched."""
+    stop = tables.stop_words(spark, data_dir)
+    before, after = _split_at_cutoff(spark, data_dir, cutoff)
+    state = incremental.LandedState(fresh_dir(spark, "incremental_scores"))
+    incremental.build_state(before, stop, state)
+    pair_counts = incremental.load_pair_counts(spark, state)
+    word_counts = pair_counts.transform(counting.count_words)
+    incremental.write_scores_table(
+        scoring.score_pairs(pair_counts, word_counts,
+                            counting.totals_from_word_counts(word_counts)), state)
+    delta = incremental.merge_batch(after, stop, state)
+    incremental.refresh_scores(spark, delta, state)
+    return incremental.load_scores(spark, state)
+
+
+# --- approximate answers ------------------------------------------------------------
+
+def _pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable = records.usable_ngrams(tables.lines(spark, data_dir))
+    return cleaning.pair_rows(usable, tables.stop_words(spark, data_dir))
+
+
+def approx_distinct_pairs_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_per_decade(_pair_rows(spark, data_dir))
+
+
+def approx_heavy_words(spark: SparkSession, data_dir: str, phi: float = 0.01) -> DataFrame:
+    return sketches.heavy_words(_pair_rows(spark, data_dir), phi)
+
+
+def approx_pair_counts(spark: SparkSession, data_dir: str, eps: float = 0.001,
+                       delta: float = 0.001) -> DataFrame:
+    """Count-min estimates for every pair of the pair counts."""
+    width, depth = sketches.count_min_dimensions(eps, delta)
+    pairs = _pair_rows(spark, data_dir)
+    sketch = session.materialize(sketches.count_min_sketch(pairs, width, depth))
+    keys = extract_pair_counts(spark, data_dir).select("decade", "w1", "w2")
+    return sketches.count_min_lookup(keys, sketch, width, depth)
+
+
+def pmi_quantiles_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.pmi_quantiles(score_corpus(spark, data_dir))
+
+
+SAMPLE_SEED = 20090715
+
+
+def sample_ngrams(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                  seed: int = SAMPLE_SEED) -> DataFrame:
+    return sketches.hash_sample(tables.lines(spark, data_dir), "record_key", fraction, seed)
+
+
+def sampled_scores(spark: SparkSession, data_dir: str, fraction: float = 0.1,
+                   seed: int = SAMPLE_SEED) -> DataFrame:
+    """Scores of a record sample: a quick estimate of the full scores (PMI
+    does not depend on the overall scale of the counts)."""
+    sample = sketches.hash_sample(tables.lines(spark, data_dir), "record_key", fraction, seed)
+    st = pl.Stages(fresh_dir(spark, "sampled_scores"))
+    return pl.score_corpus(sample, tables.stop_words(spark, data_dir), st)
+
+
+# --- graph and learned relatedness ---------------------------------------------------
+
+def word_graph_components(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+    return graph.word_graph_components(score_corpus(spark, data_dir), threshold)
+
+
+def relatedness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = score_corpus(spark, data_dir)
+    labelled = evaluation.label_scores(scores, tables.gold(spark, data_dir),
+                                       keep=["c12", "c1", "c2", "n"])
+    model = classifier.train(labelled)
+    return classifier.predict(model, scores)
