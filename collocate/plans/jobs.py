@@ -515,3 +515,104 @@ def relatedness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                                        keep=["c12", "c1", "c2", "n"])
     model = classifier.train(labelled)
     return classifier.predict(model, scores)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def _record_stream(spark: SparkSession, data_dir: str):
+    from collocate.streaming.sources import file_glob, record_stream
+
+    return record_stream(spark, file_glob(tables.table_path(data_dir, "ngram_lines")))
+
+
+def _landed_stream(spark: SparkSession, data_dir: str):
+    from collocate.streaming.sources import file_glob, landed_stream
+
+    return landed_stream(spark, file_glob(tables.table_path(data_dir, "ngram_counts")))
+
+
+def _run_counting_stream(spark: SparkSession, data_dir: str, name: str, keep_scores=False,
+                         top_k=None):
+    from collocate.streaming import counting as sc
+
+    layout = sc.StreamLayout(fresh_dir(spark, name))
+    query = sc.start_counting(_record_stream(spark, data_dir), tables.stop_words(spark, data_dir),
+                              layout, keep_scores=keep_scores, top_k=top_k)
+    query.awaitTermination()
+    return layout
+
+
+def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from collocate.streaming import counting as sc
+
+    return sc.running_pair_counts(spark, _run_counting_stream(spark, data_dir,
+                                                              "streaming_pair_counts"))
+
+
+def streaming_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from collocate.streaming import counting as sc
+
+    layout = _run_counting_stream(spark, data_dir, "streaming_scores", keep_scores=True)
+    return sc.current_scores(spark, layout)
+
+
+def streaming_top_k(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    from collocate.streaming import counting as sc
+
+    layout = _run_counting_stream(spark, data_dir, "streaming_top_k", top_k=k)
+    return sc.current_top(spark, layout)
+
+
+def streaming_restart(spark: SparkSession, data_dir: str, wait_seconds: float = 60.0) -> DataFrame:
+    """The counting stream stopped while its first batch runs (or just
+    before or after, depending on timing), then restarted from its
+    checkpoint and run to the end of the input."""
+    import time
+
+    from collocate.streaming import counting as sc
+
+    layout = sc.StreamLayout(fresh_dir(spark, "streaming_restart"))
+    stop = tables.stop_words(spark, data_dir)
+    first = sc.start_counting(_record_stream(spark, data_dir), stop, layout,
+                              processing_time="1 second")
+    deadline = time.time() + wait_seconds
+    while time.time() < deadline and not first.status.get("isTriggerActive") \
+            and not first.recentProgress:
+        time.sleep(0.05)
+    first.stop()
+    second = sc.start_counting(_record_stream(spark, data_dir), stop, layout)
+    second.awaitTermination()
+    return sc.running_pair_counts(spark, layout)
+
+
+def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from collocate.streaming import counting as sc
+
+    root = fresh_dir(spark, "streaming_quarantine")
+    query = sc.start_quarantine(_record_stream(spark, data_dir), f"{root}/quarantine",
+                                f"{root}/checkpoint")
+    query.awaitTermination()
+    return sc.read_quarantine(spark, f"{root}/quarantine")
+
+
+def streaming_landed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from collocate.streaming import counting as sc
+    from collocate.streaming.sinks import BatchTable
+
+    root = fresh_dir(spark, "streaming_landed_latest")
+    table = BatchTable(f"{root}/latest")
+    query = sc.start_landed_latest(_landed_stream(spark, data_dir), table, f"{root}/checkpoint")
+    query.awaitTermination()
+    return sc.read_landed_latest(spark, table)
+
+
+def streaming_load_volume(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
+    from collocate.streaming import counting as sc
+    from collocate.streaming.sinks import BatchTable
+
+    root = fresh_dir(spark, "streaming_load_volume")
+    table = BatchTable(f"{root}/volume")
+    query = sc.start_load_volume(_landed_stream(spark, data_dir), table, f"{root}/checkpoint",
+                                 lateness)
+    query.awaitTermination()
+    return sc.read_load_volume(spark, table)
