@@ -150,10 +150,12 @@ def tagged_counts(lines: DataFrame, stop_words: Iterable[str],
         F.when(is_pair | (is_outcome & ~outcome.isin("short", "bad_year")),
                F.col("occurrences")).alias("weight"),
     )
-    return (tagged.groupBy("kind", "decade", "w1", "w2", "outcome", "record_key")
+    # ``value`` is a grouping key rather than a ``first()`` aggregate: it is
+    # NULL on every pair and outcome row, and fixed-width buffers keep the
+    # aggregation hash-based (a string buffer would force a sort).
+    return (tagged.groupBy("kind", "decade", "w1", "w2", "outcome", "record_key", "value")
             .agg(F.sum("weight").cast("bigint").alias("c12"),
-                 F.count(F.lit(1)).alias("records"),
-                 F.first("value").alias("value")))
+                 F.count(F.lit(1)).alias("records")))
 
 
 def extract_pair_counts(lines: DataFrame, stop_words: Iterable[str], stages: Stages,

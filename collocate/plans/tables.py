@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from collocate.sources.records import with_min_partitions
+
 from collocate.sources.lexicon import load_gold_pairs, load_stop_words, stop_word_list
 from collocate.sources.records import read_record_table
 
@@ -21,11 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_record_table(spark, table_path(data_dir, "ngram_lines"))
+    return with_min_partitions(read_record_table(spark, table_path(data_dir, "ngram_lines")))
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "ngram_counts"))
+    return with_min_partitions(spark.read.parquet(table_path(data_dir, "ngram_counts")))
 
 
 def stop_table(spark: SparkSession, data_dir: str) -> DataFrame:

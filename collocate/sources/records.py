@@ -34,6 +34,21 @@ def read_record_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("record_key", "value")
 
 
+def with_min_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A corpus split into many files is scanned in parallel already and is
+    returned untouched; a small input held in one file (or one Parquet row
+    group) would otherwise run every map-side step in a single task, so it
+    is spread round-robin over ``min_partitions`` (default: the default
+    parallelism).  Only inputs below that floor pay for the shuffle.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a Hadoop SequenceFile of ``(LongWritable, Text)`` records.
 
@@ -47,13 +62,10 @@ def read_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_sequence_lines(lines: DataFrame, path: str) -> None:
-    """Write ``(record_key, value)`` rows as a SequenceFile of
-    ``(LongWritable, Text)`` records."""
-    (lines.select("record_key", "value").rdd.map(tuple)
-     .saveAsNewAPIHadoopFile(
-        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass="org.apache.hadoop.io.LongWritable",
-        valueClass="org.apache.hadoop.io.Text"))
+    """Write ``(record_key, value)`` rows as a SequenceFile.  Key and value
+    Writable types are inferred from the values (small keys become
+    ``IntWritable``); :func:`read_sequence_lines` reads either key type."""
+    lines.select("record_key", "value").rdd.map(tuple).saveAsSequenceFile(path)
 
 
 def convert_sequence_lines(spark: SparkSession, source: str, target: str,
