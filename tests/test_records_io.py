@@ -134,3 +134,20 @@ def test_resume_discards_partial_stage(spark, tmp_out, odd_lines):
     full = pl.score_corpus(odd_lines, [], pl.Stages(tmp_out + "-full"))
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, full.collect()))
     assert not fs.exists(spark, st.first_counts + "/stray.txt")
+
+
+def test_command_line_analyze(spark, tmp_out):
+    from collocate.__main__ import main
+
+    # Made-up corpus, stop list and labels written as Parquet inputs.
+    spark.createDataFrame(ODD, records.RECORD_SCHEMA).write.parquet(f"{tmp_out}/lines")
+    spark.createDataFrame([("here",)], "word string").write.parquet(f"{tmp_out}/stop")
+    spark.createDataFrame([("good,words", True)], "entry string, related boolean") \
+        .write.parquet(f"{tmp_out}/gold")
+    assert main(["analyze", "--lines", f"{tmp_out}/lines", "--stop", f"{tmp_out}/stop",
+                 "--gold", f"{tmp_out}/gold", "--out", f"{tmp_out}/out", "--k", "3"]) == 0
+    top = spark.read.text(f"{tmp_out}/out/top_pairs").collect()
+    curve = spark.read.text(f"{tmp_out}/out/f_measure").collect()
+    assert len(top) > 0 and len(curve) == 10
+    with pytest.raises(ValueError):
+        main(["analyze", "--lines", "x", "--stop", "y", "--out", "z", "--k", "many"])
