@@ -69,6 +69,18 @@ class StreamLayout:
     def scores(self) -> str:
         return f"{self.root}/scores"
 
+    @property
+    def base_marker(self) -> str:
+        return f"{self.root}/_BASE"
+
+    def base(self, through: int) -> str:
+        return f"{self.root}/base/through={through:012d}"
+
+    def base_through(self, spark: SparkSession) -> int | None:
+        """Last batch folded into the compacted base, if any."""
+        text = fs.read_marker(spark, self.base_marker)
+        return int(text) if text else None
+
     @property
     def top(self) -> str:
         return f"{self.root}/top"
@@ -79,27 +91,40 @@ def _overwrite_decades(df: DataFrame, path: str) -> None:
      .partitionBy("decade").parquet(path))
 
 
+COMPACT_EVERY = 20
+
+
 class CountingBatch:
-    """The ``foreachBatch`` function of the streaming counting job."""
+    """The ``foreachBatch`` function of the streaming counting job.
+
+    Every ``compact_every`` batches the deltas written so far are summed
+    into a new compacted base, so reading the current counts costs the base
+    plus a bounded number of recent deltas rather than every batch ever
+    written.
+    """
 
     def __init__(self, stop_words: Iterable[str], layout: StreamLayout,
-                 keep_scores: bool = False, top_k: int | None = None):
+                 keep_scores: bool = False, top_k: int | None = None,
+                 compact_every: int = COMPACT_EVERY):
         self.stop = list(stop_words)
         self.layout = layout
         self.keep_scores = keep_scores or top_k is not None
         self.top_k = top_k
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         layout = self.layout
-        layout.counts.write(tagged_counts(batch, self.stop), batch_id, ["kind"])
+        layout.counts.write(tagged_counts(batch, self.stop), batch_id, ["kind", "decade"])
         delta = (spark.read.schema(TAGGED_SCHEMA)
                  .parquet(layout.counts.batch_path(batch_id))
                  .where(F.col("kind") == "pairs").select("decade", "w1", "w2", "c12"))
-        word_delta = count_words(delta)
-        layout.words.write(word_delta, batch_id)
+        layout.words.write(count_words(delta), batch_id, ["decade"])
         layout.totals.write(totals_from_word_counts(
-            spark.read.parquet(layout.words.batch_path(batch_id))), batch_id)
+            spark.read.schema("decade int, word string, c bigint")
+            .parquet(layout.words.batch_path(batch_id))), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            compact(spark, layout, batch_id)
         if self.keep_scores:
             self._rescore(spark, delta)
 
@@ -121,11 +146,12 @@ class CountingBatch:
 
 def start_counting(records: DataFrame, stop_words: Iterable[str], layout: StreamLayout,
                    keep_scores: bool = False, top_k: int | None = None,
-                   available_now: bool = True, processing_time: str | None = None
-                   ) -> StreamingQuery:
+                   available_now: bool = True, processing_time: str | None = None,
+                   compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the streaming counting job over a record stream."""
     writer = (records.writeStream
-              .foreachBatch(CountingBatch(stop_words, layout, keep_scores, top_k))
+              .foreachBatch(CountingBatch(stop_words, layout, keep_scores, top_k,
+                                          compact_every))
               .option("checkpointLocation", layout.checkpoint))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -134,26 +160,83 @@ def start_counting(records: DataFrame, stop_words: Iterable[str], layout: Stream
     return writer.start()
 
 
+def _current(spark: SparkSession, layout: StreamLayout, table: str, schema: str) -> DataFrame:
+    """Rows of the compacted base plus every delta written after it."""
+    deltas = getattr(layout, table).read(spark, schema)
+    through = layout.base_through(spark)
+    if through is None:
+        return deltas.drop("batch")
+    base = spark.read.schema(schema).parquet(f"{layout.base(through)}/{table}")
+    return base.unionByName(deltas.where(F.col("batch") > through).drop("batch"))
+
+
+TABLE_SCHEMAS = {
+    "counts": TAGGED_SCHEMA,
+    "words": "decade int, word string, c bigint",
+    "totals": "decade int, n bigint",
+}
+
+
+def _summed_tagged(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("kind", "decade", "w1", "w2", "outcome", "record_key", "value")
+            .agg(F.sum("c12").cast("bigint").alias("c12"),
+                 F.sum("records").cast("bigint").alias("records")))
+
+
+def compact(spark: SparkSession, layout: StreamLayout, through: int) -> None:
+    """Fold the base and all deltas up to ``through`` into a new base.
+
+    The new base goes to its own folder and the marker is switched last, so
+    a crash leaves the previous base in force; a replayed batch rewrites
+    identical deltas, and compaction repeats to the same result."""
+    target = layout.base(through)
+    previous = layout.base_through(spark)
+    if previous is not None and previous >= through:
+        # A replayed batch that was already folded in: nothing to do, and
+        # rewriting would read and overwrite the same folder.
+        return
+
+    def upto(table: str, schema: str) -> DataFrame:
+        deltas = getattr(layout, table).read(spark, schema)
+        deltas = deltas.where(F.col("batch") <= through)
+        if previous is not None:
+            deltas = deltas.where(F.col("batch") > previous)
+            base = spark.read.schema(schema).parquet(f"{layout.base(previous)}/{table}")
+            return base.unionByName(deltas.drop("batch"))
+        return deltas.drop("batch")
+
+    (_summed_tagged(upto("counts", TAGGED_SCHEMA))
+     .write.mode("overwrite").partitionBy("kind", "decade").parquet(f"{target}/counts"))
+    (upto("words", TABLE_SCHEMAS["words"]).groupBy("decade", "word")
+     .agg(F.sum("c").cast("bigint").alias("c"))
+     .write.mode("overwrite").partitionBy("decade").parquet(f"{target}/words"))
+    (upto("totals", TABLE_SCHEMAS["totals"]).groupBy("decade")
+     .agg(F.sum("n").cast("bigint").alias("n"))
+     .write.mode("overwrite").parquet(f"{target}/totals"))
+    fs.write_marker(spark, layout.base_marker, str(through))
+
+
 def running_pair_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Current pair counts: the sum of every batch's pair deltas."""
-    return (layout.counts.read(spark, TAGGED_SCHEMA)
+    """Current pair counts: the base plus the later pair deltas, summed."""
+    return (_current(spark, layout, "counts", TAGGED_SCHEMA)
             .where(F.col("kind") == "pairs")
             .groupBy("decade", "w1", "w2").agg(F.sum("c12").cast("bigint").alias("c12")))
 
 
 def running_word_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return (layout.words.read(spark, "decade int, word string, c bigint")
+    return (_current(spark, layout, "words", TABLE_SCHEMAS["words"])
             .groupBy("decade", "word").agg(F.sum("c").cast("bigint").alias("c")))
 
 
 def running_decade_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return (layout.totals.read(spark, "decade int, n bigint")
+    return (_current(spark, layout, "totals", TABLE_SCHEMAS["totals"])
             .groupBy("decade").agg(F.sum("n").cast("bigint").alias("n")))
 
 
 def set_aside_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Malformed records the counting stream set aside."""
-    return (layout.counts.read(spark, TAGGED_SCHEMA).where(F.col("kind") == "quarantine")
+    return (_current(spark, layout, "counts", TAGGED_SCHEMA)
+            .where(F.col("kind") == "quarantine")
             .select("record_key", "value", F.col("outcome").alias("reason")))
 
 
