@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS_CONF = "collocate.broadcast.maxRows"
+MAX_BROADCAST_ROWS_CONF = "spark.collocate.broadcast.maxRows"
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 

@@ -2,7 +2,7 @@
 
 Each job takes a session and the corpus folder and returns its result as a
 DataFrame.  Jobs that store stages or reports write them under a fresh
-folder of the session's work directory (``collocate.workDir``, else the
+folder of the session's work directory (``spark.collocate.workDir``, else the
 checkpoint directory).
 """
 
@@ -203,7 +203,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_years(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR) -> DataFrame:
-    return _parsed(spark, data_dir).where(F.col("year") >= min_year)
+    return records.filter_years(_parsed(spark, data_dir), min_year)
 
 
 def decade_of_rows(spark: SparkSession, data_dir: str) -> DataFrame:

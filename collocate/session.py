@@ -24,7 +24,7 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-WORK_DIR_CONF = "collocate.workDir"
+WORK_DIR_CONF = "spark.collocate.workDir"
 
 
 def build_session(master: str | None = None, app_name: str = "collocate",
@@ -60,7 +60,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession) -> str:
     """Root folder for stage tables and reports of jobs run without an
-    explicit output location: ``collocate.workDir`` if set, else a folder
+    explicit output location: ``spark.collocate.workDir`` if set, else a folder
     under the checkpoint directory."""
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:

@@ -140,6 +140,12 @@ def parse_ngrams(lines: DataFrame, on_error: str = "fail",
     return rows.select("ngram", "year", "occurrences", "pages", "books")
 
 
+def filter_years(ngrams: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """Parsed rows from ``min_year`` on, with no upper bound; rows pass
+    unchanged, repeats included."""
+    return ngrams.where(F.col("year") >= min_year)
+
+
 def quarantine_bad_records(lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Malformed records with the first reason that applies:
     ``(record_key, value, reason)``."""

@@ -16,7 +16,7 @@ def spark():
     session = build_session("local[8]", app_name="collocate-tests", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-        "collocate.workDir": os.path.join(scratch, "work"),
+        "spark.collocate.workDir": os.path.join(scratch, "work"),
         "spark.driver.memory": "6g",
     })
     session.sparkContext.setLogLevel("ERROR")

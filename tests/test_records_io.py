@@ -151,3 +151,12 @@ def test_command_line_analyze(spark, tmp_out):
     assert len(top) > 0 and len(curve) == 10
     with pytest.raises(ValueError):
         main(["analyze", "--lines", "x", "--stop", "y", "--out", "z", "--k", "many"])
+
+
+def test_filter_years_has_no_upper_bound(spark):
+    rows = [("a b", 1899, 1, "1", "1"), ("a b", 1900, 1, "1", "1"), ("a b", 2150, 1, "1", "1"),
+            ("a b", 1900, 1, "1", "1")]
+    df = spark.createDataFrame(rows, "ngram string, year int, occurrences bigint, pages string, "
+                                     "books string")
+    assert sorted(r.year for r in records.filter_years(df).collect()) == [1900, 1900, 2150]
+    assert records.filter_years(df, 2000).count() == 1
