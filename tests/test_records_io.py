@@ -160,3 +160,13 @@ def test_filter_years_has_no_upper_bound(spark):
                                      "books string")
     assert sorted(r.year for r in records.filter_years(df).collect()) == [1900, 1900, 2150]
     assert records.filter_years(df, 2000).count() == 1
+
+
+def test_text_reader_keys_every_line(spark, tmp_out):
+    values = [v for _, v in ODD if "\r" not in v]
+    spark.createDataFrame([(v,) for v in values], "value string").coalesce(2) \
+        .write.text(f"{tmp_out}/text")
+    back = records.read_text_lines(spark, f"{tmp_out}/text")
+    rows = back.collect()
+    assert sorted(r.value for r in rows) == sorted(values)
+    assert len({r.record_key for r in rows}) == len(values)
