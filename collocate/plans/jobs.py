@@ -476,10 +476,14 @@ def approx_pair_counts(spark: SparkSession, data_dir: str, eps: float = 0.001,
                        delta: float = 0.001) -> DataFrame:
     """Count-min estimates for every pair of the pair counts."""
     width, depth = sketches.count_min_dimensions(eps, delta)
-    pairs = _pair_rows(spark, data_dir)
-    sketch = session.materialize(sketches.count_min_sketch(pairs, width, depth))
-    keys = extract_pair_counts(spark, data_dir).select("decade", "w1", "w2")
-    return sketches.count_min_lookup(keys, sketch, width, depth)
+    pair_counts = extract_pair_counts(spark, data_dir)
+    # The sketch is linear in the weights, so summing stored pair counts
+    # gives the same cells as summing every pair row, without a second
+    # pass over the corpus.
+    weighted = pair_counts.withColumnRenamed("c12", "occurrences")
+    sketch = session.materialize(sketches.count_min_sketch(weighted, width, depth))
+    return sketches.count_min_lookup(pair_counts.select("decade", "w1", "w2"), sketch,
+                                     width, depth)
 
 
 def pmi_quantiles_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:

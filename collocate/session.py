@@ -8,6 +8,7 @@ system every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,17 +45,25 @@ def build_session(master: str | None = None, app_name: str = "collocate",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint directory of the session; fails when none is set."""
-    found = spark.sparkContext.getCheckpointDir()
+    """The checkpoint directory of the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``, a folder
+    every executor can reach).  A local-mode session without one gets a
+    fresh folder on the local disk, which is then shared by construction.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a shared folder "
-            "(for example on HDFS or an object store) before running jobs")
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="collocate-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a shared folder "
+                "(for example on HDFS or an object store) before running jobs")
+        found = sc.getCheckpointDir()
     return found
 
 

@@ -207,3 +207,17 @@ def test_classifier_quality(spark, data_root):
     assert f1 >= best - 0.05
     assert predictions.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert predictions.count() == jobs.score_corpus(spark, folder).count()
+
+
+def test_approx_pair_counts_job_bounds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    est = jobs.approx_pair_counts(spark, folder)
+    exact = jobs.count_pairs(spark, folder)
+    totals = counting.count_decades(exact)
+    joined = exact.join(est, ["decade", "w1", "w2"], "left").join(totals, "decade")
+    assert joined.where(F.col("est_c12").isNull() | (F.col("est_c12") < F.col("c12"))).count() == 0
+    within = (joined.groupBy("decade")
+              .agg(F.avg((F.col("est_c12") <= F.col("c12") + 0.001 * F.col("n")).cast("double"))
+                   .alias("ok")).collect())
+    assert all(r.ok >= 0.99 for r in within)
+    assert est.count() == exact.count()
