@@ -154,13 +154,20 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair counts stored with ``overwrite`` twice, then read back."""
+    """The three count stages stored again under a fresh folder (first with
+    ``error``, then replaced with ``overwrite``) and read back; returns the
+    pair counts as read."""
     st = _counted(spark, data_dir, "stage_roundtrip")
-    pair_counts = pl.load_pair_counts(spark, st)
-    target = f"{st.root}/roundtrip/pair_counts"
-    stages.save_stage(pair_counts, target, mode="error")
-    stages.save_stage(pair_counts, target, mode="overwrite")
-    return stages.load_stage(spark, target, stages.PAIR_COUNTS_SCHEMA)
+    root = f"{st.root}/roundtrip"
+    copies = [
+        (pl.load_pair_counts(spark, st), f"{root}/pair_counts", stages.PAIR_COUNTS_SCHEMA),
+        (pl.load_word_counts(spark, st), f"{root}/word_counts", stages.WORD_COUNTS_SCHEMA),
+        (pl.load_decade_totals(spark, st), f"{root}/decade_totals", stages.DECADE_TOTALS_SCHEMA),
+    ]
+    for df, target, _ in copies:
+        stages.save_stage(df, target, mode="error")
+        stages.save_stage(df, target, mode="overwrite")
+    return stages.load_stage(spark, copies[0][1], copies[0][2])
 
 
 def write_scores(spark: SparkSession, data_dir: str) -> DataFrame:

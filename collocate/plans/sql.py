@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, written for DuckDB over the input tables
+"""SQL specifications of the batch jobs, written for DuckDB over the input tables
 registered as views (``ngram_lines``, ``ngram_counts``, ``stop_words``,
 ``gold_pairs``).
 

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL (DuckDB) on the small and odd tables."""
+"""Jobs against their SQL specifications (DuckDB) on the small and odd tables."""
 
 from __future__ import annotations
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from collocate.functions import text
@@ -85,3 +87,19 @@ def test_first_second_of_pair(spark):
                                        text.second_of_pair("x", "y")).collect()]
     assert got == [("a", "b"), ("a", "a")]
     assert df.select(F.lit(1)).count() == 2
+
+
+def java_style_field_count(value: str) -> int:
+    """Split at tabs, then drop trailing empty fields (an all-empty result
+    still counts as one field, like an empty line)."""
+    fields = value.split("\t")
+    while len(fields) > 1 and fields[-1] == "":
+        fields.pop()
+    return len(fields)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.text(alphabet="ab \t\r1", max_size=12), min_size=1, max_size=20))
+def test_field_count_matches_model(spark, values):
+    got = [r[0] for r in one_column(spark, values).select(text.field_count("v")).collect()]
+    assert got == [java_style_field_count(v) for v in values]
