@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.operators.joins import bounded_broadcast
+from collocate.session import materialize
 
 QUANTILE_LEVELS = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -79,27 +80,40 @@ def word_weights(pairs: DataFrame) -> DataFrame:
 
 
 def _local_heavy(phi: float):
+    """Per task: the words holding at least ``phi`` of the task's own
+    weight in a decade, plus one row per decade (word NULL) carrying the
+    task's total weight there."""
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b for b in batches if len(b)]
         if not parts:
             return
         frame = pd.concat(parts, ignore_index=True)
         sums = frame.groupby(["decade", "word"], sort=False)["occurrences"].sum().reset_index()
-        totals = sums.groupby("decade")["occurrences"].transform("sum")
-        yield sums.loc[sums["occurrences"] >= phi * totals, ["decade", "word"]]
+        totals = sums.groupby("decade", sort=False)["occurrences"].sum()
+        heavy = sums.loc[sums["occurrences"] >= phi * sums["decade"].map(totals),
+                         ["decade", "word", "occurrences"]]
+        per_decade = pd.DataFrame({"decade": totals.index, "word": None,
+                                   "occurrences": totals.to_numpy()})
+        yield pd.concat([heavy, per_decade], ignore_index=True).rename(
+            columns={"occurrences": "weight"})
     return propose
 
 
 def heavy_words(pairs: DataFrame, phi: float = 0.01) -> DataFrame:
     """Words whose weighted degree is at least ``phi`` of their decade's
-    total degree W = 2n, with their counts ``est_c`` (exact for candidates)."""
+    total degree W = 2n, with their counts ``est_c`` (exact for candidates).
+
+    Two passes over the pair rows: the first proposes candidates and sums
+    the decade totals, the second counts only the candidates."""
     weights = word_weights(pairs)
-    candidates = (weights.mapInPandas(_local_heavy(phi), "decade int, word string")
-                  .distinct())
+    proposed = materialize(weights.mapInPandas(_local_heavy(phi),
+                                               "decade int, word string, weight bigint"))
+    candidates = proposed.where(F.col("word").isNotNull()).select("decade", "word").distinct()
+    totals = (proposed.where(F.col("word").isNull()).groupBy("decade")
+              .agg(F.sum("weight").alias("w_total")))
     counted = (weights.join(bounded_broadcast(candidates), ["decade", "word"], "left_semi")
                .groupBy("decade", "word").agg(F.sum("occurrences").cast("bigint").alias("est_c")))
-    totals = weights.groupBy("decade").agg(F.sum("occurrences").alias("w_total"))
-    return (counted.join(F.broadcast(totals), "decade")
+    return (counted.join(bounded_broadcast(totals), "decade")
             .where(F.col("est_c") >= F.lit(phi) * F.col("w_total"))
             .select("decade", "word", "est_c"))
 
