@@ -50,10 +50,13 @@ def test_lookup_beyond_bound_is_not_hinted(spark, data_root):
     saved = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
+    broadcast_rows = sorted(map(tuple, pl.attach_first_count(
+        pl.load_pair_counts(spark, st), pl.load_word_counts(spark, st)).collect()))
     try:
         enriched = pl.attach_first_count(pl.load_pair_counts(spark, st),
                                          pl.load_word_counts(spark, st))
         assert "SortMergeJoin" in plan_text(enriched)
+        assert sorted(map(tuple, enriched.collect())) == broadcast_rows
     finally:
         for key, value in saved.items():
             if value is None:

@@ -103,3 +103,12 @@ def java_style_field_count(value: str) -> int:
 def test_field_count_matches_model(spark, values):
     got = [r[0] for r in one_column(spark, values).select(text.field_count("v")).collect()]
     assert got == [java_style_field_count(v) for v in values]
+
+
+def test_default_stop_words_are_clean():
+    from collocate.sources.lexicon import default_stop_words
+
+    words = default_stop_words()
+    assert "the" in words and "and" in words
+    assert all(w == w.strip(" \t").lower() and w for w in words)
+    assert words == sorted(set(words))
