@@ -9,7 +9,7 @@ withdraws the contribution of every replaced row, adds the replacement's,
 and writes the next version.  Re-applying a batch changes nothing, because a
 row only replaces a strictly older (or smaller, at equal load time) one.
 Scores are partitioned by decade, and only decades whose counts changed are
-rescored and overwritten.
+rescored and overwritten; a decade left with no pairs is skipped by readers.
 """
 
 from __future__ import annotations
@@ -140,7 +140,12 @@ def write_scores_table(scores: DataFrame, state: LandedState) -> None:
 
 
 def load_scores(spark: SparkSession, state: LandedState) -> DataFrame:
-    return load_stage(spark, state.scores, SCORES_SCHEMA)
+    """Stored scores of the decades that still have pair counts.  A decade
+    whose every pair was withdrawn keeps its old partition on disk (nothing
+    is deleted), so readers skip it."""
+    live = load_pair_counts(spark, state).select("decade").distinct()
+    return (load_stage(spark, state.scores, SCORES_SCHEMA)
+            .join(bounded_broadcast(live), "decade", "left_semi"))
 
 
 def refresh_scores(spark: SparkSession, delta: DataFrame, state: LandedState) -> list[int]:
@@ -155,11 +160,4 @@ def refresh_scores(spark: SparkSession, delta: DataFrame, state: LandedState) ->
     scores = score_pairs(pair_counts, word_counts, totals_from_word_counts(word_counts))
     (scores.select(*SCORE_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("decade").parquet(state.scores))
-    decades = sorted(r.decade for r in touched.collect())
-    # A decade left without any pair writes no rows, so its old partition
-    # (written by this job's state) is removed explicitly.
-    still = {r.decade for r in pair_counts.select("decade").distinct().collect()}
-    for decade in decades:
-        if decade not in still:
-            fs.delete(spark, f"{state.scores}/decade={decade}")
-    return decades
+    return sorted(r.decade for r in touched.collect())
