@@ -43,10 +43,14 @@ def with_min_partitions(df: DataFrame, min_partitions: int | None = None) -> Dat
     is spread round-robin over ``min_partitions`` (default: the default
     parallelism).  Only inputs below that floor pay for the shuffle.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (remote clients) cannot report the
+        # scan's partitions; their input is left as it is.
+        return df
+    return df.repartition(wanted) if scanned < wanted else df
 
 
 def read_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
