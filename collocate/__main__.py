@@ -8,8 +8,9 @@ Commands
 ``step``     one step alone: ``count``, ``attach`` or ``score``
 ``resume``   finish a stopped scoring run from its stored stages
 
-Inputs are Parquet tables: ``--lines`` (``record_key, value``), ``--stop``
-(``word``) and, for ``analyze``, ``--gold`` (``entry, related``).  Output
+Inputs are Parquet tables: ``--lines`` (``record_key, value``), optionally
+``--stop`` (``word``; Spark ML's English stop list otherwise) and, for
+``analyze``, ``--gold`` (``entry, related``).  Output
 goes under ``--out``.  ``spark.checkpoint.dir`` must name a shared folder.
 """
 
@@ -23,7 +24,7 @@ from collocate.plans import pipeline as pl
 from collocate.plans.jobs import parse_k
 from collocate.session import build_session
 from collocate.sources import reports
-from collocate.sources.lexicon import load_gold_pairs, read_stop_words
+from collocate.sources.lexicon import default_stop_words, load_gold_pairs, read_stop_words
 from collocate.sources.records import read_record_table, read_sequence_lines
 
 
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--lines", required=True, help="raw records (Parquet or SequenceFile)")
     parser.add_argument("--sequence-file", action="store_true",
                         help="read --lines as a SequenceFile of (LongWritable, Text)")
-    parser.add_argument("--stop", required=True, help="stop-word table (Parquet)")
+    parser.add_argument("--stop", help="stop-word table (Parquet); default: Spark ML's English list")
     parser.add_argument("--gold", help="labelled pairs (Parquet), for analyze")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--k", default="10", help="pairs per decade in the top-k report")
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     k = parse_k(args.k)
     spark = build_session()
     stages = pl.Stages(args.out.rstrip("/") + "/stages")
-    stop = read_stop_words(spark, args.stop)
+    stop = read_stop_words(spark, args.stop) if args.stop else default_stop_words()
     if args.command == "step":
         if args.step == "count":
             pl.extract_pair_counts(_lines(spark, args), stop, stages, args.min_year)

@@ -12,10 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from collocate.sources.records import with_min_partitions
-
 from collocate.sources.lexicon import load_gold_pairs, load_stop_words, stop_word_list
-from collocate.sources.records import read_record_table
+from collocate.sources.records import read_record_table, with_min_partitions
 
 
 def table_path(data_dir: str, name: str) -> str:
