@@ -1,12 +1,13 @@
 """Scoring landed rows, and keeping stored counts and scores current as new
 deliveries arrive.
 
-State lives in versioned folders ``<root>/v<N>`` holding the current row of
-every ``(ngram, year)`` and the pair counts those rows produce; a marker file
-names the live version, so a merge that fails half-way leaves the previous
-version intact.  A merge only compares the batch's keys with the state,
-withdraws the contribution of every replaced row, adds the replacement's,
-and writes the next version.  Re-applying a batch changes nothing, because a
+State holds the current row of every ``(ngram, year)`` and the pair counts
+those rows produce, both partitioned by ``(decade, version)``.  A small
+manifest names each decade's live version, and a marker file names the live
+manifest, so a merge that fails half-way leaves the previous state intact.
+A merge reads only the decades the batch reaches, withdraws the
+contribution of every replaced row, adds the replacement's, appends new
+versions for the decades that changed, and switches the manifest last.  Re-applying a batch changes nothing, because a
 row only replaces a strictly older (or smaller, at equal load time) one.
 Scores are partitioned by decade, and only decades whose counts changed are
 rescored and overwritten; a decade left with no pairs is skipped by readers.
@@ -14,6 +15,8 @@ rescored and overwritten; a decade left with no pairs is skipped by readers.
 
 from __future__ import annotations
 
+import functools
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -31,8 +34,6 @@ from collocate.session import materialize
 from collocate.sources.records import MIN_YEAR
 from collocate.sources.stages import PAIR_COUNTS_SCHEMA, SCORES_SCHEMA, load_stage, save_stage
 
-CURRENT_SCHEMA = "ngram string, year int, occurrences bigint, loaded_at timestamp"
-
 
 def rows_to_pairs(rows: DataFrame, stop_words: Iterable[str], min_year: int = MIN_YEAR) -> DataFrame:
     """Typed rows ``(ngram, year, occurrences)`` to weighted canonical pairs."""
@@ -57,16 +58,22 @@ def score_landed(landed: DataFrame, stop_words: Iterable[str], min_year: int = M
 
 @dataclass(frozen=True)
 class LandedState:
-    root: str
+    """Current rows and pair counts, partitioned by ``(decade, version)``.
 
-    def version_dir(self, version: int) -> str:
-        return f"{self.root}/v{version}"
+    A small manifest names, for each table and decade, the version that is
+    live.  A merge appends new versions only for the decades it touches and
+    then switches to a new manifest; untouched decades keep their files.
+    """
 
-    def current(self, version: int) -> str:
-        return f"{self.version_dir(version)}/current"
+    root: str
 
-    def pair_counts(self, version: int) -> str:
-        return f"{self.version_dir(version)}/pair_counts"
+    @property
+    def current_table(self) -> str:
+        return f"{self.root}/current"
+
+    @property
+    def pairs_table(self) -> str:
+        return f"{self.root}/pair_counts"
 
     @property
     def marker(self) -> str:
@@ -76,42 +83,115 @@ class LandedState:
     def scores(self) -> str:
         return f"{self.root}/scores"
 
-    def live_version(self, spark: SparkSession) -> int:
+    def manifest_path(self, number: int) -> str:
+        return f"{self.root}/manifest/n={number:09d}"
+
+    def live_number(self, spark: SparkSession) -> int:
         text = fs.read_marker(spark, self.marker)
         if text is None:
             raise FileNotFoundError(f"no landed state under {self.root}")
         return int(text.strip())
 
+    def manifest(self, spark: SparkSession) -> list[tuple[str, int, str]]:
+        """``(table, decade, version)`` rows of the live manifest (one per
+        table and decade, so it stays small)."""
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(
+            self.manifest_path(self.live_number(spark))).collect()
+        return [(r.table, r.decade, r.version) for r in rows]
+
+
+MANIFEST_SCHEMA = "table string, decade int, version string"
+
+
+def _read_live(spark: SparkSession, path: str, schema: str,
+               live: list[tuple[int, str]]) -> DataFrame:
+    """The live ``(decade, version)`` partitions of a table; the predicate is
+    on partition columns only, so other partitions are never read."""
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    if not live or not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    keep = functools.reduce(lambda a, b: a | b, [
+        (F.col("decade") == d) & (F.col("version") == v) for d, v in live])
+    return (spark.read.schema(schema + ", version string").parquet(path)
+            .where(keep).select(*names))
+
+
+def _append_version(df: DataFrame, path: str, version: str) -> None:
+    (df.withColumn("version", F.lit(version)).write.mode("append")
+     .partitionBy("decade", "version").parquet(path))
+
+
+def _write_manifest(spark: SparkSession, state: LandedState, number: int,
+                    rows: list[tuple[str, int, str]]) -> None:
+    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(state.manifest_path(number)))
+    fs.write_marker(spark, state.marker, str(number))
+
+
+def _written_decades(df: DataFrame) -> list[int]:
+    return sorted(r.decade for r in df.select("decade").distinct().collect())
+
+
+CURRENT_COLUMNS = ("ngram string, year int, occurrences bigint, loaded_at timestamp, "
+                   "decade int")
+
+
+def _live_current(spark: SparkSession, state: LandedState, manifest, decades=None) -> DataFrame:
+    live = [(d, v) for t, d, v in manifest if t == "current" and (decades is None or d in decades)]
+    return _read_live(spark, state.current_table, CURRENT_COLUMNS, live)
+
+
+def _live_pairs(spark: SparkSession, state: LandedState, manifest, decades=None) -> DataFrame:
+    live = [(d, v) for t, d, v in manifest if t == "pairs" and (decades is None or d in decades)]
+    return _read_live(spark, state.pairs_table, PAIR_COUNTS_SCHEMA, live)
+
 
 def build_state(landed: DataFrame, stop_words: Iterable[str], state: LandedState) -> None:
-    """Version 0: current valid rows of ``landed`` and their pair counts."""
+    """First state: current valid rows of ``landed`` and their pair counts."""
     spark = landed.sparkSession
-    cur = current_rows(valid_rows(landed)).select("ngram", "year", "occurrences", "loaded_at")
-    save_stage(cur, state.current(0), partition_by=None)
-    cur = load_stage(spark, state.current(0), CURRENT_SCHEMA)
-    save_stage(count_pairs(rows_to_pairs(cur, stop_words)), state.pair_counts(0))
-    fs.write_marker(spark, state.marker, "0")
+    version = f"0-{uuid.uuid4().hex[:8]}"
+    cur = (current_rows(valid_rows(landed))
+           .select("ngram", "year", "occurrences", "loaded_at", decade_of("year").alias("decade")))
+    _append_version(cur, state.current_table, version)
+    cur = _read_live(spark, state.current_table, CURRENT_COLUMNS,
+                     [(d, version) for d in _all_decades(spark, state.current_table, version)])
+    _append_version(count_pairs(rows_to_pairs(cur, stop_words)), state.pairs_table, version)
+    manifest = ([("current", d, version) for d in _all_decades(spark, state.current_table, version)]
+                + [("pairs", d, version) for d in _all_decades(spark, state.pairs_table, version)])
+    _write_manifest(spark, state, 0, manifest)
+
+
+def _all_decades(spark: SparkSession, path: str, version: str) -> list[int]:
+    if not fs.exists(spark, path):
+        return []
+    return _written_decades(spark.read.schema("decade int, version string").parquet(path)
+                            .where(F.col("version") == version))
 
 
 def load_pair_counts(spark: SparkSession, state: LandedState) -> DataFrame:
-    return load_stage(spark, state.pair_counts(state.live_version(spark)), PAIR_COUNTS_SCHEMA)
+    return _live_pairs(spark, state, state.manifest(spark))
 
 
 def merge_batch(batch: DataFrame, stop_words: Iterable[str], state: LandedState) -> DataFrame:
     """Apply a batch of landed rows; returns the pair-count changes
-    ``(decade, w1, w2, c12)`` (non-zero only)."""
+    ``(decade, w1, w2, c12)`` (non-zero only).  Only the decades the batch
+    reaches are read and rewritten."""
     spark = batch.sparkSession
-    version = state.live_version(spark)
-    old_cur = load_stage(spark, state.current(version), CURRENT_SCHEMA)
-    old_pairs = load_stage(spark, state.pair_counts(version), PAIR_COUNTS_SCHEMA)
-    incoming = current_rows(valid_rows(batch)).select("ngram", "year", "occurrences", "loaded_at")
+    number = state.live_number(spark)
+    manifest = state.manifest(spark)
+    version = f"{number + 1}-{uuid.uuid4().hex[:8]}"
+    incoming = materialize(current_rows(valid_rows(batch))
+                           .select("ngram", "year", "occurrences", "loaded_at",
+                                   decade_of("year").alias("decade")))
+    batch_decades = set(_written_decades(incoming))
+    old_cur = _live_current(spark, state, manifest, batch_decades)
 
     b, s = incoming.alias("b"), old_cur.alias("s")
     compared = b.join(s, ["ngram", "year"], "left")
     changed = materialize(compared.where(newer(
         F.col("b.loaded_at"), F.col("b.occurrences"),
         F.col("s.loaded_at"), F.col("s.occurrences"))).select(
-        "ngram", "year",
+        "ngram", "year", F.col("b.decade").alias("decade"),
         F.col("b.occurrences").alias("new_occ"), F.col("b.loaded_at").alias("new_loaded"),
         F.col("s.occurrences").alias("old_occ")))
 
@@ -121,17 +201,30 @@ def merge_batch(batch: DataFrame, stop_words: Iterable[str], state: LandedState)
     delta = materialize(count_pairs(rows_to_pairs(added.unionByName(removed), stop_words))
                         .where(F.col("c12") != 0))
 
-    new_pairs = (old_pairs.unionByName(delta).groupBy("decade", "w1", "w2")
-                 .agg(F.sum("c12").cast("bigint").alias("c12"))
-                 .where(F.col("c12") != 0))
-    keys = bounded_broadcast(changed.select("ngram", "year"))
-    new_cur = (old_cur.join(keys, ["ngram", "year"], "left_anti")
-               .unionByName(changed.select("ngram", "year", F.col("new_occ").alias("occurrences"),
-                                           F.col("new_loaded").alias("loaded_at"))))
-    nxt = version + 1
-    save_stage(new_cur, state.current(nxt), partition_by=None)
-    save_stage(new_pairs, state.pair_counts(nxt))
-    fs.write_marker(spark, state.marker, str(nxt))
+    cur_decades = set(_written_decades(changed))
+    pair_decades = set(_written_decades(delta))
+    if cur_decades:
+        keys = bounded_broadcast(changed.select("ngram", "year"))
+        new_cur = (_live_current(spark, state, manifest, cur_decades)
+                   .join(keys, ["ngram", "year"], "left_anti")
+                   .unionByName(changed.select("ngram", "year",
+                                               F.col("new_occ").alias("occurrences"),
+                                               F.col("new_loaded").alias("loaded_at"), "decade")))
+        _append_version(new_cur, state.current_table, version)
+    if pair_decades:
+        new_pairs = (_live_pairs(spark, state, manifest, pair_decades).unionByName(delta)
+                     .groupBy("decade", "w1", "w2").agg(F.sum("c12").cast("bigint").alias("c12"))
+                     .where(F.col("c12") != 0))
+        _append_version(new_pairs, state.pairs_table, version)
+    if cur_decades or pair_decades:
+        written_cur = set(_all_decades(spark, state.current_table, version))
+        written_pairs = set(_all_decades(spark, state.pairs_table, version))
+        kept = [(t, d, v) for t, d, v in manifest
+                if not (t == "current" and d in cur_decades)
+                and not (t == "pairs" and d in pair_decades)]
+        kept += [("current", d, version) for d in sorted(written_cur)]
+        kept += [("pairs", d, version) for d in sorted(written_pairs)]
+        _write_manifest(spark, state, number + 1, kept)
     return delta
 
 

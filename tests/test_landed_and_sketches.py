@@ -221,3 +221,19 @@ def test_approx_pair_counts_job_bounds(spark, data_root):
                    .alias("ok")).collect())
     assert all(r.ok >= 0.99 for r in within)
     assert est.count() == exact.count()
+
+
+def test_merge_rewrites_only_touched_decades(spark):
+    df = landed(spark)
+    cutoff = T0 + 5 * DAY
+    state = incremental.LandedState(fresh_dir(spark, "touched"))
+    incremental.build_state(df.where(F.col("loaded_at") <= cutoff), STOP, state)
+    before = {(t, d): v for t, d, v in state.manifest(spark)}
+    # A made-up delivery for the 1980s only.
+    batch = spark.createDataFrame([("fresh pair words", 1985, 2, 1, 1, T0 + 9 * DAY)], LANDED_SCHEMA)
+    incremental.merge_batch(batch, STOP, state)
+    after = {(t, d): v for t, d, v in state.manifest(spark)}
+    changed = {key for key in after if before.get(key) != after[key]}
+    assert changed == {("current", 1980), ("pairs", 1980)}
+    merged = {(r.decade, r.w1, r.w2): r.c12 for r in incremental.load_pair_counts(spark, state).collect()}
+    assert merged == exact_pairs(spark, df.where(F.col("loaded_at") <= cutoff).unionByName(batch))
