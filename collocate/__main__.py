@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m collocate <command> ...`` or ``python -m collocate``.
+"""Command line: ``python -m collocate <command> ...``, or ``spark-submit collocate/__main__.py``
+with the package shipped in ``--py-files``.
 
 Commands
 --------
