@@ -237,3 +237,13 @@ def test_merge_rewrites_only_touched_decades(spark):
     assert changed == {("current", 1980), ("pairs", 1980)}
     merged = {(r.decade, r.w1, r.w2): r.c12 for r in incremental.load_pair_counts(spark, state).collect()}
     assert merged == exact_pairs(spark, df.where(F.col("loaded_at") <= cutoff).unionByName(batch))
+
+
+def test_sampled_scores_are_a_subset_of_full_counts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    sampled = jobs.sampled_scores(spark, folder, fraction=0.2)
+    full = jobs.score_corpus(spark, folder)
+    joined = sampled.alias("s").join(full.alias("f"), ["decade", "w1", "w2"], "left")
+    assert joined.where(F.col("f.c12").isNull() | (F.col("s.c12") > F.col("f.c12"))).count() == 0
+    share = (sampled.agg(F.sum("c12")).first()[0] or 0) / full.agg(F.sum("c12")).first()[0]
+    assert 0.05 < share < 0.5
