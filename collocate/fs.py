@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _path_and_fs(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark output (a ``_SUCCESS``
     marker is written only after every task of the job has committed)."""

@@ -45,7 +45,12 @@ def rows_to_pairs(rows: DataFrame, stop_words: Iterable[str], min_year: int = MI
 def score_rows(rows: DataFrame, stop_words: Iterable[str], min_year: int = MIN_YEAR) -> DataFrame:
     """Score typed rows: pair counts are materialized once, then word counts
     and totals are derived from them and attached."""
-    pair_counts = materialize(count_pairs(rows_to_pairs(rows, stop_words, min_year)))
+    return score_pair_counts(materialize(count_pairs(rows_to_pairs(rows, stop_words, min_year))))
+
+
+def score_pair_counts(pair_counts: DataFrame) -> DataFrame:
+    """Score stored or materialized pair counts; word counts are computed
+    once and reused by both lookups and the totals."""
     word_counts = materialize(count_words(pair_counts))
     return score_pairs(pair_counts, word_counts, totals_from_word_counts(word_counts))
 
@@ -84,7 +89,7 @@ class LandedState:
         return f"{self.root}/scores"
 
     def manifest_path(self, number: int) -> str:
-        return f"{self.root}/manifest/n={number:09d}"
+        return f"{self.root}/manifest/{number:09d}.csv"
 
     def live_number(self, spark: SparkSession) -> int:
         text = fs.read_marker(spark, self.marker)
@@ -93,14 +98,16 @@ class LandedState:
         return int(text.strip())
 
     def manifest(self, spark: SparkSession) -> list[tuple[str, int, str]]:
-        """``(table, decade, version)`` rows of the live manifest (one per
-        table and decade, so it stays small)."""
-        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(
-            self.manifest_path(self.live_number(spark))).collect()
-        return [(r.table, r.decade, r.version) for r in rows]
-
-
-MANIFEST_SCHEMA = "table string, decade int, version string"
+        """``(table, decade, version)`` rows of the live manifest.  It has one
+        line per table and decade, so it is a small text file read directly
+        rather than through a Spark job."""
+        text = fs.read_marker(spark, self.manifest_path(self.live_number(spark))) or ""
+        rows = []
+        for line in text.splitlines():
+            if line:
+                table, decade, version = line.split(",")
+                rows.append((table, int(decade), version))
+        return rows
 
 
 def _read_live(spark: SparkSession, path: str, schema: str,
@@ -123,8 +130,9 @@ def _append_version(df: DataFrame, path: str, version: str) -> None:
 
 def _write_manifest(spark: SparkSession, state: LandedState, number: int,
                     rows: list[tuple[str, int, str]]) -> None:
-    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-     .write.mode("overwrite").parquet(state.manifest_path(number)))
+    """Write manifest ``number``, then point the marker at it."""
+    text = "".join(f"{table},{decade},{version}\n" for table, decade, version in rows)
+    fs.write_marker(spark, state.manifest_path(number), text)
     fs.write_marker(spark, state.marker, str(number))
 
 
@@ -162,10 +170,13 @@ def build_state(landed: DataFrame, stop_words: Iterable[str], state: LandedState
 
 
 def _all_decades(spark: SparkSession, path: str, version: str) -> list[int]:
-    if not fs.exists(spark, path):
-        return []
-    return _written_decades(spark.read.schema("decade int, version string").parquet(path)
-                            .where(F.col("version") == version))
+    """Decades holding a folder of ``version``, read from the folder listing
+    (one small listing per decade, no Spark job)."""
+    decades = []
+    for name in fs.list_dirs(spark, path):
+        if name.startswith("decade=") and fs.is_dir(spark, f"{path}/{name}/version={version}"):
+            decades.append(int(name.split("=", 1)[1]))
+    return sorted(decades)
 
 
 def load_pair_counts(spark: SparkSession, state: LandedState) -> DataFrame:
@@ -248,9 +259,7 @@ def refresh_scores(spark: SparkSession, delta: DataFrame, state: LandedState) ->
     touched = materialize(delta.select("decade").distinct())
     pair_counts = load_pair_counts(spark, state).join(bounded_broadcast(touched), "decade",
                                                       "left_semi")
-    pair_counts = materialize(pair_counts)
-    word_counts = materialize(count_words(pair_counts))
-    scores = score_pairs(pair_counts, word_counts, totals_from_word_counts(word_counts))
+    scores = score_pair_counts(materialize(pair_counts))
     (scores.select(*SCORE_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("decade").parquet(state.scores))
     return sorted(r.decade for r in touched.collect())

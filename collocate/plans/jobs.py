@@ -454,11 +454,8 @@ def incremental_scores(spark: SparkSession, data_dir: str, cutoff: str = MERGE_C
     before, after = _split_at_cutoff(spark, data_dir, cutoff)
     state = incremental.LandedState(fresh_dir(spark, "incremental_scores"))
     incremental.build_state(before, stop, state)
-    pair_counts = incremental.load_pair_counts(spark, state)
-    word_counts = pair_counts.transform(counting.count_words)
     incremental.write_scores_table(
-        scoring.score_pairs(pair_counts, word_counts,
-                            counting.totals_from_word_counts(word_counts)), state)
+        incremental.score_pair_counts(incremental.load_pair_counts(spark, state)), state)
     delta = incremental.merge_batch(after, stop, state)
     incremental.refresh_scores(spark, delta, state)
     return incremental.load_scores(spark, state)
