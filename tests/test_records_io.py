@@ -170,3 +170,19 @@ def test_text_reader_keys_every_line(spark, tmp_out):
     rows = back.collect()
     assert sorted(r.value for r in rows) == sorted(values)
     assert len({r.record_key for r in rows}) == len(values)
+
+
+def test_command_line_steps_match_full_run(spark, tmp_out):
+    from collocate.__main__ import main
+
+    spark.createDataFrame(ODD, records.RECORD_SCHEMA).write.parquet(f"{tmp_out}/lines")
+    spark.createDataFrame([("here",)], "word string").write.parquet(f"{tmp_out}/stop")
+    common = ["--lines", f"{tmp_out}/lines", "--stop", f"{tmp_out}/stop"]
+    for step in ("count", "attach", "score"):
+        assert main(["step", "--step", step, *common, "--out", f"{tmp_out}/steps"]) == 0
+    assert main(["resume", *common, "--out", f"{tmp_out}/steps"]) == 0
+    assert main(["score", *common, "--out", f"{tmp_out}/full"]) == 0
+    by_steps = pl.load_scores(spark, pl.Stages(f"{tmp_out}/steps/stages"))
+    full = pl.load_scores(spark, pl.Stages(f"{tmp_out}/full/stages"))
+    assert sorted(map(tuple, by_steps.collect())) == sorted(map(tuple, full.collect()))
+    assert by_steps.count() > 0
