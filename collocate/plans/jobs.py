@@ -139,10 +139,13 @@ def read_sequence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_ngrams(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+    """Typed n-gram rows of the raw records; malformed ones are dropped
+    (with ``on_error="fail"`` they stop the job)."""
     return records.parse_ngrams(tables.lines(spark, data_dir), on_error=on_error)
 
 
 def drop_short_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records with at least five fields once trailing empty fields are ignored."""
     return records.drop_short_records(tables.lines(spark, data_dir))
 
 
@@ -177,17 +180,20 @@ def write_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score lines written by the scoring job, loaded back as typed rows."""
     _, st = _scored(spark, data_dir, "read_scores")
     return reports.read_scores(spark, st.score_lines)
 
 
 def write_top_pairs(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """The k best pairs per decade written as one score-ordered report file."""
     scores, st = _scored(spark, data_dir, "write_top_pairs")
     return reports.write_top_pairs(ranking.top_k_per_decade(scores, k),
                                    f"{st.root}/reports/top_pairs")
 
 
 def write_f_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The F-measure curve written as one report line per threshold."""
     scores, st = _scored(spark, data_dir, "write_f_curve")
     curve = evaluation.f_curve(scores, tables.gold(spark, data_dir))
     return reports.write_f_curve(curve, f"{st.root}/reports/f_measure")
@@ -196,10 +202,12 @@ def write_f_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- word lists -----------------------------------------------------------
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop list as token matching uses it: lower-cased, trimmed, distinct."""
     return tables.stop_table(spark, data_dir)
 
 
 def load_gold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled entries as canonical unordered pairs, one label each."""
     return tables.gold(spark, data_dir)
 
 
@@ -210,6 +218,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_years(spark: SparkSession, data_dir: str, min_year: int = MIN_YEAR) -> DataFrame:
+    """Parsed rows from a minimum year on, with no upper bound."""
     return records.filter_years(_parsed(spark, data_dir), min_year)
 
 
@@ -222,14 +231,17 @@ def decade_of_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parsed n-gram with its cleaned text (lower-case a-z and spaces)."""
     return _parsed(spark, data_dir).select("ngram", normalize_text("ngram").alias("cleaned"))
 
 
 def tokenize_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parsed n-gram with its cleaned words."""
     return _parsed(spark, data_dir).select("ngram", tokenize(normalize_text("ngram")).alias("tokens"))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parsed n-gram with its words after stop-word removal."""
     return (cleaning.with_words(_parsed(spark, data_dir), tables.stop_words(spark, data_dir))
             .select("ngram", "words"))
 
@@ -240,47 +252,57 @@ def _pairable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_pairable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable rows that keep at least two words, with decade and weight."""
     return _pairable(spark, data_dir).select("ngram", "decade", "occurrences", "words")
 
 
 def centre_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairable rows with the centre position and word."""
     return (cleaning.with_centre(_pairable(spark, data_dir))
             .select("ngram", "decade", "words", "centre_pos", "centre"))
 
 
 def context_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weighted (centre, context) row per non-centre word."""
     return cleaning.context_pairs(_pairable(spark, data_dir))
 
 
 def canonical_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Context pairs ordered so that w1 <= w2."""
     return cleaning.canonical_pairs(cleaning.context_pairs(_pairable(spark, data_dir)))
 
 
 def clean_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairable rows merged by decade and word list, with the number of spellings merged."""
     return cleaning.clean_ngrams(_pairable(spark, data_dir))
 
 
 # --- counting and scoring, operator by operator ------------------------------
 
 def count_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed pair weights per decade and unordered pair."""
     usable = records.usable_ngrams(tables.lines(spark, data_dir))
     return counting.count_pairs(cleaning.pair_rows(usable, tables.stop_words(spark, data_dir)))
 
 
 def count_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted pair degree of every word per decade (stored stage)."""
     return pl.load_word_counts(spark, _counted(spark, data_dir, "count_words"))
 
 
 def count_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total pair weight per decade (stored stage)."""
     return pl.load_decade_totals(spark, _counted(spark, data_dir, "count_decades"))
 
 
 def attach_first_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair counts with the first word's count."""
     st = _counted(spark, data_dir, "attach_first_count")
     return scoring.attach_first_count(pl.load_pair_counts(spark, st), pl.load_word_counts(spark, st))
 
 
 def attach_second_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair counts with both words' counts."""
     st = _counted(spark, data_dir, "attach_second_count")
     words = pl.load_word_counts(spark, st)
     return scoring.attach_second_count(
@@ -288,6 +310,7 @@ def attach_second_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair counts with both word counts and the decade total."""
     st = _counted(spark, data_dir, "attach_total")
     words = pl.load_word_counts(spark, st)
     return scoring.attach_total(
@@ -297,6 +320,7 @@ def attach_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_pmi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PMI of every pair from its attached counts."""
     return attach_total(spark, data_dir).transform(scoring.score_pmi).select(
         "decade", "w1", "w2", "pmi")
 
@@ -304,32 +328,39 @@ def score_pmi(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ranking ----------------------------------------------------------------
 
 def sort_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scores ordered by decade, w1, w2, with positions."""
     return ranking.sort_by_pair(score_corpus(spark, data_dir))
 
 
 def sort_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scores strongest first, with positions."""
     return ranking.sort_by_score(score_corpus(spark, data_dir))
 
 
 def top_k_per_decade(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """The k strongest pairs of each decade."""
     return ranking.top_k_per_decade(score_corpus(spark, data_dir), k)
 
 
 def top_pairs_overall(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k strongest pairs over all decades together."""
     return ranking.top_pairs_overall(score_corpus(spark, data_dir), k)
 
 
 def top_partners_per_word(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each word's k strongest partners per decade."""
     return ranking.top_partners_per_word(score_corpus(spark, data_dir), k)
 
 
 def top_words_per_decade(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k words of largest weighted degree per decade, with their share."""
     st = _counted(spark, data_dir, "top_words_per_decade")
     return ranking.top_words_per_decade(pl.load_word_counts(spark, st),
                                         pl.load_decade_totals(spark, st), k)
 
 
 def pairs_above_threshold(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Pairs predicted related at a threshold, per decade."""
     return (score_corpus(spark, data_dir)
             .where(ranking.rank_score() > F.lit(float(threshold)))
             .select("decade", "w1", "w2", "c12", "pmi"))
@@ -338,57 +369,70 @@ def pairs_above_threshold(spark: SparkSession, data_dir: str, threshold: float =
 # --- evaluation ---------------------------------------------------------------
 
 def label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of labelled pairs with their label."""
     return evaluation.label_scores(score_corpus(spark, data_dir), tables.gold(spark, data_dir))
 
 
 def sweep_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of every labelled score at thresholds 1 to 10."""
     return evaluation.sweep_thresholds(label_scores(spark, data_dir))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts per threshold, pooled over decades."""
     return evaluation.confusion_counts(sweep_thresholds(spark, data_dir))
 
 
 def f_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per threshold."""
     return evaluation.f_measure(confusion_counts(spark, data_dir))
 
 
 def f_curve_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The F-measure curve computed separately for each scored decade."""
     return evaluation.f_curve_per_decade(score_corpus(spark, data_dir), tables.gold(spark, data_dir))
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold with the highest pooled F1 (smallest on ties)."""
     return evaluation.best_threshold(f_measure(spark, data_dir))
 
 
 def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every labelled pair: how often and how strongly it was scored."""
     return evaluation.gold_coverage(score_corpus(spark, data_dir), tables.gold(spark, data_dir),
                                     tables.stop_words(spark, data_dir))
 
 
 def gold_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled pair's score per decade with its previous score."""
     return evaluation.gold_pair_history(score_corpus(spark, data_dir), tables.gold(spark, data_dir))
 
 
 # --- decade histories ---------------------------------------------------------
 
 def pmi_decade_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score changes of pairs between consecutive decades."""
     return history.pmi_decade_change(score_corpus(spark, data_dir))
 
 
 def new_pairs_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair at the first decade it is scored in."""
     return history.new_pairs_per_decade(score_corpus(spark, data_dir))
 
 
 def pair_decade_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last scored decade and total weight of every pair."""
     return history.pair_decade_span(score_corpus(spark, data_dir))
 
 
 def vocabulary_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct and new words per decade, with the decade's total degree."""
     return history.vocabulary_per_decade(count_words(spark, data_dir))
 
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per scored decade."""
     scores, st = _scored(spark, data_dir, "decade_summary")
     kept = (pl.load_outcomes(spark, st).where(F.col("outcome") == "kept")
             .select("decade", "records"))
@@ -422,6 +466,7 @@ def score_landed_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows per UTC load day: nulls, repeats, superseded rows."""
     return landed_ops.landed_rows_audit(tables.landed(spark, data_dir))
 
 
@@ -469,10 +514,12 @@ def _pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_pairs_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct pairs and words per decade."""
     return sketches.approx_distinct_per_decade(_pair_rows(spark, data_dir))
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str, phi: float = 0.01) -> DataFrame:
+    """Words holding at least phi of their decade's weighted degree."""
     return sketches.heavy_words(_pair_rows(spark, data_dir), phi)
 
 
@@ -491,6 +538,7 @@ def approx_pair_counts(spark: SparkSession, data_dir: str, eps: float = 0.001,
 
 
 def pmi_quantiles_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate PMI quantiles per decade."""
     return sketches.pmi_quantiles(score_corpus(spark, data_dir))
 
 
@@ -499,6 +547,7 @@ SAMPLE_SEED = 20090715
 
 def sample_ngrams(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                   seed: int = SAMPLE_SEED) -> DataFrame:
+    """A reproducible Bernoulli sample of the raw records."""
     return sketches.hash_sample(tables.lines(spark, data_dir), "record_key", fraction, seed)
 
 
@@ -514,10 +563,12 @@ def sampled_scores(spark: SparkSession, data_dir: str, fraction: float = 0.1,
 # --- graph and learned relatedness ---------------------------------------------------
 
 def word_graph_components(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Word clusters per decade joined by pairs scored above a threshold."""
     return graph.word_graph_components(score_corpus(spark, data_dir), threshold)
 
 
 def relatedness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned probability that each scored pair is related."""
     scores = score_corpus(spark, data_dir)
     labelled = evaluation.label_scores(scores, tables.gold(spark, data_dir),
                                        keep=["c12", "c1", "c2", "n"])
@@ -551,6 +602,7 @@ def _run_counting_stream(spark: SparkSession, data_dir: str, name: str, keep_sco
 
 
 def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair counts kept current by the streaming counting job."""
     from collocate.streaming import counting as sc
 
     return sc.running_pair_counts(spark, _run_counting_stream(spark, data_dir,
@@ -558,6 +610,7 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores kept current by the streaming job, revised per touched decade."""
     from collocate.streaming import counting as sc
 
     layout = _run_counting_stream(spark, data_dir, "streaming_scores", keep_scores=True)
@@ -565,6 +618,7 @@ def streaming_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_top_k(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Top-k pairs per decade kept current by the streaming job."""
     from collocate.streaming import counting as sc
 
     layout = _run_counting_stream(spark, data_dir, "streaming_top_k", top_k=k)
@@ -594,6 +648,7 @@ def streaming_restart(spark: SparkSession, data_dir: str, wait_seconds: float =
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed records appended exactly once to a quarantine sink by a stream."""
     from collocate.streaming import counting as sc
 
     root = fresh_dir(spark, "streaming_quarantine")
@@ -604,6 +659,7 @@ def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_landed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current delivery per (ngram, year) kept in streaming state."""
     from collocate.streaming import counting as sc
     from collocate.streaming.sinks import BatchTable
 
@@ -615,6 +671,7 @@ def streaming_landed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_load_volume(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
+    """Hourly landed-row counts by load time, with a lateness limit."""
     from collocate.streaming import counting as sc
     from collocate.streaming.sinks import BatchTable
 
