@@ -75,3 +75,20 @@ def test_stage_reads_prune_columns_and_decades(spark, data_root):
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(decade" in text and "= 1950" in text
     assert "ReadSchema: struct<w1:string>" in text
+
+
+def test_positions_follow_the_global_order(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from collocate.operators.ranking import with_position
+
+    rng = random.Random(7)
+    # Made-up rows with many ties in the first key, spread over many partitions.
+    rows = [(rng.randint(0, 20), f"w{rng.randint(0, 999):03d}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a int, b string, c int").repartition(13)
+    out = with_position(df, F.col("a").desc(), "b", "c").collect()
+    assert sorted(r.position for r in out) == list(range(1, len(rows) + 1))
+    by_position = [(r.a, r.b, r.c) for r in sorted(out, key=lambda r: r.position)]
+    assert by_position == sorted(rows, key=lambda t: (-t[0], t[1], t[2]))
