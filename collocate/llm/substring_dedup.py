@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collocate.llm.stored import join_totals, stored
 from collocate.llm.word_hashes import HashedWords, hashed_words, mix, range_hashes
 
 _POSITION_BITS = 26
@@ -64,7 +65,7 @@ def _spans(words: HashedWords, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _span_rows(length: int):
-    schema = ["row_key", "doc_id", "begin", "stop", "anchor", "span"]
+    schema = ["doc_id", "version", "begin", "stop", "anchor", "span"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,22 +73,30 @@ def _span_rows(length: int):
                 document, begin, end, anchor, content = _spans(words, length)
                 take = pa.array(document + words.first)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("row_key").take(take), batch.column("doc_id").take(take),
+                    batch.column("doc_id").take(take), batch.column("version").take(take),
                     pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))], schema)
     return rows
 
 
+def _listed(spans: pa.ListScalar, settled: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the spans of one document that are settled, or are not."""
+    if not spans.is_valid:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    begin, end, flag = (spans.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+    return begin[flag == settled].astype(np.int64), end[flag == settled].astype(np.int64)
+
+
 def _window_rows(length: int):
-    """The single windows of the listed spans of each document."""
+    """The single windows of the unsettled spans of each document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("spans").is_valid())
             spans = batch.column("spans")
             for words in hashed_words(batch.column("text")):
                 out = []
                 for i in range(len(words)):
-                    listed = spans[words.first + i].values
-                    begin, end = (listed.field(k).to_numpy() for k in (0, 1))
+                    begin, end = _listed(spans[words.first + i], settled=False)
                     at = np.repeat(end - np.cumsum(end - begin), end - begin) \
                         + np.arange((end - begin).sum())
                     out.append(np.stack([np.full(len(at), i), at]))
@@ -96,9 +105,9 @@ def _window_rows(length: int):
                 hashes = range_hashes(words.hashes, begin, begin + length)
                 take = pa.array(document + words.first)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("row_key").take(take), batch.column("doc_id").take(take),
+                    batch.column("doc_id").take(take), batch.column("version").take(take),
                     pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    ["row_key", "doc_id", "begin", "window"])
+                    ["doc_id", "version", "begin", "window"])
     return rows
 
 
@@ -106,16 +115,20 @@ def _kept_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept_texts, totals, removed = [], [], []
-            for text, covered in zip(batch.column("text"), batch.column("covered"), strict=True):
+            for text, spans, windows in zip(*map(batch.column, ("text", "spans", "windows")),
+                                            strict=True):
                 words = (text.as_py() or "").encode().split()
                 totals.append(len(words))
-                if covered.is_valid:
-                    drop = np.zeros(len(words) + 1, np.int64)
-                    begin, end = (covered.values.field(k).to_numpy() for k in (0, 1))
-                    np.add.at(drop, begin, 1)
-                    np.add.at(drop, end + length - 1, -1)
-                    gone = np.cumsum(drop[:-1]) > 0
-                    words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
+                begin, end = _listed(spans, settled=True)
+                if windows.is_valid:
+                    at = windows.values.to_numpy()
+                    begin, end = np.append(begin, at), np.append(end, at + 1)
+                if len(begin):
+                    change = np.zeros(len(words) + 1, np.int64)
+                    np.add.at(change, begin, 1)
+                    np.add.at(change, end + length - 1, -1)
+                    gone = (np.cumsum(change[:-1]) > 0).tolist()
+                    words = [w for w, g in zip(words, gone, strict=True) if not g]
                 removed.append(totals[-1] - len(words))
                 kept_texts.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays([
@@ -137,34 +150,33 @@ def remove_repeated_sequences(docs: DataFrame, length: int = 50) -> DataFrame:
     them from others.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        F.xxhash64("doc_id", "text").alias("row_key"))
+                        F.hash("text").alias("version"))
+    row = ["doc_id", "version"]
     spans = (texts.where("doc_id is not null and text is not null")
-             .mapInArrow(_span_rows(length), "row_key long, doc_id long, begin int, stop int, "
+             .mapInArrow(_span_rows(length), "doc_id long, version int, begin int, stop int, "
                                              "anchor long, span long"))
-    # per anchor and span the first document, then per anchor; only anchors in
-    # more than one document go on to the next level
-    firsts = spans.groupBy("anchor", "span").agg(F.min("doc_id").alias("span_doc"),
-                                                 F.max("doc_id").alias("last_doc"))
-    shared = (firsts.groupBy("anchor")
-              .agg(F.min("span_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"),
-                   F.count("*").alias("variants"))
-              .where("first_doc < last_doc").select("anchor", "variants"))
-    known = firsts.select("anchor", "span", "span_doc").join(shared, "anchor")
-    judged = spans.join(known, ["anchor", "span"])
-    whole = judged.where("span_doc < doc_id").select("row_key", "begin", "stop")
-    open_spans = (judged.where("span_doc = doc_id and variants > 1").groupBy("row_key")
-                  .agg(F.collect_list(F.struct("begin", "stop")).alias("spans")))
-    windows = (texts.join(open_spans, "row_key")
-               .select("row_key", "doc_id", "text", "spans")
-               .mapInArrow(_window_rows(length), "row_key long, doc_id long, begin int, window long"))
+    # first level: only spans whose anchor also lies elsewhere go on
+    anchors = spans.groupBy("anchor").agg(F.min("doc_id").alias("anchor_doc"),
+                                          F.max("doc_id").alias("last_doc"),
+                                          F.min("span").alias("low"), F.max("span").alias("high"))
+    shared = anchors.where("anchor_doc < last_doc").drop("last_doc")
+    repeated = stored(join_totals(spans, shared, "anchor").where("anchor_doc < doc_id or low < high")
+                      .select(*row, "begin", "stop", "span", "anchor_doc",
+                              F.expr("low < high").alias("varied")), "repeated-spans")
+    # second level: equal spans are settled whole, varied ones by single windows
+    firsts = (repeated.where("varied").groupBy("span").agg(F.min("doc_id").alias("span_doc")))
+    judged = (join_totals(repeated, firsts, "span", "left")
+              .withColumn("settled", F.expr("coalesce(span_doc, anchor_doc) < doc_id"))
+              .groupBy(*row).agg(F.collect_list(F.struct("begin", "stop", "settled")).alias("spans")))
+    windows = (texts.join(judged, row, "left").select(*row, "text", "spans")
+               .mapInArrow(_window_rows(length), "doc_id long, version int, begin int, window long"))
     earliest = (windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"),
                                               F.max("doc_id").alias("last_doc"))
-                .where("first_doc < last_doc").select("window", "first_doc"))
-    single = (windows.join(earliest, "window").where("first_doc < doc_id")
-              .select("row_key", "begin", (F.col("begin") + 1).alias("stop")))
-    covered = (whole.unionByName(single).groupBy("row_key")
-               .agg(F.collect_list(F.struct("begin", "stop")).alias("covered")))
-    return (texts.join(covered, "row_key", "left").select("doc_id", "text", "covered")
+                .where("first_doc < last_doc").drop("last_doc"))
+    single = (join_totals(windows, earliest, "window").where("first_doc < doc_id")
+              .groupBy(*row).agg(F.collect_list("begin").alias("windows")))
+    return (texts.join(judged, row, "left").join(single, row, "left")
+            .select("doc_id", "text", "spans", "windows")
             .mapInArrow(_kept_rows(length),
                         "doc_id long, n_words long, n_removed long, kept_text string"))
 

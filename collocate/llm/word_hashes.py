@@ -25,7 +25,8 @@ class HashedWords:
     """Word hashes of consecutive documents.
 
     ``bounds[i]:bounds[i + 1]`` are the words of document ``first + i``;
-    ``ends - starts`` is a word's length in bytes.
+    ``ends - starts`` is a word's length in bytes and ``offsets`` are the byte
+    bounds of the documents in ``data``.
     """
 
     first: int
@@ -33,6 +34,7 @@ class HashedWords:
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    offsets: np.ndarray
     data: np.ndarray
 
     def __len__(self) -> int:
@@ -44,7 +46,7 @@ class HashedWords:
 
 
 @lru_cache(maxsize=4)
-def _byte_codes(fold_case: bool) -> np.ndarray:
+def byte_codes(fold_case: bool) -> np.ndarray:
     """A fixed random 64-bit code per byte; upper-case ASCII shares the code of
     its lower-case letter when ``fold_case``."""
     codes = np.random.Generator(np.random.PCG64(20090715)).integers(
@@ -125,12 +127,12 @@ def hashed_words(column: pa.Array, fold_case: bool = False,
 
     Null texts count as empty.  ``fold_case`` treats A-Z as a-z.
     """
-    codes = _byte_codes(fold_case)
+    codes = byte_codes(fold_case)
     for row, offsets, data in text_slices(column, slice_bytes):
         if not len(data):
             empty = np.empty(0, np.int64)
             yield HashedWords(row, np.zeros(len(offsets), np.int64), np.empty(0, np.uint64),
-                              empty, empty, data)
+                              empty, empty, offsets, data)
             continue
         word = ~_SPACE[data]
         # a word starts after white space or where a document starts
@@ -143,4 +145,5 @@ def hashed_words(column: pa.Array, fold_case: bool = False,
         last[offsets[(offsets > 0)] - 1] = True
         ends = np.flatnonzero(word & last) + 1
         hashes = range_hashes(codes[data], starts, ends, _MULTIPLIER)
-        yield HashedWords(row, np.searchsorted(starts, offsets), hashes, starts, ends, data)
+        yield HashedWords(row, np.searchsorted(starts, offsets), hashes, starts, ends,
+                          offsets, data)
