@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from collocate.llm import substring_dedup
+from collocate.llm import quality, substring_dedup, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,14 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words left after dropping passages of 50 words that earlier documents hold."""
     return substring_dedup.kept_digest(_table(spark, sf_dir, "documents"), 50)
+
+
+def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it and its source pass the rules."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "source")
+    return quality.judge(docs).select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to WARC archives and describe the records read back."""
+    return warc.archive_round_trip(_table(spark, sf_dir, "pages"))
