@@ -7,8 +7,9 @@ document or page.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from collocate.llm import quality, substring_dedup, warc
+from collocate.llm import pieces, quality, substring_dedup, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -29,3 +30,11 @@ def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every page to WARC archives and describe the records read back."""
     return warc.archive_round_trip(_table(spark, sf_dir, "pages"))
+
+
+def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vocabulary ids of every document, and whether they decode to its exact text."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return (pieces.decode(pieces.encode(docs))
+            .select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+                    (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact")))
