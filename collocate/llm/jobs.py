@@ -6,16 +6,21 @@ document or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.llm import pieces, quality, substring_dedup, warc
+from collocate.llm import pieces, quality, substring_dedup, suffix_tree_lm, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _fold() -> Column:
+    """A document's fold of five, by which labels and statistics are held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+
+
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words left after dropping passages of 50 words that earlier documents hold."""
     return substring_dedup.kept_digest(_table(spark, sf_dir, "documents"), 50)
@@ -38,3 +43,8 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (pieces.decode(pieces.encode(docs))
             .select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
                     (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact")))
+
+
+def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under models of four fifths of them."""
+    return suffix_tree_lm.score_documents(_table(spark, sf_dir, "documents"), _fold() != 1)
