@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.llm import pieces, quality, substring_dedup, suffix_tree_lm, warc
+from collocate.llm import pieces, quality, secrets, substring_dedup, suffix_tree_lm, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document under models of four fifths of them."""
     return suffix_tree_lm.score_documents(_table(spark, sf_dir, "documents"), _fold() != 1)
+
+
+def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, each distinct text scanned once."""
+    return secrets.summarise(secrets.scan(_table(spark, sf_dir, "documents").select("doc_id", "text")))
