@@ -1,11 +1,9 @@
-"""Connected components of the per-decade word graph.
-
-Nodes are the words of a decade, edges the pairs scored above a threshold.
-Labels start as each word's smallest neighbour (or itself) and shrink by
-repeated rounds of (a) taking the smallest label among a node's neighbours
-and (b) pointer jumping: adopting the label of the node one's label names.
-Each round is a join and an aggregation; labels are checkpointed every round
-so the lineage stays short, and rounds stop when no label changes.
+"""Connected components, of any graph and of the per-decade word graph.
+
+Edges are re-hung until every node points at the smallest node it can reach.
+Two steps alternate: each node hands its larger neighbours to its smallest
+neighbour, then its smaller neighbours too.  The number of rounds grows with the
+logarithm of the graph's size, also for long chains, so there is no round limit.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from pyspark.sql import functions as F
 from collocate.operators.ranking import rank_score
 from collocate.session import materialize
 
-MAX_ROUNDS = 100
-
 
 def strong_edges(scores: DataFrame, threshold: float) -> DataFrame:
     """Both directions of every pair of distinct words above the threshold."""
@@ -26,33 +22,45 @@ def strong_edges(scores: DataFrame, threshold: float) -> DataFrame:
             .unionByName(edges.select("decade", F.col("w2").alias("src"), F.col("w1").alias("dst"))))
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(decade, word, component)`` where component is the smallest word
-    reachable from ``word``."""
-    edges = materialize(edges)
-    labels = materialize(
-        edges.groupBy("decade", F.col("src").alias("word"))
-        .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
-    for _ in range(max_rounds):
-        from_neighbours = (edges.join(labels.withColumnRenamed("word", "src"), ["decade", "src"])
-                           .groupBy("decade", F.col("dst").alias("word"))
-                           .agg(F.min("label").alias("nlabel")))
-        step = (labels.join(from_neighbours, ["decade", "word"], "left")
-                .select("decade", "word", F.least("label", "nlabel").alias("label")))
-        jumped = (step.alias("a")
-                  .join(step.alias("b"), (F.col("a.decade") == F.col("b.decade"))
-                        & (F.col("a.label") == F.col("b.word")), "left")
-                  .select(F.col("a.decade").alias("decade"), F.col("a.word").alias("word"),
-                          F.least(F.col("a.label"), F.col("b.label")).alias("label")))
-        updated = materialize(jumped)
-        changed = (updated.alias("n").join(labels.alias("o"), ["decade", "word"])
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``edges`` (``src,
+    dst``); the component is the smallest node reachable, itself included.
+    Nodes may be of any type that Spark can order; edges of a node to itself
+    count, so they can name nodes without neighbours."""
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    links, state = _stored_links(edges.where("src != dst"))
+    while state[0]:
+        both = links.union(links.select("dst", "src"))
+        links = _rehang(both).where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        down = links.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        low = _rehang(down)
+        links, after = _stored_links(low.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                                     .union(low.select("src", "low")).where("src != dst"))
+        if after == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("decade", "word", F.col("label").alias("component"))
+        state = after
+    return nodes.join(links.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component"))
+
+
+def _rehang(links: DataFrame) -> DataFrame:
+    """``links`` with ``low``, the smallest of ``src`` and its neighbours."""
+    lowest = links.groupBy("src").agg(F.min("dst").alias("low"))
+    return links.join(lowest, "src").withColumn("low", F.least("src", "low"))
+
+
+def _stored_links(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The distinct links, computed once, and a summary that tells two sets apart."""
+    links = materialize(links.distinct())
+    return links, tuple(links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(20)"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(decade, word, component)`` where component is the smallest word
+    reachable from ``word`` within its decade."""
+    node = lambda c: F.struct("decade", F.col(c).alias("word"))
+    found = connected_components(edges.select(node("src").alias("src"), node("dst").alias("dst")))
+    return found.select("node.decade", "node.word", F.col("component.word").alias("component"))
 
 
 def word_graph_components(scores: DataFrame, threshold: float = 5.0) -> DataFrame:

@@ -182,6 +182,13 @@ def test_components_match_union_find(spark):
     assert got == union_find_components(edges)
 
 
+def test_components_of_a_long_chain(spark):
+    links = spark.range(500, 0, -1).selectExpr("id as src", "id - 1 as dst")
+    found = graph.connected_components(links.union(spark.createDataFrame([(900, 900)], links.schema))).collect()
+    assert len(found) == 502
+    assert all(r.component == (900 if r.node == 900 else 0) for r in found)
+
+
 def test_components_on_corpus_scores(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     scores = jobs.score_corpus(spark, folder)
