@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.llm import pieces, quality, secrets, substring_dedup, suffix_tree_lm, warc
+from collocate.llm import near_duplicates, pieces, quality, secrets, substring_dedup, suffix_tree_lm, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,8 @@ def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document, each distinct text scanned once."""
     return secrets.summarise(secrets.scan(_table(spark, sf_dir, "documents").select("doc_id", "text")))
+
+
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their shingles."""
+    return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents"), 85)
