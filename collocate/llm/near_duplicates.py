@@ -28,7 +28,7 @@ from collocate.llm.word_hashes import HashedWords, hashed_words, mix, range_hash
 from collocate.operators.graph import connected_components
 
 SHINGLE = 5
-TREES, VALUES, DEPTH = 16, 8, 4
+TREES, VALUES, DEPTH = 16, 16, 4
 REGION = 400
 _DOCUMENT_STEP = np.uint64(0x9E3779B97F4A7C15)
 _FUNCTIONS = np.random.Generator(np.random.PCG64(7)).integers(
@@ -115,7 +115,7 @@ def _regions(sketches: np.ndarray, rows: np.ndarray, tree: int, depth: int) -> I
 def _candidate_rows(threshold: float, most: int):
     """Candidate pairs from classes sorted by tree and prefix."""
     n = TREES * VALUES
-    agree = int(n * threshold - 3 * np.sqrt(n * threshold * (1 - threshold)))
+    agree = int(n * threshold - 2.5 * np.sqrt(n * threshold * (1 - threshold)))
 
     def region_pairs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
@@ -183,13 +183,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     members = join_totals(sets.select("doc_id", "set_key"), classes, "set_key").select(
         F.col("doc_id").alias("src"), F.col("first_id").alias("dst"))
-    forest = stored(join_totals(sets, classes, "set_key").where("doc_id = first_id")
-                    .select("doc_id", "sketch", F.posexplode("prefixes").alias("tree", "prefix")), "forest")
+    first = join_totals(sets, classes, "set_key").where("doc_id = first_id")
+    prefixes = first.select("doc_id", F.posexplode("prefixes").alias("tree", "prefix"))
     # a prefix of its own brings a class no candidates
-    shared = forest.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    forest = stored(join_totals(forest, shared, "prefix"), "forest-regions")
+    shared = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+    places = stored(join_totals(prefixes, shared, "prefix"), "forest-places")
+    ids = places.select("doc_id").distinct()
+    forest = stored(places.join(first.select("doc_id", "sketch"), "doc_id"), "forest")
+    # the only time that texts move; a merge join does so alike at every size
+    texts = stored(docs.join(ids.hint("merge"), "doc_id"), "candidate-texts")
 
-    texts = None
     links = members.where("src != dst").limit(0)
     tested = links.toDF("a", "b")
     component = None
@@ -197,15 +200,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         rows = forest.withColumn("component", F.col("doc_id")) if component is None else (
             forest.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-        pairs = (rows.repartitionByRange("prefix", "doc_id").sortWithinPartitions("prefix", "doc_id")
-                 .mapInArrow(_candidate_rows(percent / 100, 4 if component is None else 12), "a long, b long")
+        pairs = (rows.select("doc_id", "sketch", "tree", "prefix", "component")
+                 .repartitionByRange("prefix", "doc_id").sortWithinPartitions("prefix", "doc_id")
+                 .mapInArrow(_candidate_rows(percent / 100, 1 if component is None else 3), "a long, b long")
                  .distinct())
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
-        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        texts = docs.join(ids, "doc_id")
         confirmed = stored(
             pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .mapInArrow(_confirm_rows(percent), "a long, b long"), "links")
+            .mapInArrow(_confirm_rows(percent), "a long, b long").distinct(), "links")
         if confirmed.isEmpty():
             break
         links, tested = links.union(confirmed.toDF("src", "dst")), tested.union(pairs)
