@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.llm import near_duplicates, pieces, quality, secrets, substring_dedup, suffix_tree_lm, warc
+from collocate.llm import (
+    decontamination,
+    near_duplicates,
+    pieces,
+    quality,
+    secrets,
+    substring_dedup,
+    suffix_tree_lm,
+    toxicity,
+    warc,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -58,3 +68,13 @@ def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their shingles."""
     return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents"), 85)
+
+
+def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items that documents hold at least four fifths of."""
+    return decontamination.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that a document is toxic, learned from four fifths of the labels."""
+    return toxicity.score_toxicity(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), _fold() != 0)
