@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from collocate.llm import (
     decontamination,
+    main_text,
     near_duplicates,
     pieces,
     quality,
@@ -67,7 +68,7 @@ def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their shingles."""
-    return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents"), 85)
+    return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents"), 85).drop("version")
 
 
 def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,3 +79,9 @@ def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probability that a document is toxic, learned from four fifths of the labels."""
     return toxicity.score_toxicity(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), _fold() != 0)
+
+
+def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page, without the template of its site."""
+    return main_text.extract_main_text(_table(spark, sf_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))

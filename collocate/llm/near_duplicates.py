@@ -77,11 +77,11 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     keys[:, tree] = mix(keys[:, tree] * np.uint64(3) + value + np.uint64(tree))
             rows = batch.slice(words.first, n)
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id"), pa.array(size), pa.array(mix(digest + size.astype(np.uint64)).view(np.int64)),
+                rows.column("doc_id"), rows.column("version"), pa.array(size), pa.array(mix(digest + size.astype(np.uint64)).view(np.int64)),
                 pa.array([r.tobytes() for r in sketch], pa.binary()),
                 pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), TREES).cast(
                     pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "sketch", "prefixes"])
+                ["doc_id", "version", "n_shingles", "set_key", "sketch", "prefixes"])
 
 
 def _partners(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, agree: int, most: int
@@ -171,13 +171,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     their union, directly or through others.
 
     Returns per input row ``doc_id, n_shingles, component_id`` (the smallest id
-    in the group) and ``kept`` (the row has that id).  A-Z count as a-z.  Null
+    in the group), ``kept`` (the row has that id) and ``version`` (a hash of the
+    text, which tells texts of one ``doc_id`` apart).  A-Z count as a-z.  Null
     and empty texts are linked with nothing.  Rows that share a ``doc_id`` count
     as one document with several texts; rows without one are kept and link
     nothing.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(docs.mapInArrow(_signature_rows, "doc_id long, n_shingles long, set_key long, sketch binary, "
+    versions = docs.withColumn("version", F.hash("text"))
+    signed = stored(versions.mapInArrow(_signature_rows, "doc_id long, version int, n_shingles long, set_key long, sketch binary, "
                                                      "prefixes array<long>"), "signatures")
     sets = signed.where("n_shingles > 0 and doc_id is not null")
     classes = sets.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
@@ -216,6 +218,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         component = links.toDF("node", "component")
     named = classes.join(component.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("class_id"))
-    found = join_totals(signed.select("doc_id", "n_shingles", "set_key"), named, "set_key", "left")
+    found = join_totals(signed.select("doc_id", "version", "n_shingles", "set_key"), named, "set_key", "left")
     own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("class_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", own.alias("component_id"),
+                        own.eqNullSafe(F.col("doc_id")).alias("kept"), "version")
+
+
+def keep_one_per_group(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, repeated rows once.
+
+    Of several texts under one ``doc_id``, only those that repeat an earlier
+    document go.
+    """
+    repeats = near_duplicates(docs, percent).where(~F.col("kept")).select(
+        F.col("doc_id").alias("repeat_id"), F.col("version").alias("repeat_version")).distinct()
+    rows = docs.withColumn("text_version", F.hash("text"))
+    same = (F.col("doc_id") == F.col("repeat_id")) & (F.col("text_version") == F.col("repeat_version"))
+    return rows.join(repeats, same, "left_anti").dropDuplicates(["doc_id", "text_version"]).drop("text_version")

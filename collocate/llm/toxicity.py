@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from collocate.llm.word_hashes import hashed_words
 
 GAP_PRICE = 0.6
-FLOOR = 0.35
+FLOOR = 0.45
 #: Offsets of the second and third character, over at most five positions.
 OFFSETS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 _FOLD = np.arange(256, dtype=np.int64)
@@ -49,30 +49,35 @@ def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray
 
 @dataclass
 class Landmarks:
-    """Subsequences of the landmark words, as a table from packed characters to
-    landmark weights."""
+    """Subsequences of the landmark words: ``bounds`` cut ``owners`` and
+    ``weights`` by key, as most subsequences belong to few landmarks."""
 
+    count: int
     present: np.ndarray
     keys: np.ndarray
+    bounds: np.ndarray
+    owners: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def of(cls, words: list[bytes]) -> Landmarks:
         data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum([len(w) for w in words])
-        found: dict[int, np.ndarray] = {}
-        for word, key, weight in _subsequences(data, ends - [len(w) for w in words], ends):
-            for w, k in zip(word.tolist(), key.tolist(), strict=True):
-                found.setdefault(k, np.zeros(len(words)))[w] += weight
-        keys = np.array(sorted(found), np.int64)
-        weights = np.array([found[k] for k in keys.tolist()])
+        parts = [(key * len(words) + word, np.full(len(key), weight))
+                 for word, key, weight in _subsequences(data, ends - [len(w) for w in words], ends)]
+        entries, which = np.unique(np.concatenate([e for e, _ in parts]), return_inverse=True)
+        weights = np.bincount(which, np.concatenate([w for _, w in parts]))
+        keys, bounds = np.unique(entries // len(words), return_index=True)
+        owners = entries % len(words)
         present = np.zeros(1 << 24, bool)
         present[keys] = True
-        return cls(present, keys, weights / np.sqrt((weights ** 2).sum(axis=0)))
+        return cls(len(words), present, keys, np.append(bounds, len(entries)), owners,
+                   weights / np.sqrt(np.bincount(owners, weights ** 2, len(words)))[owners])
 
-    def similarity(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """[word, landmark] kernel values between 0 and 1."""
-        out = np.zeros((len(starts), self.weights.shape[1]), np.float32)
+    def similarity(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+                   ) -> tuple[np.ndarray, np.ndarray]:
+        """The words that are close to a landmark, and their [word, landmark]
+        kernel values between 0 and 1."""
         own = np.zeros(len(starts))
         hits, rows, worth = [], [], []
         for word, key, weight in _subsequences(data, starts, ends):
@@ -82,34 +87,36 @@ class Landmarks:
             rows.append(word[near])
             worth.append(np.full(near.sum(), weight, np.float32))
         rows, hits, worth = map(np.concatenate, (rows, hits, worth))
-        order = np.argsort(rows, kind="stable")
-        rows, at, worth = rows[order], np.searchsorted(self.keys, hits[order]), worth[order]
         # words that share little with every landmark stay at 0
         strong = np.bincount(rows, worth ** 2, len(starts)) >= (FLOOR ** 2) * np.maximum(own, 1e-9)
         keep = strong[rows]
-        rows, at, worth = rows[keep], at[keep], worth[keep]
-        table = self.weights.astype(np.float32)
-        for low in range(0, len(rows), 100_000):
-            part = slice(low, low + 100_000)
-            which, first = np.unique(rows[part], return_index=True)
-            out[which] += np.add.reduceat(table[at[part]] * worth[part, None], first)
-        out /= np.sqrt(np.maximum(own, 1e-9))[:, None]
-        out[out < FLOOR] = 0
-        return out
+        rows, at, worth = rows[keep], np.searchsorted(self.keys, hits[keep]), worth[keep]
+        near, row = np.unique(rows, return_inverse=True)
+        times = self.bounds[at + 1] - self.bounds[at]
+        entry = np.repeat(self.bounds[at + 1] - np.cumsum(times), times) + np.arange(times.sum())
+        close = np.bincount(np.repeat(row, times) * self.count + self.owners[entry],
+                            np.repeat(worth, times) * self.weights[entry], len(near) * self.count)
+        close = close.reshape(-1, self.count).astype(np.float32)
+        close /= np.sqrt(np.maximum(own[near], 1e-9)).astype(np.float32)[:, None]
+        close[close < FLOOR] = 0
+        some = close.any(axis=1)
+        return near[some], close[some]
 
 
 def _features(landmarks: Landmarks, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, [document, landmark]): the closest word to each landmark."""
-    for words in hashed_words(column, fold_case=True, slice_bytes=1 << 19):
-        best = np.zeros((len(words), landmarks.weights.shape[1]), np.float32)
+    for words in hashed_words(column, fold_case=True, slice_bytes=1 << 21):
+        best = np.zeros((len(words), landmarks.count), np.float32)
         _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(first):
-            close = landmarks.similarity(words.data, words.starts[first], words.ends[first])
-            active = close.any(axis=1)[which]
+            near, close = landmarks.similarity(words.data, words.starts[first], words.ends[first])
+            row = np.full(len(first), -1)
+            row[near] = np.arange(len(near))
+            active = row[which] >= 0
             document = words.documents()[active]
             if len(document):
                 owners, begin = np.unique(document, return_index=True)
-                best[owners] = np.maximum.reduceat(close[which[active]], begin)
+                best[owners] = np.maximum.reduceat(close[row[which[active]]], begin)
         yield words.first, best
 
 
@@ -124,18 +131,15 @@ class ToxicityModel:
 
 
 def _pick_landmarks(texts: list[str], labels: np.ndarray, count: int) -> list[bytes]:
-    """Words most typical of toxic documents, then of clean ones as contrast."""
+    """The words most typical of toxic documents."""
     seen = Counter(), Counter()
     for text, label in zip(texts, labels, strict=True):
         seen[int(label)].update(set(text.lower().encode().split()))
     totals = [max((labels == k).sum(), 1) for k in (0, 1)]
 
-    def typical(of: int) -> list[bytes]:
-        rate = {w: np.log((n + 0.1) / totals[of] / ((seen[1 - of][w] + 0.5) / totals[1 - of])) * np.sqrt(n)
-                for w, n in seen[of].items() if n > 1 and 2 < len(w) < 40}
-        return sorted((w for w in rate if rate[w] > 0), key=lambda w: (-rate[w], w))
-
-    return typical(1)[:count * 3 // 4] + typical(0)[:count // 4] or [b"none"]
+    rate = {w: np.log((n + 0.1) / totals[1] / ((seen[0][w] + 0.5) / totals[0])) * np.sqrt(n)
+            for w, n in seen[1].items() if n > 1 and 2 < len(w) < 40}
+    return sorted((w for w in rate if rate[w] > 0), key=lambda w: (-rate[w], w))[:count] or [b"none"]
 
 
 def _fit_margin(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 800) -> np.ndarray:
@@ -154,7 +158,7 @@ def _fit_margin(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
     return w
 
 
-def train(texts: list[str], labels: list[int], landmark_count: int = 240) -> ToxicityModel:
+def train(texts: list[str], labels: list[int], landmark_count: int = 160) -> ToxicityModel:
     """Fit the model on labelled texts (0 clean, 1 toxic)."""
     y = np.array(labels, int)
     words = _pick_landmarks(texts, y, landmark_count)
@@ -166,7 +170,9 @@ def train(texts: list[str], labels: list[int], landmark_count: int = 240) -> Tox
         return ToxicityModel(landmarks, np.zeros(len(words)), float(np.log(share / (1 - share))))
     # Nyström: whiten by the landmarks' own kernel
     data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(w) for w in words])
-    kernel = landmarks.similarity(data, ends - [len(w) for w in words], ends).astype(float)
+    near, close = landmarks.similarity(data, ends - [len(w) for w in words], ends)
+    kernel = np.eye(len(words))
+    kernel[near] = close
     values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
     whiten = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     w = _fit_margin(x @ whiten, y)

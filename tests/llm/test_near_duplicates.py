@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from collocate.llm.near_duplicates import near_duplicates
+from collocate.llm.near_duplicates import keep_one_per_group, near_duplicates
 
 
 def direct(rows, percent):
@@ -51,4 +51,6 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id or -1, r.n_shingles, r.component_id or -1, r.kept) for r in near_duplicates(docs).collect()))
     assert got == [(-1, 0, -1, True), (-1, 56, -1, True), (3, 56, 3, True), (5, 1, 5, True), (5, 56, 3, False),
                    (5, 56, 3, False)]
+    left = sorted((r.doc_id or -1, r.text or "") for r in keep_one_per_group(docs).collect())
+    assert left == [(-1, ""), (-1, long), (3, long), (5, "other text here")]
     assert near_duplicates(docs.limit(0)).count() == 0

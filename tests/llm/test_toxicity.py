@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from collocate.llm.toxicity import Landmarks, score_toxicity
@@ -13,12 +14,11 @@ INSULTS = ["grobnak", "flurzit", "wexopod"]
 
 def test_gaps_keep_words_close():
     marks = Landmarks.of([b"grobnak", b"flurzit"])
-    import numpy as np
     words = [b"grobnak", b"GROBNAK", b"gr*obnak", b"grobnk", b"flower"]
     ends = np.cumsum([len(w) for w in words])
-    close = marks.similarity(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
-    assert close[0, 0] > 0.95 and close[1, 0] > 0.95
-    assert close[2, 0] > 0.5 and close[3, 0] > 0.5 and close[4, 0] < 0.4 and close[0, 1] < 0.4
+    near, close = marks.similarity(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
+    assert near.tolist() == [0, 1, 2, 3]
+    assert close[:2, 0].min() > 0.95 and close[2:, 0].min() > 0.5 and close[:, 1].max() == 0
 
 
 def test_held_out_accuracy(spark):
