@@ -30,12 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collocate.llm.stored import stored
-from collocate.llm.word_hashes import HashedWords, hashed_words, mix
+from collocate.llm.word_hashes import HashedWords, grouped_words, hashed_words, mix
 
 DEPTH = 3
 _END, _START = np.uint64(1), np.uint64(2)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_SLICE = 1 << 23
 
 
 def _steps(words: HashedWords) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
@@ -78,7 +77,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (64-bit hash) and ``count`` of every distinct word of ``docs``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True, slice_bytes=_SLICE):
+            for words in grouped_words(batch.column("text"), fold_case=True):
                 found, counts = np.unique(words.hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)],
                                                  ["word", "count"])
@@ -91,11 +90,16 @@ def _candidates(docs: DataFrame, min_share: float) -> np.ndarray:
     """Sorted hashes of all pairs of context and word that are frequent in a slice."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True, slice_bytes=_SLICE):
+            # even groups, as a short last one would find chance pairs frequent
+            for words in grouped_words(batch.column("text"), fold_case=True):
                 _, line, _, grams = _steps(words)
+                least = max(min_share * len(line), 2)
                 for gram in grams:
+                    # a bucket holds all occurrences of its pairs, so most pairs fall out unsorted
+                    bucket = (gram >> np.uint64(42)).astype(np.int64)
+                    gram = gram[(np.bincount(bucket, minlength=1 << 22) >= least)[bucket]]
                     found, counts = np.unique(gram, return_counts=True)
-                    found = found[(counts >= min_share * len(line)) & (found > 0)]
+                    found = found[(counts >= least) & (found > 0)]
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
 
     found = docs.select("text").mapInArrow(rows, "gram long").groupBy("gram").agg(F.count("*").alias("slices"))
@@ -109,7 +113,7 @@ def _exact_counts(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True, slice_bytes=_SLICE):
+            for words in hashed_words(batch.column("text"), fold_case=True):
                 _, line, contexts, grams = _steps(words)
                 for depth, (context, gram) in enumerate(zip(contexts, grams, strict=True), 1):
                     parent = contexts[depth - 2] if depth > 1 else np.zeros(len(line), np.uint64)
@@ -129,7 +133,7 @@ def _exact_counts(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
 def _context_totals(docs: DataFrame, contexts: np.ndarray) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True, slice_bytes=_SLICE):
+            for words in hashed_words(batch.column("text"), fold_case=True):
                 total = np.zeros(len(contexts), np.int64)
                 for context in _steps(words)[2]:
                     at, hit = _find(contexts, context)
@@ -166,12 +170,12 @@ class SuffixTree:
         return np.bincount(document, change, len(words)).astype(float)
 
 
-def grow(docs: DataFrame, root: dict[int, float], min_share: float = 5e-6, min_bits: float = 30.0,
+def grow(docs: DataFrame, root: dict[int, float], total: int, min_share: float = 5e-6, min_bits: float = 30.0,
          discount: float = 0.75) -> SuffixTree:
-    """Grow the tree over ``docs``; ``root`` has the probability of each frequent
-    word by hash."""
+    """Grow the tree over ``docs`` of ``total`` tokens; ``root`` has the probability
+    of each frequent word by hash."""
     candidates = _candidates(docs, min_share)
-    rows = _exact_counts(docs, candidates).where("count >= 3").toArrow().to_pylist()
+    rows = _exact_counts(docs, candidates).where(F.col("count") >= max(min_share * total, 3)).toArrow().to_pylist()
     totals = {c: n for c, n in _context_totals(
         docs, np.unique(np.array([r["context"] for r in rows], np.int64).view(np.uint64))).collect()}
     listed: dict[int, dict[int, tuple[int, int]]] = {}
@@ -228,7 +232,7 @@ def _score_rows(tree: SuffixTree, known: np.ndarray, known_counts: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.select(["doc_id", "learn", "row_key"])
-            for words in hashed_words(batch.column("text"), fold_case=True, slice_bytes=1 << 21):
+            for words in hashed_words(batch.column("text"), fold_case=True):
                 n, document = len(words), words.documents()
                 at, frequent = _find(known, words.hashes)
                 logs = np.where(frequent, known_logs[at] if len(known) else 0.0, 0.0)
@@ -270,7 +274,7 @@ def score_documents(docs: DataFrame, learn_from: Column, frequent_share: float =
     common = vocabulary.where(F.col("count") >= frequent_share * total).select("word", "count").toArrow()
     words, counts = common["word"].to_numpy(), common["count"].to_numpy()
     root = dict(zip(words.tolist(), ((counts + 0.5) / mass).tolist(), strict=True)) | {1: (n_docs + 0.5) / mass}
-    tree = grow(learned, root, min_share) if n_docs else SuffixTree()
+    tree = grow(learned, root, total, min_share) if n_docs else SuffixTree()
     order = np.argsort(words.view(np.uint64))
     parts = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).mapInArrow(
         _score_rows(tree, words.view(np.uint64)[order], counts[order]),

@@ -147,3 +147,29 @@ def hashed_words(column: pa.Array, fold_case: bool = False,
         hashes = range_hashes(codes[data], starts, ends, _MULTIPLIER)
         yield HashedWords(row, np.searchsorted(starts, offsets), hashes, starts, ends,
                           offsets, data)
+
+
+def grouped_words(column: pa.Array, fold_case: bool = False, group_bytes: int = 1 << 23
+                  ) -> Iterator[HashedWords]:
+    """As :func:`hashed_words`, but for even groups of at least ``group_bytes``
+    where the column has as many.  Bytes are hashed a slice at a time and then
+    dropped, so only ``first``, ``bounds`` and ``hashes`` are set."""
+    size = column.nbytes
+    target = size // max(size // group_bytes, 1)
+    held, seen = [], 0
+    none = np.empty(0, np.int64)
+
+    def merged() -> HashedWords:
+        counts = np.concatenate([np.diff(w.bounds) for w in held])
+        return HashedWords(held[0].first, np.concatenate([[0], np.cumsum(counts)]),
+                           np.concatenate([w.hashes for w in held]), none, none, none, none)
+
+    for words in hashed_words(column, fold_case):
+        seen += len(words.data)
+        words.starts = words.ends = words.data = none
+        held.append(words)
+        if seen >= target:
+            yield merged()
+            held, seen = [], 0
+    if held:
+        yield merged()
