@@ -6,6 +6,8 @@ local disk), so the helpers go through the JVM rather than ``os``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,12 +43,23 @@ def delete(spark: SparkSession, path: str) -> None:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    hadoop_path, fs = _path_and_fs(spark, path)
-    stream = fs.create(hadoop_path, True)
+    """Write a small text file so that readers see the old or the new text, never
+    a part: the text goes to a file beside it, which then takes its name."""
+    fresh = f"{path}.{uuid.uuid4().hex}"
+    hadoop_path, fs = _path_and_fs(spark, fresh)
+    stream = fs.create(hadoop_path, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        hadoop_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration()) if hadoop_path.toUri().getScheme() \
+        else jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(hadoop_path, jvm.org.apache.hadoop.fs.Path(path), options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain integer: an optional sign followed by ASCII digits only.  Padding,
-# decimals, exponents and thousands separators make a value malformed.
-PLAIN_INT_PATTERN = r"^[+-]?[0-9]+$"
+# decimals, exponents, thousands separators and line ends make a value malformed.
+PLAIN_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -35,6 +35,7 @@ def count_decades(pair_counts: DataFrame) -> DataFrame:
 
 def totals_from_word_counts(word_counts: DataFrame) -> DataFrame:
     """Decade totals from word counts (their sum is exactly 2n), which reads
-    the smaller table."""
+    the smaller table.  Summed and halved as whole numbers, so every total is exact."""
     return (word_counts.groupBy("decade")
-            .agg((F.sum("c") / 2).cast("bigint").alias("n")))
+            .agg(F.sum(F.col("c").cast("decimal(28,0)")).alias("twice"))
+            .select("decade", F.expr("twice div 2").alias("n")))

@@ -18,6 +18,7 @@ the corpus.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -242,13 +243,28 @@ STEP_OUTPUTS = {
 }
 
 
-def completed_steps(spark: SparkSession, stages: Stages) -> list[str]:
+def input_fingerprint(lines: DataFrame, stop_words: Iterable[str], min_year: int) -> str:
+    """Names a run by what it scores: the records' values, the stop list and the
+    first year.  One scan of the values; their order does not matter."""
+    rows, digest = lines.agg(F.count("*"), F.sum(F.xxhash64("value").cast("decimal(38,0)"))).first()
+    words = hashlib.sha256("\n".join(sorted(set(stop_words))).encode()).hexdigest()
+    return f"{rows}:{digest}:{words}:{min_year}"
+
+
+def _step_marker(stages: Stages, step: str) -> str:
+    return f"{stages.root}/_step_{step}"
+
+
+def completed_steps(spark: SparkSession, stages: Stages, fingerprint: str | None = None) -> list[str]:
     """Steps whose every output was committed, in order; a step only counts
-    when all steps before it are complete too."""
+    when all steps before it are complete too.  With a ``fingerprint``, only
+    steps that ran on that input count."""
     done = []
     for step, outputs in STEP_OUTPUTS.items():
         if not all(fs.is_complete(spark, path) for path in outputs(stages)):
             break
+        if fingerprint and fs.read_marker(spark, _step_marker(stages, step)) != fingerprint:
+            break
         done.append(step)
     return done
 
@@ -257,13 +273,16 @@ def resume_scoring(lines: DataFrame, stop_words: Iterable[str], stages: Stages,
                    min_year: int = MIN_YEAR, stop_after: str | None = None) -> DataFrame | None:
     """Run the steps that are not complete yet, in order.
 
-    A step is complete when all its outputs carry a commit marker.  An
+    A step is complete when all its outputs carry a commit marker and it ran on
+    this very input, so another corpus's stages are never taken over.  An
     incomplete step is rerun with ``overwrite``, which discards its partial
     output, and every later step is rerun after it.  ``stop_after`` ends the
     run after the named step (as a stopped run would).
     """
     spark = lines.sparkSession
-    done = completed_steps(spark, stages)
+    stop_words = list(stop_words)
+    fingerprint = input_fingerprint(lines, stop_words, min_year)
+    done = completed_steps(spark, stages, fingerprint)
     steps = {
         "count": lambda: extract_pair_counts(lines, stop_words, stages, min_year),
         "attach": lambda: attach_word_counts(spark, stages),
@@ -272,6 +291,7 @@ def resume_scoring(lines: DataFrame, stop_words: Iterable[str], stages: Stages,
     for step, run in steps.items():
         if step not in done:
             run()
+            fs.write_marker(spark, _step_marker(stages, step), fingerprint)
         if step == stop_after:
             return None
     return load_scores(spark, stages)

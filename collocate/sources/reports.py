@@ -43,13 +43,13 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_top_pairs(top_pairs: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write the top-pairs report as one file ordered by score (rounded to
-    6 decimals) descending, then decade, w1, w2.  The report has at most k
+    """Write the top-pairs report as one file ordered by exact score,
+    descending, then decade, w1, w2.  The report has at most k
     rows per decade, so a single ordered file is cheap.  Returns the lines
     with their 1-based position."""
-    from collocate.operators.ranking import score_order, with_position
+    from collocate.operators.ranking import with_position
 
-    lines = with_position(top_pairs, *score_order(with_decade=True))
+    lines = with_position(top_pairs, F.col("pmi").desc(), "decade", "w1", "w2")
     out = lines.select("position", score_line().alias("line"))
     (out.repartition(1).sortWithinPartitions("position")
      .select(F.col("line").alias("value")).write.mode(mode).text(path))

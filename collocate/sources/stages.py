@@ -34,11 +34,17 @@ def save_stage(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def load_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a stage back with its declared schema (columns in schema order)."""
+    """Read a stage back with its declared schema (columns in schema order).
+
+    Raises ``FileNotFoundError`` for a stage that was never written, so a step
+    run too early stops instead of scoring nothing.
+    """
     from collocate import fs
 
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
     if not fs.exists(spark, path):
-        # A step over empty input writes no partition folders at all.
-        return spark.createDataFrame([], schema)
+        # a finished stage without rows of one kind has no folder for it
+        if fs.is_complete(spark, path.rsplit("/", 1)[0]):
+            return spark.createDataFrame([], schema)
+        raise FileNotFoundError(f"no stage at {path}: run the step that writes it first")
     return spark.read.schema(schema).parquet(path).select(*names)

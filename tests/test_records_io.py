@@ -186,3 +186,29 @@ def test_command_line_steps_match_full_run(spark, tmp_out):
     full = pl.load_scores(spark, pl.Stages(f"{tmp_out}/full/stages"))
     assert sorted(map(tuple, by_steps.collect())) == sorted(map(tuple, full.collect()))
     assert by_steps.count() > 0
+
+
+def test_resume_never_takes_over_another_corpus(spark, tmp_out):
+    line = "{0} river bank water flow\t1950\t{1}\t1\t1"
+    frame = lambda word, n: spark.createDataFrame([(0, line.format(word, n))], "record_key long, value string")
+    st = pl.Stages(f"{tmp_out}/run")
+    pl.resume_scoring(frame("old", 3), [], st)
+    pl.resume_scoring(frame("new", 5), [], st, stop_after="count")
+    rows = pl.resume_scoring(frame("new", 5), [], st).collect()
+    assert rows and all(r.c12 == 5 and "old" not in (r.w1, r.w2) for r in rows)
+
+
+def test_a_step_without_its_input_stops(spark, tmp_out):
+    with pytest.raises(FileNotFoundError):
+        pl.calc_pmi(spark, pl.Stages(f"{tmp_out}/nothing"))
+
+
+def test_exact_totals_and_years(spark):
+    from collocate.functions.text import plain_int
+    from collocate.operators.counting import totals_from_word_counts
+
+    n = 2**53 + 1
+    counts = spark.createDataFrame([(1950, "a", n), (1950, "b", n)], "decade int, word string, c long")
+    assert totals_from_word_counts(counts).first().n == n
+    years = spark.createDataFrame([("1950",), ("1950\r",), ("1950\n",)], "y string")
+    assert [r[0] for r in years.select(plain_int("y")).collect()] == [1950, None, None]
