@@ -11,6 +11,7 @@ own and remembered, with the same result as for the whole text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -24,16 +25,18 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 MARK = "▁"
-_REMEMBERED = 150_000
+_REMEMBERED = 400_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their ids and log probabilities, and the ids of the 256 byte pieces."""
+    """Pieces with their ids and log probabilities, and the ids of the 256 byte
+    pieces.  ``digest`` names the content, so that tasks can share what they learn."""
 
     pieces: list[tuple[str, int, float]]
     byte_ids: list[int]
     size: int
+    digest: str = ""
 
 
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
@@ -55,8 +58,8 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     scores = [model.get_score(i) for i in plain]
     if all(s == round(s) for s in scores):
         scores = [-log(2 - s) for s in scores]
-    return Vocabulary([(model.id_to_piece(i), i, s) for i, s in zip(plain, scores, strict=True)],
-                      byte_ids, len(ids))
+    pieces = [(model.id_to_piece(i), i, s) for i, s in zip(plain, scores, strict=True)]
+    return Vocabulary(pieces, byte_ids, len(ids), hashlib.sha256(repr(pieces).encode()).hexdigest())
 
 
 class Segmenter(dict):
@@ -133,6 +136,17 @@ class Segmenter(dict):
         return b"".join(map(self.__getitem__, self.parts.findall(text.replace(" ", MARK))))
 
 
+_segmenters: dict[str, Segmenter] = {}
+
+
+def shared_segmenter(vocabulary: Vocabulary) -> Segmenter:
+    """The segmenter of this process, with the parts that earlier tasks segmented."""
+    if vocabulary.digest not in _segmenters:
+        _segmenters.clear()
+        _segmenters[vocabulary.digest] = Segmenter(vocabulary)
+    return _segmenters[vocabulary.digest]
+
+
 class Decoder:
     """Ids back to text."""
 
@@ -165,7 +179,7 @@ def encode(docs: DataFrame, model_file: str | None = None, column: str = "text")
     names, schema = _with_columns(docs, {"token_ids": "array<int>"})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(vocabulary)
+        segmenter = shared_segmenter(vocabulary)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
