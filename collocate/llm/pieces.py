@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 MARK = "▁"
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)
@@ -116,10 +116,9 @@ class Segmenter(dict):
         return ids[::-1]
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
         found = np.array(self.segment(part), "<i4").tobytes()
-        if len(part) < 64:
+        # frequent parts come early, so they are among those that stay
+        if len(part) < 64 and len(self) < _REMEMBERED:
             self[part] = found
         return found
 
