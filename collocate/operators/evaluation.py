@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from collocate.operators.joins import join_lookup
 from collocate.operators.ranking import rank_score
+from collocate.session import materialize
 
 THRESHOLDS = tuple(float(t) for t in range(1, 11))
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -132,3 +133,38 @@ def gold_pair_history(scores: DataFrame, gold: DataFrame) -> DataFrame:
     window = Window.partitionBy("w1", "w2").orderBy("decade")
     return labelled.select("w1", "w2", "decade", "related", "c12", "pmi",
                            F.lag("pmi").over(window).alias("previous_pmi"))
+
+
+def compare_measures(labelled: DataFrame) -> DataFrame:
+    """``(measure, related, unrelated, auc)`` for pmi, the pair count, the Dice
+    coefficient and the t-score of labelled scores.
+
+    ``auc`` is the share of all combinations of a related and an unrelated row in
+    which the related one has the higher value (equal values count one half);
+    NULL if a label has no row.  Equal values are merged first, and the rows
+    below each value are counted from sums per sorted partition, so neither the
+    combinations nor all values of a measure meet in one task."""
+    c12, c1, c2, n = (F.col(c).cast("double") for c in ("c12", "c1", "c2", "n"))
+    measures = {"pmi": rank_score(), "count": c12, "dice": 2 * c12 / (c1 + c2),
+                "t_score": (c12 - c1 * c2 / n) / F.sqrt(c12)}
+    named = F.create_map(*(part for name, value in measures.items() for part in (F.lit(name), value)))
+    values = (labelled.select("related", F.explode(named).alias("measure", "value"))
+              .groupBy("measure", "value")
+              .agg(F.count_if("related").alias("yes"), F.count_if(~F.col("related")).alias("no")))
+    # the checkpoint fixes which partition holds which values
+    ordered = materialize(values.orderBy("measure", "value")).withColumn("part", F.spark_partition_id())
+    earlier = Window.partitionBy("measure").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ordered.groupBy("measure", "part").agg(F.sum("no").alias("part_no"))
+             .select("measure", "part", F.coalesce(F.sum("part_no").over(earlier), F.lit(0)).alias("no_before")))
+    lower = Window.partitionBy("measure", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("no_before") + F.coalesce(F.sum("no").over(lower), F.lit(0))
+    sums = (ordered.join(parts, ["measure", "part"])
+            .withColumn("wins", F.col("yes") * (below + F.col("no") / 2))
+            .groupBy("measure").agg(F.sum("yes").alias("related"), F.sum("no").alias("unrelated"),
+                                    F.sum("wins").alias("wins")))
+    names = labelled.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    combinations = F.col("related").cast("double") * F.col("unrelated")
+    return names.join(sums, "measure", "left").select(
+        "measure", F.coalesce("related", F.lit(0)).alias("related"),
+        F.coalesce("unrelated", F.lit(0)).alias("unrelated"),
+        F.when(combinations > 0, F.col("wins") / combinations).alias("auc"))

@@ -63,3 +63,12 @@ def decade_summary(scores: DataFrame, word_counts: DataFrame, kept_records: Data
     joined = join_lookup(join_lookup(per_decade, vocab, ["decade"]), kept_records, ["decade"])
     return joined.select("decade", "n", "pairs", "words", "self_pairs",
                          F.col("records").cast("bigint").alias("records"), "min_pmi", "max_pmi")
+
+
+def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every pair scored in ``after`` with its count and score in both versions;
+    those of ``before`` are NULL for a new pair."""
+    old = before.select("decade", "w1", "w2", F.col("c12").alias("c12_before"), F.col("pmi").alias("pmi_before"))
+    new = after.select("decade", "w1", "w2", F.col("c12").alias("c12_after"), F.col("pmi").alias("pmi_after"))
+    return new.join(old, ["decade", "w1", "w2"], "left").select(
+        "decade", "w1", "w2", "c12_before", "c12_after", "pmi_before", "pmi_after")

@@ -1,35 +1,37 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins against lookup tables whose size is measured before broadcasting."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS_CONF = "spark.collocate.broadcast.maxRows"
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES_CONF = "spark.collocate.broadcast.maxBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+ROW_OVERHEAD = 16
 
 
-def max_broadcast_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF,
-                                        str(DEFAULT_MAX_BROADCAST_ROWS)))
+def measured_bytes(df: DataFrame) -> int:
+    """Size of the rows of ``df``: eight bytes a value plus the length of its
+    text.  One aggregate over the lookup; no rows leave their tasks."""
+    width = F.lit(ROW_OVERHEAD + 8 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+        elif not kind.isalpha():
+            width = width + F.coalesce(F.octet_length(F.to_json(F.struct(name))), F.lit(0))
+    return df.agg(F.sum(width.cast("bigint"))).first()[0] or 0
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows.  The limit stops the count
-    early, so the check costs little on a materialized table."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``lookup`` for broadcast only when its row count is proven to be
-    within ``max_rows``; otherwise leave it to a shuffle join, where adaptive
-    execution still broadcasts it if its real size is small and splits
-    skewed partitions if it is not."""
-    limit = max_rows if max_rows is not None else max_broadcast_rows(lookup)
-    return F.broadcast(lookup) if has_at_most(lookup, limit) else lookup
+def bounded_broadcast(lookup: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``lookup`` for broadcast only when it is measured to be within
+    ``max_bytes``; otherwise leave it to a shuffle join, whose skewed
+    partitions adaptive execution splits."""
+    limit = max_bytes if max_bytes is not None else int(lookup.sparkSession.conf.get(
+        MAX_BROADCAST_BYTES_CONF, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return F.broadcast(lookup) if measured_bytes(lookup) <= limit else lookup
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner",
-                max_rows: int | None = None) -> DataFrame:
+                max_bytes: int | None = None) -> DataFrame:
     """Many-to-one join of ``df`` with ``lookup`` on ``on``."""
-    return df.join(bounded_broadcast(lookup, max_rows), on, how)
+    return df.join(bounded_broadcast(lookup, max_bytes), on, how)

@@ -4,9 +4,10 @@ Scores are ranked on ``pmi`` rounded to 6 decimals, so floating-point noise
 between equal scores cannot decide a tie; ties then fall back to the words
 (and decade) in ascending binary order, which makes every order total.
 
-Top-k per group uses ``row_number() <= k`` over a window; Spark plans this
-with ``WindowGroupLimit``, which keeps only k rows per group inside each map
-task before the shuffle, so a large group never reaches one task whole.
+Top-k per group uses ``row_number() <= k`` over a window; up to k = 1000 Spark
+plans this with ``WindowGroupLimit``, which keeps only k rows per group inside
+each map task before the shuffle.  For larger k, ranks come from global positions
+of the sorted rows.  Either way a large group never reaches one task whole.
 Global positions are computed without a single-partition window: the sorted
 data is checkpointed, partition sizes are counted, and each row's position
 is its partition's offset plus its index inside the partition.
@@ -17,9 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from collocate.operators.joins import join_lookup
 from collocate.session import materialize
 
 SCORE_DECIMALS = 6
+# Spark's default for spark.sql.optimizer.windowGroupLimitThreshold
+WINDOW_LIMIT = 1000
 
 
 def rank_score(pmi: str = "pmi") -> Column:
@@ -40,6 +44,13 @@ def top_k_by(df: DataFrame, partition_by: list[str], order: list[Column], k: int
     """Rows ranked 1..k within each partition group (none when k <= 0)."""
     if k <= 0:
         return df.withColumn(rank_col, F.lit(None).cast("int")).where(F.lit(False))
+    if k > WINDOW_LIMIT:
+        placed = materialize(with_position(df, *partition_by, *order, name="_position"))
+        first = placed.groupBy(*partition_by).agg(F.min("_position").alias("_first"))
+        return (join_lookup(placed, first, partition_by)
+                .withColumn(rank_col, F.col("_position") - F.col("_first") + 1)
+                .where(F.col(rank_col) <= k)
+                .select(*df.columns, F.col(rank_col).cast("int").alias(rank_col)))
     window = Window.partitionBy(*partition_by).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(window).cast("int"))
             .where(F.col(rank_col) <= k))
@@ -119,8 +130,6 @@ def top_partners_per_word(scores: DataFrame, k: int) -> DataFrame:
 def top_words_per_decade(word_counts: DataFrame, decade_totals: DataFrame, k: int) -> DataFrame:
     """The k words of largest weighted degree per decade, with their share
     ``c / (2n)`` of the decade's total degree."""
-    from collocate.operators.joins import join_lookup
-
     ranked = top_k_by(word_counts, ["decade"], [F.col("c").desc(), F.col("word").asc()], k)
     return (join_lookup(ranked, decade_totals.select("decade", "n"), ["decade"])
             .select("decade", "rank", "word", "c",

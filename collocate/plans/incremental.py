@@ -9,8 +9,9 @@ A merge reads only the decades the batch reaches, withdraws the
 contribution of every replaced row, adds the replacement's, appends new
 versions for the decades that changed, and switches the manifest last.  Re-applying a batch changes nothing, because a
 row only replaces a strictly older (or smaller, at equal load time) one.
-Scores are partitioned by decade, and only decades whose counts changed are
-rescored and overwritten; a decade left with no pairs is skipped by readers.
+The manifest also names the pair-count version that each decade's scores were
+computed from.  A refresh rescores exactly the decades where the two differ, so
+one that was stopped, or never started after a merge, is made up for by the next.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from collocate.operators.landed import current_rows, newer, valid_rows
 from collocate.operators.scoring import SCORE_COLUMNS, score_pairs
 from collocate.session import materialize
 from collocate.sources.records import MIN_YEAR
-from collocate.sources.stages import PAIR_COUNTS_SCHEMA, SCORES_SCHEMA, load_stage, save_stage
+from collocate.sources.stages import PAIR_COUNTS_SCHEMA, SCORES_SCHEMA
 
 
 def rows_to_pairs(rows: DataFrame, stop_words: Iterable[str], min_year: int = MIN_YEAR) -> DataFrame:
@@ -195,7 +196,9 @@ def merge_batch(batch: DataFrame, stop_words: Iterable[str], state: LandedState)
                            .select("ngram", "year", "occurrences", "loaded_at",
                                    decade_of("year").alias("decade")))
     batch_decades = set(_written_decades(incoming))
-    old_cur = _live_current(spark, state, manifest, batch_decades)
+    # only the stored rows that the batch delivers again take part in the comparison
+    old_cur = _live_current(spark, state, manifest, batch_decades).join(
+        bounded_broadcast(incoming.select("ngram", "year")), ["ngram", "year"], "left_semi")
 
     b, s = incoming.alias("b"), old_cur.alias("s")
     compared = b.join(s, ["ngram", "year"], "left")
@@ -239,27 +242,32 @@ def merge_batch(batch: DataFrame, stop_words: Iterable[str], state: LandedState)
     return delta
 
 
-def write_scores_table(scores: DataFrame, state: LandedState) -> None:
-    save_stage(scores.select(*SCORE_COLUMNS), state.scores)
+def _versions(manifest: list[tuple[str, int, str]], table: str) -> dict[int, str]:
+    return {decade: version for name, decade, version in manifest if name == table}
 
 
 def load_scores(spark: SparkSession, state: LandedState) -> DataFrame:
-    """Stored scores of the decades that still have pair counts.  A decade
-    whose every pair was withdrawn keeps its old partition on disk (nothing
-    is deleted), so readers skip it."""
-    live = load_pair_counts(spark, state).select("decade").distinct()
-    return (load_stage(spark, state.scores, SCORES_SCHEMA)
-            .join(bounded_broadcast(live), "decade", "left_semi"))
-
-
-def refresh_scores(spark: SparkSession, delta: DataFrame, state: LandedState) -> list[int]:
-    """Rescore, in full, every decade whose pair counts changed, and
-    overwrite only those decade partitions of the stored scores.  Returns
-    the touched decades."""
-    touched = materialize(delta.select("decade").distinct())
-    pair_counts = load_pair_counts(spark, state).join(bounded_broadcast(touched), "decade",
-                                                      "left_semi")
-    scores = score_pair_counts(materialize(pair_counts))
-    (scores.select(*SCORE_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("decade").parquet(state.scores))
-    return sorted(r.decade for r in touched.collect())
+    """Stored scores of the decades that still have pair counts."""
+    manifest = state.manifest(spark)
+    pairs = _versions(manifest, "pairs")
+    live = [(d, v) for d, v in _versions(manifest, "scores").items() if d in pairs]
+    return _read_live(spark, state.scores, SCORES_SCHEMA, live)
+
+
+def refresh_scores(spark: SparkSession, state: LandedState) -> list[int]:
+    """Rescore, in full, every decade whose scores were not computed from its
+    current pair counts; returns those decades.  The first refresh scores all."""
+    manifest = state.manifest(spark)
+    scored = {d: v.split("_")[0] for d, v in _versions(manifest, "scores").items()}
+    stale = {d: v for d, v in _versions(manifest, "pairs").items() if scored.get(d) != v}
+    if stale:
+        # a name of its own, so that what a stopped refresh left is never read
+        attempt = uuid.uuid4().hex[:8]
+        scores = score_pair_counts(_live_pairs(spark, state, manifest, stale)).select(*SCORE_COLUMNS)
+        version = F.create_map(*(F.lit(x) for d, v in stale.items() for x in (d, f"{v}_{attempt}")))
+        (scores.withColumn("version", version[F.col("decade")]).write.mode("append")
+         .partitionBy("decade", "version").parquet(state.scores))
+        kept = [row for row in manifest if not (row[0] == "scores" and row[1] in stale)]
+        _write_manifest(spark, state, state.live_number(spark) + 1,
+                        kept + [("scores", d, f"{v}_{attempt}") for d, v in stale.items()])
+    return sorted(stale)

@@ -22,6 +22,7 @@ from collocate.operators import (
     evaluation,
     graph,
     history,
+    profiles,
     ranking,
     scoring,
     sketches,
@@ -34,6 +35,7 @@ from collocate.sources import records, reports, stages
 from collocate.sources.records import MIN_YEAR
 
 DEFAULT_K = 10
+MERGE_CUTOFF = "2026-03-16 00:00:00"
 
 
 def parse_k(k) -> int:
@@ -447,8 +449,37 @@ def pmi_all_decades(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("w1", "w2", "c12", "c1", "c2", "n", "pmi")
 
 
+def decade_pmi_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of each decade's scores, in bins that line up with the thresholds."""
+    return profiles.score_histogram(score_corpus(spark, data_dir))
+
+
+def word_meaning_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How similar each word's partners are to those of the decade before."""
+    return profiles.meaning_change(score_corpus(spark, data_dir))
+
+
+def word_usage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use of every word per year, as a share of all words and smoothed."""
+    return profiles.usage_by_year(records.usable_ngrams(tables.lines(spark, data_dir)))
+
+
+def compare_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of pmi and of simpler association measures."""
+    labelled = evaluation.label_scores(score_corpus(spark, data_dir), tables.gold(spark, data_dir),
+                                       keep=["c12", "c1", "c2", "n"])
+    return evaluation.compare_measures(labelled)
+
+
 # --- landed rows ----------------------------------------------------------------
 
+def compare_score_versions(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """Today's landed scores beside those of the rows loaded up to the cut-off."""
+    before = incremental.score_landed(_split_at_cutoff(spark, data_dir, cutoff)[0],
+                                      tables.stop_words(spark, data_dir))
+    return history.compare_versions(before, score_landed_ngrams(spark, data_dir))
+
+
 def dedupe_landed_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row per (ngram, year), written as a table and read back."""
     target = fresh_dir(spark, "dedupe_landed_ngrams") + "/current"
@@ -470,9 +501,6 @@ def landed_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_ops.landed_rows_audit(tables.landed(spark, data_dir))
 
 
-MERGE_CUTOFF = "2026-03-16 00:00:00"
-
-
 def _split_at_cutoff(spark: SparkSession, data_dir: str, cutoff: str):
     landed = tables.landed(spark, data_dir)
     # The cut-off is a UTC instant whatever the session time zone.
@@ -499,10 +527,9 @@ def incremental_scores(spark: SparkSession, data_dir: str, cutoff: str = MERGE_C
     before, after = _split_at_cutoff(spark, data_dir, cutoff)
     state = incremental.LandedState(fresh_dir(spark, "incremental_scores"))
     incremental.build_state(before, stop, state)
-    incremental.write_scores_table(
-        incremental.score_pair_counts(incremental.load_pair_counts(spark, state)), state)
-    delta = incremental.merge_batch(after, stop, state)
-    incremental.refresh_scores(spark, delta, state)
+    incremental.refresh_scores(spark, state)
+    incremental.merge_batch(after, stop, state)
+    incremental.refresh_scores(spark, state)
     return incremental.load_scores(spark, state)
 
 
@@ -647,15 +674,24 @@ def streaming_restart(spark: SparkSession, data_dir: str, wait_seconds: float =
     return sc.running_pair_counts(spark, layout)
 
 
+def streaming_restart_multi_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counting stream run over the first corpus file, restarted from its
+    checkpoint once its source also matches the next file."""
+    from collocate.streaming import counting as sc
+    from collocate.streaming.sources import record_stream
+
+    layout = _run_counting_stream(spark, data_dir, "streaming_restart_multi_file")
+    both = record_stream(spark, tables.table_path(data_dir, "ngram_lines{,_next}"))
+    sc.start_counting(both, tables.stop_words(spark, data_dir), layout).awaitTermination()
+    return sc.running_pair_counts(spark, layout)
+
+
 def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed records appended exactly once to a quarantine sink by a stream."""
+    """Malformed records that the counting stream set aside, each once, while
+    it counted the good ones."""
     from collocate.streaming import counting as sc
 
-    root = fresh_dir(spark, "streaming_quarantine")
-    query = sc.start_quarantine(_record_stream(spark, data_dir), f"{root}/quarantine",
-                                f"{root}/checkpoint")
-    query.awaitTermination()
-    return sc.read_quarantine(spark, f"{root}/quarantine")
+    return sc.set_aside_records(spark, _run_counting_stream(spark, data_dir, "streaming_quarantine"))
 
 
 def streaming_landed_latest(spark: SparkSession, data_dir: str) -> DataFrame:

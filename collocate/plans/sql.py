@@ -316,3 +316,56 @@ SELECT d.load_day, count(*) AS rows,
        count(*) FILTER (WHERE year IS NOT NULL AND loaded_at < latest) AS superseded
 FROM days d JOIN distinct_rows x USING (load_day)
 GROUP BY d.load_day"""
+
+SCORE_HISTOGRAM_SQL = CORPUS_CTES + """,
+binned AS (
+  SELECT decade, CAST(ceil(round(pmi, 6)) - 1 AS INTEGER) AS bin, count(*) AS pairs FROM scores GROUP BY ALL),
+bins AS (SELECT CAST(unnest(range(min(bin), max(bin) + 1)) AS INTEGER) AS bin FROM binned),
+totals AS (SELECT decade, sum(pairs) AS total FROM binned GROUP BY ALL)
+SELECT decade, bin, coalesce(pairs, 0) AS pairs, coalesce(pairs, 0) / total AS share
+FROM totals CROSS JOIN bins LEFT JOIN binned USING (decade, bin)
+"""
+
+MEANING_CHANGE_SQL = CORPUS_CTES + """,
+partners AS (
+  SELECT decade, w1 AS word, w2 AS partner, pmi FROM scores WHERE round(pmi, 6) > 0
+  UNION SELECT decade, w2, w1, pmi FROM scores WHERE round(pmi, 6) > 0),
+profiles AS (
+  SELECT decade, word, count(*) AS partners, sqrt(sum(pmi * pmi)) AS length FROM partners GROUP BY ALL),
+common AS (
+  SELECT b.decade, b.word, count(*) AS shared, sum(a.pmi * b.pmi) AS product
+  FROM partners a JOIN partners b ON a.word = b.word AND a.partner = b.partner AND a.decade = b.decade - 10
+  GROUP BY ALL)
+SELECT b.word, b.decade, a.partners AS partners_before, b.partners AS partners_after,
+       coalesce(c.shared, 0) AS shared, coalesce(c.product, 0) / (a.length * b.length) AS similarity
+FROM profiles a JOIN profiles b ON a.word = b.word AND a.decade = b.decade - 10
+LEFT JOIN common c ON c.word = b.word AND c.decade = b.decade
+"""
+
+WORD_USAGE_SQL = CORPUS_CTES + """,
+tokens AS (
+  SELECT unnest(string_split(regexp_replace(lower(ngram), '[^a-z ]', '', 'g'), ' ')) AS word, year, occurrences
+  FROM usable),
+uses AS (
+  SELECT word, year, CAST(sum(occurrences) AS BIGINT) AS uses FROM tokens WHERE word <> '' GROUP BY ALL),
+years AS (SELECT year, CAST(sum(uses) AS DOUBLE) AS total FROM uses GROUP BY ALL),
+spans AS (
+  SELECT a.year, count(*) AS years FROM years a JOIN years b ON abs(a.year - b.year) <= 3 GROUP BY ALL),
+shares AS (SELECT word, year, uses, uses / total AS share FROM uses JOIN years USING (year))
+SELECT word, year, uses, share,
+       sum(share) OVER (PARTITION BY word ORDER BY year RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING) / years AS smoothed
+FROM shares JOIN spans USING (year)
+"""
+
+MEASURE_COMPARISON_SQL = CORPUS_CTES + """,
+measured AS (
+  SELECT related, unnest(['pmi', 'count', 'dice', 't_score']) AS measure,
+         unnest([round(pmi, 6), c12, 2.0::DOUBLE * c12 / (c1 + c2),
+                 (c12 - c1::DOUBLE * c2 / n) / sqrt(c12)]) AS value
+  FROM scores JOIN gold USING (w1, w2))
+SELECT measure, count(*) FILTER (related) AS related, count(*) FILTER (NOT related) AS unrelated,
+       (SELECT avg(CASE WHEN a.value > b.value THEN 1.0 WHEN a.value = b.value THEN 0.5 ELSE 0.0 END)
+        FROM measured a JOIN measured b ON a.measure = b.measure AND a.related AND NOT b.related
+        WHERE a.measure = m.measure) AS auc
+FROM measured m GROUP BY measure
+"""

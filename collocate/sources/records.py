@@ -35,13 +35,12 @@ def read_record_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_min_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan that runs as a single task.
 
-    A corpus split into many files is scanned in parallel already and is
-    returned untouched; a small input held in one file (or one Parquet row
-    group) would otherwise run every map-side step in a single task, so it
-    is spread round-robin over ``min_partitions`` (default: the default
-    parallelism).  Only inputs below that floor pay for the shuffle.
+    A corpus that scans in parallel is returned untouched, however many cores
+    the cluster has.  A small input held in one file would otherwise run every
+    map-side step in one task, so it is spread round-robin over
+    ``min_partitions`` (default: the default parallelism).
     """
     try:
         wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -50,7 +49,7 @@ def with_min_partitions(df: DataFrame, min_partitions: int | None = None) -> Dat
         # Sessions without the RDD API (remote clients) cannot report the
         # scan's partitions; their input is left as it is.
         return df
-    return df.repartition(wanted) if scanned < wanted else df
+    return df.repartition(wanted) if scanned == 1 < wanted else df
 
 
 def read_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,22 +93,26 @@ def drop_short_records(lines: DataFrame) -> DataFrame:
     return lines.where(field_count("value") >= 5)
 
 
-def _parsed_columns(value: Column) -> dict[str, Column]:
-    fields = record_fields(value)
-    return {
-        "n_fields": F.size(fields),
-        "ngram": F.get(fields, 0),
-        "year": plain_int(F.get(fields, 1), "int"),
-        "occurrences": plain_int(F.get(fields, 2), "bigint"),
-        "pages": F.get(fields, 3),
-        "books": F.get(fields, 4),
-    }
+PARSED_COLUMNS = ("n_fields", "ngram", "year", "occurrences", "pages", "books")
+
+
+def _parsed_columns(fields: Column) -> list[Column]:
+    values = (F.size(fields), F.get(fields, 0), plain_int(F.get(fields, 1), "int"),
+              plain_int(F.get(fields, 2), "bigint"), F.get(fields, 3), F.get(fields, 4))
+    return [value.alias(name) for value, name in zip(values, PARSED_COLUMNS, strict=True)]
+
+
+def _computed_once(*columns: Column) -> Column:
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def with_outcome(lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Add the parsed fields and the record's outcome (``short``, ``bad_year``,
     ``early``, ``bad_count`` or NULL for a record that reaches cleaning)."""
-    parsed = lines.withColumns(_parsed_columns(F.col("value")))
+    columns = [c for c in lines.columns if c not in PARSED_COLUMNS]
+    # A generator of one row keeps later filters from repeating the parsing.
+    split = lines.select(*columns, _computed_once(record_fields("value").alias("_fields")))
+    parsed = split.select(*columns, _computed_once(*_parsed_columns(F.col("_fields"))))
     outcome = (F.when(F.col("n_fields") < 5, F.lit("short"))
                .when(F.col("year").isNull(), F.lit("bad_year"))
                .when(F.col("year") < min_year, F.lit("early"))

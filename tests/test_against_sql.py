@@ -33,6 +33,11 @@ CASES = [
     (jobs.score_landed_ngrams, sql.LANDED_SCORES_SQL),
     (jobs.landed_rows_audit, sql.LANDED_AUDIT_SQL),
     (jobs.incremental_scores, sql.LANDED_SCORES_SQL),
+    (jobs.decade_pmi_distribution, sql.SCORE_HISTOGRAM_SQL),
+    (jobs.word_meaning_change, sql.MEANING_CHANGE_SQL),
+    (jobs.word_usage_by_year, sql.WORD_USAGE_SQL),
+    (jobs.compare_measures, sql.MEASURE_COMPARISON_SQL),
+    (jobs.streaming_quarantine, sql.QUARANTINED_RECORDS_SQL),
 ]
 
 

@@ -65,11 +65,12 @@ def test_refresh_touches_only_changed_decades(spark):
     cutoff = T0 + 5 * DAY
     state = incremental.LandedState(fresh_dir(spark, "refresh"))
     incremental.build_state(df.where(F.col("loaded_at") <= cutoff), STOP, state)
-    incremental.write_scores_table(incremental.score_rows(
-        current_rows(valid_rows(df.where(F.col("loaded_at") <= cutoff))), STOP), state)
-    delta = incremental.merge_batch(df.where(F.col("loaded_at") > cutoff), STOP, state)
-    touched = incremental.refresh_scores(spark, delta, state)
-    assert touched == [1950, 1980]
+    incremental.refresh_scores(spark, state)
+    incremental.merge_batch(df.where(F.col("loaded_at") > cutoff), STOP, state)
+    # a repeated merge changes nothing, and the refresh still knows what is stale
+    incremental.merge_batch(df.where(F.col("loaded_at") > cutoff), STOP, state)
+    assert incremental.refresh_scores(spark, state) == [1950, 1980]
+    assert incremental.refresh_scores(spark, state) == []
     got = {(r.decade, r.w1, r.w2): round(r.pmi, 9) for r in incremental.load_scores(spark, state).collect()}
     want = {(r.decade, r.w1, r.w2): round(r.pmi, 9)
             for r in incremental.score_landed(df, STOP).collect()}

@@ -44,7 +44,7 @@ def test_lookup_beyond_bound_is_not_hinted(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     st = pl.Stages(fresh_dir(spark, "plan"))
     pl.extract_pair_counts(tables.lines(spark, folder), tables.stop_words(spark, folder), st)
-    settings = {"spark.collocate.broadcast.maxRows": "10",
+    settings = {"spark.collocate.broadcast.maxBytes": "10",
                 "spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
     saved = {key: spark.conf.get(key, None) for key in settings}
