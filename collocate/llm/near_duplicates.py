@@ -4,14 +4,16 @@ A document is its set of distinct five-word shingles.  Documents with equal sets
 are one class and take part once.  Each tree of the forest sorts the classes by
 another run of MinHash values, so that similar ones share a long prefix:
 
-* A region is a set of classes with the same first ``DEPTH`` values.  Regions
-  that hold more than ``REGION`` classes are split by further values, and where
-  those are used up, by overlapping stretches of the sorted order.
-* Within a region each class proposes the partners whose signatures agree most.
+* A region is a set of classes with the same first ``DEPTH`` values.  One that
+  holds more than ``REGION`` classes is dealt out in blocks, and each two blocks
+  meet in a *cell* of their own, so that no task grows with a region.
+* Within a cell each class proposes the partners whose signatures agree most.
 
 Proposals are confirmed on the full shingle sets, and confirmed links are
-followed to components.  Further rounds propose only partners from other
-components, until a round adds no link.
+followed to components.  Only classes of different components are compared
+again, with more proposals each time, until a round over all cells leaves out
+none.  The first round links most copies, so it takes one proposal per class
+and no cells of two blocks.
 """
 
 from __future__ import annotations
@@ -84,68 +86,90 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["doc_id", "version", "n_shingles", "set_key", "sketch", "prefixes"])
 
 
-def _partners(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, agree: int, most: int
-              ) -> Iterator[np.ndarray]:
-    """Pairs of one region whose signatures agree in at least ``agree`` values,
-    for each class the ``most`` closest of other components."""
-    for i in range(len(ids)):
-        same = (sketches == sketches[i]).sum(axis=1)
-        same[groups == groups[i]] = 0
+def _partners(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, blocks: np.ndarray, agree: int,
+              most: int) -> Iterator[np.ndarray]:
+    """Pairs of one cell whose signatures agree in at least ``agree`` values, for
+    each class the ``most`` closest of other components, and whether it has more.
+    Where the cell holds two blocks, the first one's classes look in the second."""
+    seek = np.flatnonzero(blocks == blocks.min())
+    among = np.flatnonzero(blocks == blocks.max())
+    for i in seek:
+        other = among[groups[among] != groups[i]]
+        same = (sketches[other] == sketches[i]).sum(axis=1)
         near = np.flatnonzero(same >= agree)
-        if len(near) > most:
+        more = len(near) > most
+        if more:
             near = near[np.argsort(-same[near], kind="stable")[:most]]
         if len(near):
-            yield np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])])
-
-
-def _regions(sketches: np.ndarray, rows: np.ndarray, tree: int, depth: int) -> Iterator[np.ndarray]:
-    """Split ``rows`` by deeper signature values until each region is small."""
-    if len(rows) <= REGION:
-        yield rows
-    elif depth < VALUES:
-        value = sketches[rows, tree * VALUES + depth]
-        for v in np.unique(value):
-            yield from _regions(sketches, rows[value == v], tree, depth + 1)
-    else:
-        rows = rows[np.lexsort(np.roll(sketches[rows], -(tree + 1) * VALUES, axis=1).T[::-1])]
-        for start in range(0, len(rows) - REGION // 2, REGION // 2):
-            yield rows[start:start + REGION]
+            found = ids[other[near]]
+            yield np.stack([np.minimum(found, ids[i]), np.maximum(found, ids[i]), np.full(len(near), more)])
 
 
 def _candidate_rows(threshold: float, most: int):
-    """Candidate pairs from classes sorted by tree and prefix."""
+    """Candidate pairs from classes sorted by cell."""
     n = TREES * VALUES
-    agree = int(n * threshold - 2.5 * np.sqrt(n * threshold * (1 - threshold)))
+    agree = int(n * threshold - 3 * np.sqrt(n * threshold * (1 - threshold)))
 
-    def region_pairs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def cell_pairs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
-        ids, groups, prefix, tree = (table[c].to_numpy() for c in ("doc_id", "component", "prefix", "tree"))
+        ids, groups, cell, blocks = (table[c].to_numpy() for c in ("doc_id", "component", "cell", "block"))
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, n)
-        new = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
-        pairs = [np.empty((2, 0), np.int64)]
+        new = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+        pairs = [np.empty((3, 0), np.int64)]
         for start, stop in zip(new, np.append(new[1:], len(ids)), strict=True):
-            if stop - start > 1:
-                for rows in _regions(sketches, np.arange(start, stop), int(tree[start]), DEPTH):
-                    pairs += _partners(ids[rows], sketches[rows], groups[rows], agree, most)
-        left, right = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], ["a", "b"])
+            part = slice(start, stop)
+            pairs += _partners(ids[part], sketches[part], groups[part], blocks[part], agree, most)
+        left, right, more = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), pa.array(more)], ["a", "b", "more"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            # hold back the last prefix of a batch, which may go on in the next
-            prefix = batch.column("prefix").to_numpy()
-            cut = int(np.searchsorted(prefix, prefix[-1])) if len(prefix) else 0
-            if cut and size + cut > 20_000 or size > 100_000:
-                yield region_pairs([*held, batch.slice(0, cut)])
+            # hold back the last cell of a batch, which may go on in the next
+            cell = batch.column("cell").to_numpy()
+            cut = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if cut and size + cut > 20_000:
+                yield cell_pairs([*held, batch.slice(0, cut)])
                 held, size, batch = [], 0, batch.slice(cut)
             held.append(batch)
             size += len(batch)
         if size:
-            yield region_pairs(held)
+            yield cell_pairs(held)
     return rows
 
 
+def _first_cells(places: DataFrame) -> DataFrame:
+    """Every class in its own block of each region: ``doc_id, component, block, cell``."""
+    block = F.expr(f"pmod(xxhash64(doc_id, prefix), ceil(region / {REGION}))")
+    return places.select("doc_id", F.col("doc_id").alias("component"), block.alias("block"),
+                         F.xxhash64("prefix", block).alias("cell"))
+
+
+def _all_cells(places: DataFrame, component: DataFrame) -> DataFrame:
+    """Cells in which any two classes of a region meet that are in different
+    components: ``doc_id, component, block, cell``.
+
+    The classes of a region's largest component need not meet each other.  They
+    have blocks of their own, which meet only the blocks of all other classes.
+    """
+    rows = (places.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+    parts = (rows.groupBy("prefix", "component").agg(F.count("*").alias("n")).groupBy("prefix")
+             .agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    rows = (join_totals(rows, parts.select("prefix", "main"), "prefix")
+            .withColumn("others", F.expr(f"ceil((region - main.n) / {REGION})"))
+            .withColumn("mains", F.expr(f"ceil(main.n / {REGION})"))
+            .withColumn("place", F.xxhash64("doc_id", "prefix")))
+    small, in_main = F.col("region") <= REGION, F.col("component") == F.col("main.component")
+    block = (F.when(small, F.lit(0)).when(in_main, F.expr("others + pmod(place, mains)"))
+             .otherwise(F.expr("pmod(place, others)")))
+    last = F.when(small, F.lit(0)).when(in_main, F.expr("others - 1")).otherwise(F.expr("others + mains - 1"))
+    return (rows.withColumn("block", block.cast("long"))
+            .withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))))
+            .select("doc_id", "component", "block",
+                    F.xxhash64("prefix", F.least("block", "meets"), F.greatest("block", "meets")).alias("cell")))
+
+
 def _confirm_rows(percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,32 +212,33 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     first = join_totals(sets, classes, "set_key").where("doc_id = first_id")
     prefixes = first.select("doc_id", F.posexplode("prefixes").alias("tree", "prefix"))
     # a prefix of its own brings a class no candidates
-    shared = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    places = stored(join_totals(prefixes, shared, "prefix"), "forest-places")
+    shared = prefixes.groupBy("prefix").agg(F.count("*").alias("region")).where("region > 1")
+    places = stored(join_totals(prefixes, shared, "prefix").select("doc_id", "prefix", "region"), "forest-places")
     ids = places.select("doc_id").distinct()
-    forest = stored(places.join(first.select("doc_id", "sketch"), "doc_id"), "forest")
+    sketches = stored(first.select("doc_id", "sketch").join(ids, "doc_id"), "sketches")
     # the only time that texts move; a merge join does so alike at every size
     texts = stored(docs.join(ids.hint("merge"), "doc_id"), "candidate-texts")
 
     links = members.where("src != dst").limit(0)
     tested = links.toDF("a", "b")
     component = None
-    while True:
-        rows = forest.withColumn("component", F.col("doc_id")) if component is None else (
-            forest.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-        pairs = (rows.select("doc_id", "sketch", "tree", "prefix", "component")
-                 .repartitionByRange("prefix", "doc_id").sortWithinPartitions("prefix", "doc_id")
-                 .mapInArrow(_candidate_rows(percent / 100, 1 if component is None else 3), "a long, b long")
-                 .distinct())
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+    most, left_out = 1, True
+    while left_out:
+        cells = _first_cells(places) if most == 1 else _all_cells(
+            places, links.toDF("node", "component") if component is None else component)
+        found = stored(cells.join(sketches, "doc_id").repartition("cell").sortWithinPartitions("cell")
+                       .mapInArrow(_candidate_rows(percent / 100, most), "a long, b long, more long")
+                       .groupBy("a", "b").agg(F.max("more").alias("more")), "candidates")
+        pairs = found.select("a", "b").join(tested, ["a", "b"], "left_anti")
         confirmed = stored(
             pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .mapInArrow(_confirm_rows(percent), "a long, b long").distinct(), "links")
-        if confirmed.isEmpty():
-            break
-        links, tested = links.union(confirmed.toDF("src", "dst")), tested.union(pairs)
-        component = stored(connected_components(links), "components")
+        tested = tested.union(found.select("a", "b"))
+        if not confirmed.isEmpty():
+            links = links.union(confirmed.toDF("src", "dst"))
+            component = stored(connected_components(links), "components")
+        left_out = most == 1 or not found.where("more = 1").isEmpty()
+        most *= 8
     if component is None:
         component = links.toDF("node", "component")
     named = classes.join(component.withColumnRenamed("node", "first_id"), "first_id", "left").select(

@@ -44,6 +44,25 @@ def test_groups_match_all_pairs(spark):
     assert got == direct(rows, 85)
 
 
+def template_texts(n, core, own, shared, pairs):
+    """``n`` texts of ``core`` common words and ``own`` words each; of the latter,
+    the two texts of each pair share the first ``shared``."""
+    tails = [[f"t{d}x{i}" for i in range(own)] for d in range(n)]
+    for a, b in pairs:
+        tails[b][:shared] = tails[a][:shared]
+    return [(d, " ".join([f"c{i}" for i in range(core)] + tail)) for d, tail in enumerate(tails)]
+
+
+def test_near_misses_do_not_hide_a_link(spark):
+    # any two texts share 84.7 percent, those of a pair 86.4
+    pairs = [(3, 70), (11, 90), (40, 41)]
+    rows = template_texts(100, 404, 36, 4, pairs)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 85).collect()}
+    assert got == direct(rows, 85)
+    assert all(got[b][1] == a for a, b in pairs)
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(5, long), (5, long), (5, "other text here"), (None, long), (None, None), (3, long)]
