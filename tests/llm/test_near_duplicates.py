@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from collocate.llm.near_duplicates import keep_one_per_group, near_duplicates
+from collocate.llm.near_duplicates import _all_cells, keep_one_per_group, near_duplicates
 
 
 def direct(rows, percent):
@@ -63,6 +63,29 @@ def test_near_misses_do_not_hide_a_link(spark):
     assert all(got[b][1] == a for a, b in pairs)
 
 
+def test_links_in_a_large_template_family(spark):
+    # any two texts share 71 percent, those of a pair 86
+    pairs = [(d, d + 1500) for d in range(0, 1500, 3)]
+    docs = spark.createDataFrame(template_texts(3000, 104, 20, 11, pairs), "doc_id long, text string")
+    found = near_duplicates(docs.repartition(8), 85).where("component_id != doc_id").collect()
+    assert sorted((r.component_id, r.doc_id) for r in found) == pairs
+
+
+def test_all_components_of_a_large_region_meet(spark):
+    places = spark.range(2000).selectExpr("id as doc_id", "5L as prefix", "2000L as region")
+    component = spark.range(900).selectExpr("id as node", "id div 600 * 600 as component")
+    cells = {}
+    for r in _all_cells(places, component).collect():
+        cells.setdefault(r.cell, {}).setdefault(r.block, []).append(r.doc_id)
+    assert max(sum(map(len, blocks.values())) for blocks in cells.values()) < 1200
+    met = set()
+    for blocks in cells.values():
+        first, second = blocks[min(blocks)], blocks[max(blocks)]
+        met.update((min(a, b), max(a, b)) for a in first for b in second)
+    group = lambda d: d // 600 * 600 if d < 900 else d
+    assert all((a, b) in met for b in range(2000) for a in range(b) if group(a) != group(b))
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(5, long), (5, long), (5, "other text here"), (None, long), (None, None), (3, long)]
