@@ -158,15 +158,19 @@ def _fit_margin(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
     return w
 
 
-def train(texts: list[str], labels: list[int], landmark_count: int = 160) -> ToxicityModel:
-    """Fit the model on labelled texts (0 clean, 1 toxic)."""
+def train(texts: list[str], labels: list[int], landmark_count: int = 160,
+          stands_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Fit the model on labelled texts (0 clean, 1 toxic).  A clean and a toxic text
+    each stand for so many of their class in the probabilities."""
     y = np.array(labels, int)
+    weight = np.array(stands_for)[y]
+    weight /= max(weight.mean(), 1e-9) if len(y) else 1
     words = _pick_landmarks(texts, y, landmark_count)
     landmarks = Landmarks.of(words)
     x = np.concatenate([f for _, f in _features(landmarks, pa.array(texts, pa.string()))] or
                        [np.zeros((0, len(words)))]).astype(float)
     if len(set(labels)) < 2:
-        share = (y.sum() + 0.5) / (len(y) + 1)
+        share = (weight @ y + 0.5) / (len(y) + 1)
         return ToxicityModel(landmarks, np.zeros(len(words)), float(np.log(share / (1 - share))))
     # Nyström: whiten by the landmarks' own kernel
     data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(w) for w in words])
@@ -177,12 +181,12 @@ def train(texts: list[str], labels: list[int], landmark_count: int = 160) -> Tox
     whiten = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     w = _fit_margin(x @ whiten, y)
     margin = x @ whiten @ w[:-1] + w[-1]
-    # logistic curve over the margin, classes as frequent as in the sample
+    # logistic curve over the margin, classes as frequent as in what the texts stand for
     a, b = 1.0, 0.0
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a * margin + b, -30, 30)))
-        s = p * (1 - p) + 1e-6
-        slope = np.array([((p - y) * margin).sum() + 0.01 * a, (p - y).sum()])
+        s, miss = weight * p * (1 - p) + 1e-6, weight * (p - y)
+        slope = np.array([(miss * margin).sum() + 0.01 * a, miss.sum()])
         curve = np.array([[(s * margin ** 2).sum() + 0.01, (s * margin).sum()], [(s * margin).sum(), s.sum() + 1e-6]])
         a, b = np.array([a, b]) - np.clip(np.linalg.solve(curve, slope), -2, 2)
     return ToxicityModel(landmarks, a * (whiten @ w[:-1]), float(a * w[-1] + b))
@@ -193,7 +197,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, sampl
 
     The model learns from at most ``sample`` labelled documents where
     ``learn_from`` (over ``doc_id``) holds: up to half of them toxic, picked by
-    a hash of their id.  Texts are scored whole; null texts count as empty.  A
+    a hash of their id.  Probabilities follow the share of toxic documents among
+    all that it could learn from, not in this sample.  Texts are scored whole; null texts count as empty.  A
     document with contradicting labels is left out of training.
     """
     toxic = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
@@ -202,7 +207,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, sampl
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for k in (0, 1)]
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
             .select("text", "toxic", "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
-    model = train(rows["text"].to_pylist(), rows["toxic"].to_pylist())
+    totals = dict(known.groupBy("toxic").count().collect())
+    stands_for = tuple(max(totals.get(k, 0) / max(sample // 2, 1), 1.0) for k in (0, 1))
+    model = train(rows["text"].to_pylist(), rows["toxic"].to_pylist(), stands_for=stands_for)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,3 +43,13 @@ def test_held_out_accuracy(spark):
     assert right >= 0.95 * len(held)
     assert score_toxicity(docs.limit(0), truth, F.lit(True)).count() == 0
     assert score_toxicity(docs, truth.limit(0), F.lit(True)).count() == len(rows)
+
+
+def test_scores_follow_the_true_share_of_toxic_documents(spark):
+    # one in 20 is toxic; all of those and a quarter of the clean ones hold the insult
+    rows = [(d, "ta le mi so " + ("grobnak" if d % 20 == 0 or d % 4 == 1 else "tale")) for d in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    truth = spark.createDataFrame([(d, int(d % 20 == 0)) for d, _ in rows], "doc_id long, toxic int")
+    scored = score_toxicity(docs, truth, F.lit(True), sample=200).collect()
+    assert not any(r.predicted for r in scored)
+    assert abs(sum(r.score for r in scored) / len(scored) - 0.05) < 0.02
