@@ -41,13 +41,21 @@ class Rule:
         return f"{self.kind}:{self.version}"
 
 
+# A private key reaches to its END line.  Where that is missing, it reaches over its
+# header lines and base64 lines, the last of which may be short.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:\R[A-Za-z0-9-]++:\x20[^\r\n]*+)*+(?:(?:\s|\\[nr])++[A-Za-z0-9+/]{40,}+={0,2}+)*+"
+    r"(?:\R[A-Za-z0-9+/]++={0,2}+(?=\h*+(?:\R|\z)))?+)")
+
 # The order decides between findings that start at the same place.
 RULES = (
     Rule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          "(?i:passw|secret|token|api_?key)", 2, 6),
     Rule("access", 1, "AKIA[A-Z0-9]{16,}", "AKIA"),
     Rule("hex", 1, "[0-9a-f]{24,}", "[0-9a-f]{24}"),
-    Rule("private_key", 1, "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", "PRIVATE KEY"),
+    Rule("private_key", 2, _PRIVATE_KEY, "PRIVATE KEY"),
     Rule("bearer", 1, r"(?i:bearer)\x20+[A-Za-z0-9._~+/-]{20,}=*", "(?i:bearer)"),
     Rule("platform_token", 1, "gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}",
          "gh[pousr]_|xox[abprs]-|AIza"),

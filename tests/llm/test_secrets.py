@@ -56,3 +56,16 @@ def test_redaction(spark):
     texts = {r.doc_id: r.text for r in secrets.redact(secrets.scan(docs)).collect()}
     assert texts == {1: "é [secret], then [secret]host/ and [secret]", 2: "clean", 3: None}
     assert secrets.redact(secrets.scan(docs.limit(0))).count() == 0
+
+
+def test_redaction_covers_the_whole_private_key(spark):
+    # made-up keys: no real key has such a body
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(["MadeUp+/" * 8] * 2000 + ["Short0=="])
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    texts = [f"a {begin}\n{body}\n{end} b", f"a {begin}\n{header}\n{body}\n{end} b {begin}\n{body}\n{end} c",
+             f"a {begin}\n{body}\n\nmore text", f"a {begin}\n{header}\n{body}", f"a {begin} is how a key starts"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in secrets.redact(secrets.scan(docs)).collect()}
+    assert got == {0: "a [secret] b", 1: "a [secret] b [secret] c", 2: "a [secret]\n\nmore text", 3: "a [secret]",
+                   4: "a [secret] is how a key starts"}
