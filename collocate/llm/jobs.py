@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate.llm import (
+    bitplane_clusters,
     decontamination,
     main_text,
     near_duplicates,
@@ -85,3 +86,10 @@ def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page, without the template of its site."""
     return main_text.extract_main_text(_table(spark, sf_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def cluster_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of every 64-dimensional embedding, with its distance to the centroid."""
+    found = bitplane_clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
+    return (found.withColumn("centroid_sha256", bitplane_clusters.centroid_digest())
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
