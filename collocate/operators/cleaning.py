@@ -6,7 +6,7 @@ and exactly one copy of the centre (by position) is removed before pairing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,33 +37,33 @@ def with_centre(df: DataFrame) -> DataFrame:
             .withColumn("centre", F.get(F.col("words"), F.col("centre_pos"))))
 
 
-def context_pairs(df: DataFrame) -> DataFrame:
-    """One ``(decade, centre, context, occurrences)`` row per word other than
-    the centre's own position; repeats, including copies of the centre, stay.
+def context_pairs(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One ``(decade, centre, context, occurrences)`` row, plus the columns in ``keep``, per word
+    other than the centre's own position; repeats, including copies of the centre, stay.
 
     Uses ``posexplode`` plus a position filter rather than an array lambda so
     the step stays inside generated code.
     """
     if "centre_pos" not in df.columns:
         df = with_centre(df)
-    return (df.select("decade", "centre", "centre_pos", "occurrences",
+    return (df.select("decade", "centre", "centre_pos", "occurrences", *keep,
                       F.posexplode("words").alias("pos", "context"))
             .where(F.col("pos") != F.col("centre_pos"))
-            .select("decade", "centre", "context", "occurrences"))
+            .select("decade", "centre", "context", "occurrences", *keep))
 
 
-def canonical_pairs(pairs: DataFrame) -> DataFrame:
+def canonical_pairs(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order each pair so that ``w1 <= w2`` (binary order)."""
     return pairs.select("decade",
                         F.least("centre", "context").alias("w1"),
                         F.greatest("centre", "context").alias("w2"),
-                        "occurrences")
+                        "occurrences", *keep)
 
 
-def pair_rows(ngrams: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+def pair_rows(ngrams: DataFrame, stop_words: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Usable n-gram rows ``(ngram, decade, occurrences)`` to weighted
-    canonical pairs ``(decade, w1, w2, occurrences)``."""
-    return canonical_pairs(context_pairs(keep_pairable(with_words(ngrams, stop_words))))
+    canonical pairs ``(decade, w1, w2, occurrences)``, plus the columns in ``keep``."""
+    return canonical_pairs(context_pairs(keep_pairable(with_words(ngrams, stop_words)), keep), keep)
 
 
 def clean_ngrams(pairable: DataFrame) -> DataFrame:

@@ -16,16 +16,22 @@ from pyspark.sql import functions as F
 from collocate import session
 from collocate.functions.text import decade_of, normalize_text, tokenize
 from collocate.operators import (
+    bursts,
     classifier,
     cleaning,
+    confidence,
     counting,
     evaluation,
     graph,
     history,
+    network,
     profiles,
     ranking,
     scoring,
+    similarity,
     sketches,
+    spelling,
+    word_vectors,
 )
 from collocate.operators import landed as landed_ops
 from collocate.plans import incremental, tables
@@ -464,6 +470,57 @@ def word_usage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.usage_by_year(records.usable_ngrams(tables.lines(spark, data_dir)))
 
 
+def _word_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.word_uses(records.usable_ngrams(tables.lines(spark, data_dir)))
+
+
+def word_use_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a word was used much more than usual."""
+    return bursts.word_bursts(_word_uses(spark, data_dir))
+
+
+def decade_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Words used far more in a decade than in the rest of the corpus."""
+    return profiles.decade_keywords(_word_uses(spark, data_dir), k)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, ratio: int = 100) -> DataFrame:
+    """Rare words one letter away from a word that is used far more often."""
+    uses = _word_uses(spark, data_dir).groupBy("word").agg(F.sum("uses").alias("uses"))
+    return spelling.spelling_variants(uses, ratio)
+
+
+def similar_words(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """The words of a decade whose partners resemble a word's own most."""
+    return similarity.similar_words(score_corpus(spark, data_dir), k)
+
+
+def train_word_vectors(spark: SparkSession, data_dir: str, dimensions: int = 50) -> DataFrame:
+    """One short vector per word, from the scores of the whole corpus."""
+    return word_vectors.word_vectors(pmi_all_decades(spark, data_dir), dimensions)
+
+
+def pmi_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score with the range it keeps when the corpus is redrawn."""
+    usable = records.usable_ngrams(tables.lines(spark, data_dir))
+    return confidence.pmi_ranges(usable, tables.stop_words(spark, data_dir))
+
+
+def central_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each word is in its decade's network of associated words."""
+    return network.central_words(score_corpus(spark, data_dir))
+
+
+def word_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decade's words in groups that are associated among themselves."""
+    return network.word_communities(score_corpus(spark, data_dir))
+
+
+def word_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each word's partners are associated with each other."""
+    return network.word_triangles(score_corpus(spark, data_dir))
+
+
 def compare_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of pmi and of simpler association measures."""
     labelled = evaluation.label_scores(score_corpus(spark, data_dir), tables.gold(spark, data_dir),

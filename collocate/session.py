@@ -90,3 +90,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_out(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a fresh folder of the work directory and read it back.
+
+    For long loops: a checkpoint carries on the size that Spark estimated for ``df``.  With several joins a
+    round such estimates grow without bound, while files have a known size."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
