@@ -46,21 +46,24 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--gold", help="labelled pairs (Parquet), for analyze")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--k", default="10", help="pairs per decade in the top-k report")
+    parser.add_argument("--counts", help="folder of the counting step, for the steps attach and score (default: --out)")
+    parser.add_argument("--attached", help="folder of the step attach, for the step score (default: --out)")
     parser.add_argument("--step", choices=["count", "attach", "score"], help="for the step command")
     parser.add_argument("--min-year", type=int, default=1900)
     args = parser.parse_args(argv)
 
     k = parse_k(args.k)
     spark = build_session()
-    stages = pl.Stages(args.out.rstrip("/") + "/stages")
+    under = lambda folder: pl.Stages((folder or args.out).rstrip("/") + "/stages")
+    stages = under(args.out)
     stop = read_stop_words(spark, args.stop) if args.stop else default_stop_words()
     if args.command == "step":
         if args.step == "count":
             pl.extract_pair_counts(_lines(spark, args), stop, stages, args.min_year)
         elif args.step == "attach":
-            pl.attach_word_counts(spark, stages)
+            pl.attach_word_counts(spark, under(args.counts), output=stages)
         else:
-            pl.calc_pmi(spark, stages)
+            pl.calc_pmi(spark, under(args.counts), attached=under(args.attached), output=stages)
         return 0
     if args.command == "resume":
         pl.resume_scoring(_lines(spark, args), stop, stages, args.min_year)

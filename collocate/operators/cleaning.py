@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collocate.functions.text import (
@@ -17,13 +17,31 @@ from collocate.functions.text import (
     remove_stop_words,
     tokenize,
 )
+from collocate.operators.joins import bounded_broadcast, join_totals
 
+# a short stop list as its entries, or one of any length as a table ``(word)``
+StopWords = Iterable[str] | DataFrame
 
-def with_words(ngrams: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+
+def without_stop_words(df: DataFrame, tokens: Column, stop_words: StopWords) -> DataFrame:
+    """Add ``words``: ``tokens`` with every token that equals a stop entry removed (NULL stays NULL).
+
+    Entries given one by one are looked up inside the expression.  A table of entries is joined: each
+    distinct token list is looked up once, and its remaining words return to all its rows."""
+    if not isinstance(stop_words, DataFrame):
+        return df.withColumn("words", remove_stop_words(tokens, stop_words))
+    rows = df.withColumn("_tokens", tokens)
+    kept = (rows.select("_tokens").distinct().select("_tokens", F.posexplode("_tokens").alias("_at", "word"))
+            .join(bounded_broadcast(stop_words.select("word")), "word", "left_anti")
+            .groupBy("_tokens").agg(F.array_sort(F.collect_list(F.struct("_at", "word"))).alias("_kept")))
+    words = F.when(F.col("_tokens").isNotNull(), F.coalesce("_kept.word", F.array().cast("array<string>")))
+    return join_totals(rows, kept, ["_tokens"], "left").withColumn("words", words).drop("_tokens", "_kept")
+
+
+def with_words(ngrams: DataFrame, stop_words: StopWords) -> DataFrame:
     """Add ``words``: the n-gram lower-cased, stripped to ``[a-z ]``, split
     into tokens, with every stop-word token removed."""
-    return ngrams.withColumn(
-        "words", remove_stop_words(tokenize(normalize_text("ngram")), stop_words))
+    return without_stop_words(ngrams, tokenize(normalize_text("ngram")), stop_words)
 
 
 def keep_pairable(df: DataFrame) -> DataFrame:
@@ -60,12 +78,20 @@ def canonical_pairs(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                         "occurrences", *keep)
 
 
-def pair_rows(ngrams: DataFrame, stop_words: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+def pair_rows(ngrams: DataFrame, stop_words: StopWords, keep: Sequence[str] = ()) -> DataFrame:
     """Usable n-gram rows ``(ngram, decade, occurrences)`` to weighted
     canonical pairs ``(decade, w1, w2, occurrences)``, plus the columns in ``keep``."""
     return canonical_pairs(context_pairs(keep_pairable(with_words(ngrams, stop_words)), keep), keep)
 
 
+def document_ngrams(texts: Column, size: int = 5) -> Column:
+    """Every run of ``size`` consecutive tokens of a text, overlapping; none for NULL and shorter texts."""
+    tokens = F.array_remove(F.split(texts, "[ \t\n\r]+"), "")
+    windows = lambda t: F.transform(F.sequence(F.lit(1), F.size(t) - size + 1), lambda i: F.array_join(F.slice(t, i, size), " "))
+    # the outer list of one keeps the tokens from being split anew for every window
+    return F.flatten(F.transform(F.array(tokens), lambda t: F.when(F.size(t) >= size, windows(t)).otherwise(F.array().cast("array<string>"))))
+
+
 def clean_ngrams(pairable: DataFrame) -> DataFrame:
     """Merge rows whose cleaned word lists agree: one row per
     ``(decade, words)`` with summed occurrences and the number of distinct

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from collocate.operators.cleaning import StopWords
 from collocate.operators.joins import join_lookup
 from collocate.operators.ranking import rank_score
 from collocate.session import materialize
@@ -110,10 +111,14 @@ def best_threshold(curve: DataFrame) -> DataFrame:
             .select("threshold", "f1", "precision", "recall"))
 
 
-def gold_coverage(scores: DataFrame, gold: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+def gold_coverage(scores: DataFrame, gold: DataFrame, stop_words: StopWords) -> DataFrame:
     """For every labelled pair: in how many decades it is scored, its best
     score, and whether a word of it is a stop entry (such pairs can never be
     scored)."""
+    if isinstance(stop_words, DataFrame):
+        # only entries that are part of a labelled pair matter here
+        words = gold.select(F.explode(F.array("w1", "w2")).alias("word")).distinct()
+        stop_words = [r.word for r in words.join(stop_words, "word", "left_semi").collect()]
     stop = sorted(set(stop_words))
     labelled = label_scores(scores, gold)
     per_pair = labelled.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("decades"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collocate.operators.joins import join_totals
 from collocate.operators.ranking import rank_score
 from collocate.session import materialize
 
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _rehang(links: DataFrame) -> DataFrame:
     """``links`` with ``low``, the smallest of ``src`` and its neighbours."""
     lowest = links.groupBy("src").agg(F.min("dst").alias("low"))
-    return links.join(lowest, "src").withColumn("low", F.least("src", "low"))
+    return join_totals(links, lowest, ["src"]).withColumn("low", F.least("src", "low"))
 
 
 def _stored_links(links: DataFrame) -> tuple[DataFrame, tuple]:
@@ -68,4 +69,4 @@ def word_graph_components(scores: DataFrame, threshold: float = 5.0) -> DataFram
     giant component is counted by partial sums rather than in one task)."""
     comps = components(strong_edges(scores, threshold))
     sizes = comps.groupBy("decade", "component").agg(F.count(F.lit(1)).alias("size"))
-    return comps.join(sizes, ["decade", "component"]).select("decade", "word", "component", "size")
+    return join_totals(comps, sizes, ["decade", "component"]).select("decade", "word", "component", "size")

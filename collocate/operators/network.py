@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collocate.operators.graph import connected_components
 from collocate.operators.joins import is_small, join_totals
 from collocate.operators.ranking import rank_score
 from collocate.session import materialize, write_out
@@ -70,14 +71,12 @@ def central_words(scores: DataFrame) -> DataFrame:
                   words.select("decade", "word", "links"), ["decade", "word"]).select("decade", "word", "links", "importance")
 
 
-def word_triangles(scores: DataFrame) -> DataFrame:
-    """``(decade, word, partners, triangles, clustering)``: how many of a word's partners are linked.
+def _triangles(links: DataFrame, partners: DataFrame) -> DataFrame:
+    """``(decade, corner, word, other)``: three words that are all linked, each triangle once.
 
     Every link points from the word with fewer links to the one with more (ties by word).  Each triangle is
     then found once, from its least linked word.  No word has many links that point away
     from it, so the pairs of such links stay few also around the most frequent words."""
-    links = materialize(word_links(scores))
-    partners = materialize(links.groupBy("decade", "word").agg(F.count("*").alias("partners")))
     attach = _attach(is_small(partners))
     place = F.struct("partners", "word")
     ranked = attach(links.select("decade", "word", "other"), partners, ["decade", "word"]).select(
@@ -88,8 +87,19 @@ def word_triangles(scores: DataFrame) -> DataFrame:
     ends = [upward.select("decade", "word", F.struct("size", "other").alias(name)) for name in ("first", "second")]
     corners = (ends[0].join(ends[1], ["decade", "word"]).where("first < second")
                .select("decade", F.col("word").alias("corner"), F.col("first.other").alias("word"), F.col("second.other").alias("other")))
-    triangles = corners.join(upward.select("decade", "word", "other"), ["decade", "word", "other"])
-    counts = (triangles.select("decade", F.explode(F.array("corner", "word", "other")).alias("word"))
+    return corners.join(upward.select("decade", "word", "other"), ["decade", "word", "other"])
+
+
+def _linked_words(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links, and each word's number of partners."""
+    links = materialize(word_links(scores))
+    return links, materialize(links.groupBy("decade", "word").agg(F.count("*").alias("partners")))
+
+
+def word_triangles(scores: DataFrame) -> DataFrame:
+    """``(decade, word, partners, triangles, clustering)``: how many of a word's partners are linked."""
+    links, partners = _linked_words(scores)
+    counts = (_triangles(links, partners).select("decade", F.explode(F.array("corner", "word", "other")).alias("word"))
               .groupBy("decade", "word").agg(F.count("*").alias("triangles")))
     found = F.coalesce("triangles", F.lit(0))
     pairs = F.col("partners") * (F.col("partners") - 1) / 2
@@ -97,6 +107,25 @@ def word_triangles(scores: DataFrame) -> DataFrame:
         "decade", "word", "partners", found.alias("triangles"), F.when(pairs > 0, found / pairs).alias("clustering"))
 
 
+def word_senses(scores: DataFrame) -> DataFrame:
+    """``(decade, word, partner, circle, size)``: a word's partners in circles that are joined by links
+    between partners, each named by its smallest word.
+
+    Each triangle joins two partners of each of its words.  The partners of all words form one graph, whose
+    nodes belong to one word each, so all circles are found together."""
+    links, partners = _linked_words(scores)
+    node = lambda word, partner: F.struct("decade", F.col(word).alias("word"), F.col(partner).alias("partner"))
+    pairs = [F.struct(node(a, b).alias("src"), node(a, c).alias("dst"))
+             for a, b, c in (("corner", "word", "other"), ("word", "corner", "other"), ("other", "corner", "word"))]
+    joined = _triangles(links, partners).select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*")
+    alone = links.select(node("word", "other").alias("src")).select("src", F.col("src").alias("dst"))
+    found = materialize(connected_components(materialize(joined.union(alone))).select(
+        "node.decade", "node.word", "node.partner", F.col("component.partner").alias("circle")))
+    circle = ["decade", "word", "circle"]
+    sizes = found.groupBy(circle).agg(F.count("*").alias("size"))
+    return join_totals(found, sizes, circle).select("decade", "word", "partner", "circle", "size")
+
+
 def _move_words(links: DataFrame, words: DataFrame, seed: int) -> DataFrame:
     """``words`` ``(decade, word, strength, community)`` after each joined the neighbouring community
     that raises modularity most, until hardly any word moves.

@@ -18,15 +18,14 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate import fs
 from collocate.functions.text import decade_of
-from collocate.operators.cleaning import pair_rows
+from collocate.operators.cleaning import StopWords, document_ngrams, pair_rows
 from collocate.operators.counting import count_pairs, count_words, totals_from_word_counts
 from collocate.operators.joins import bounded_broadcast
 from collocate.operators.landed import current_rows, newer, valid_rows
@@ -36,14 +35,14 @@ from collocate.sources.records import MIN_YEAR
 from collocate.sources.stages import PAIR_COUNTS_SCHEMA, SCORES_SCHEMA
 
 
-def rows_to_pairs(rows: DataFrame, stop_words: Iterable[str], min_year: int = MIN_YEAR) -> DataFrame:
+def rows_to_pairs(rows: DataFrame, stop_words: StopWords, min_year: int = MIN_YEAR) -> DataFrame:
     """Typed rows ``(ngram, year, occurrences)`` to weighted canonical pairs."""
     usable = (rows.where(F.col("year") >= min_year)
               .select("ngram", decade_of("year").alias("decade"), "occurrences"))
     return pair_rows(usable, stop_words)
 
 
-def score_rows(rows: DataFrame, stop_words: Iterable[str], min_year: int = MIN_YEAR) -> DataFrame:
+def score_rows(rows: DataFrame, stop_words: StopWords, min_year: int = MIN_YEAR) -> DataFrame:
     """Score typed rows: pair counts are materialized once, then word counts
     and totals are derived from them and attached."""
     return score_pair_counts(materialize(count_pairs(rows_to_pairs(rows, stop_words, min_year))))
@@ -56,12 +55,24 @@ def score_pair_counts(pair_counts: DataFrame) -> DataFrame:
     return score_pairs(pair_counts, word_counts, totals_from_word_counts(word_counts))
 
 
-def score_landed(landed: DataFrame, stop_words: Iterable[str], min_year: int = MIN_YEAR) -> DataFrame:
+def score_landed(landed: DataFrame, stop_words: StopWords, min_year: int = MIN_YEAR) -> DataFrame:
     """Scores of the landed corpus: invalid rows dropped, the current
     delivery kept per ``(ngram, year)``, then scored like raw records."""
     return score_rows(current_rows(valid_rows(landed)), stop_words, min_year)
 
 
+def score_documents(docs: DataFrame, stop_words: StopWords) -> DataFrame:
+    """Scores per language of ``(text, lang)``, from every run of five tokens: ``(lang, w1, w2, c12, c1, c2, n, pmi)``.
+
+    Languages take the place of decades; a NULL language is one of its own."""
+    # joins drop NULL keys, so languages are marked and a missing one is empty text
+    lang = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("decade")
+    ngrams = docs.select(lang, F.explode(document_ngrams(F.col("text"))).alias("ngram"), F.lit(1).cast("bigint").alias("occurrences"))
+    scores = score_pair_counts(materialize(count_pairs(pair_rows(ngrams, stop_words))))
+    return scores.select(F.when(F.col("decade") != "", F.substr("decade", F.lit(2))).alias("lang"),
+                         "w1", "w2", "c12", "c1", "c2", "n", "pmi")
+
+
 @dataclass(frozen=True)
 class LandedState:
     """Current rows and pair counts, partitioned by ``(decade, version)``.
@@ -155,7 +166,7 @@ def _live_pairs(spark: SparkSession, state: LandedState, manifest, decades=None)
     return _read_live(spark, state.pairs_table, PAIR_COUNTS_SCHEMA, live)
 
 
-def build_state(landed: DataFrame, stop_words: Iterable[str], state: LandedState) -> None:
+def build_state(landed: DataFrame, stop_words: StopWords, state: LandedState) -> None:
     """First state: current valid rows of ``landed`` and their pair counts."""
     spark = landed.sparkSession
     version = f"0-{uuid.uuid4().hex[:8]}"
@@ -184,14 +195,12 @@ def load_pair_counts(spark: SparkSession, state: LandedState) -> DataFrame:
     return _live_pairs(spark, state, state.manifest(spark))
 
 
-def merge_batch(batch: DataFrame, stop_words: Iterable[str], state: LandedState) -> DataFrame:
+def merge_batch(batch: DataFrame, stop_words: StopWords, state: LandedState) -> DataFrame:
     """Apply a batch of landed rows; returns the pair-count changes
     ``(decade, w1, w2, c12)`` (non-zero only).  Only the decades the batch
     reaches are read and rewritten."""
     spark = batch.sparkSession
-    number = state.live_number(spark)
     manifest = state.manifest(spark)
-    version = f"{number + 1}-{uuid.uuid4().hex[:8]}"
     incoming = materialize(current_rows(valid_rows(batch))
                            .select("ngram", "year", "occurrences", "loaded_at",
                                    decade_of("year").alias("decade")))
@@ -208,8 +217,36 @@ def merge_batch(batch: DataFrame, stop_words: Iterable[str], state: LandedState)
         "ngram", "year", F.col("b.decade").alias("decade"),
         F.col("b.occurrences").alias("new_occ"), F.col("b.loaded_at").alias("new_loaded"),
         F.col("s.occurrences").alias("old_occ")))
+    return _apply_changes(changed, stop_words, state, manifest)
+
+
+def withdraw_loads(landed: DataFrame, since: Column, until: Column, stop_words: StopWords, state: LandedState) -> DataFrame:
+    """Take all rows of ``landed`` with ``since <= loaded_at < until`` back out of the state; returns
+    the pair-count changes.
 
-    added = changed.select("ngram", "year", F.col("new_occ").alias("occurrences"))
+    Only keys whose current row was loaded in that span change.  Their best delivery outside it, if there is
+    one, counts again.  A second call finds no such key and changes nothing."""
+    spark = landed.sparkSession
+    manifest = state.manifest(spark)
+    inside = (F.col("loaded_at") >= since) & (F.col("loaded_at") < until)
+    faulty = materialize(_live_current(spark, state, manifest).where(inside)
+                         .select("ngram", "year", "decade", F.col("occurrences").alias("old_occ")))
+    others = valid_rows(landed).where(~inside).join(bounded_broadcast(faulty.select("ngram", "year")), ["ngram", "year"], "left_semi")
+    before = current_rows(others).select("ngram", "year", F.col("occurrences").alias("new_occ"), F.col("loaded_at").alias("new_loaded"))
+    changed = materialize(faulty.join(before, ["ngram", "year"], "left")
+                          .select("ngram", "year", "decade", "new_occ", "new_loaded", "old_occ"))
+    return _apply_changes(changed, stop_words, state, manifest)
+
+
+def _apply_changes(changed: DataFrame, stop_words: StopWords, state: LandedState, manifest: list) -> DataFrame:
+    """Replace the stored current rows of the keys in ``changed`` and adjust the pair counts.
+
+    ``old_occ`` is NULL for a new key, ``new_occ`` for one that disappears."""
+    spark = changed.sparkSession
+    number = state.live_number(spark)
+    version = f"{number + 1}-{uuid.uuid4().hex[:8]}"
+    present = changed.where(F.col("new_occ").isNotNull())
+    added = present.select("ngram", "year", F.col("new_occ").alias("occurrences"))
     removed = (changed.where(F.col("old_occ").isNotNull())
                .select("ngram", "year", (-F.col("old_occ")).alias("occurrences")))
     delta = materialize(count_pairs(rows_to_pairs(added.unionByName(removed), stop_words))
@@ -221,7 +258,7 @@ def merge_batch(batch: DataFrame, stop_words: Iterable[str], state: LandedState)
         keys = bounded_broadcast(changed.select("ngram", "year"))
         new_cur = (_live_current(spark, state, manifest, cur_decades)
                    .join(keys, ["ngram", "year"], "left_anti")
-                   .unionByName(changed.select("ngram", "year",
+                   .unionByName(present.select("ngram", "year",
                                                F.col("new_occ").alias("occurrences"),
                                                F.col("new_loaded").alias("loaded_at"), "decade")))
         _append_version(new_cur, state.current_table, version)

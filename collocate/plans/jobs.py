@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate import session
@@ -81,18 +81,20 @@ def extract_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counting and first-count steps; the second step runs twice over the
-    same output location to show that a rerun replaces, not appends."""
-    st = _counted(spark, data_dir, "attach_word_counts")
-    pl.attach_word_counts(spark, st)
-    return pl.attach_word_counts(spark, st)
+    """The second step over stored counts, into a location of its own; it runs twice
+    there, as a rerun replaces its output."""
+    counted = _counted(spark, data_dir, "attach_word_counts")
+    output = pl.Stages(f"{counted.root}/attached")
+    pl.attach_word_counts(spark, counted, output=output)
+    return pl.attach_word_counts(spark, counted, output=output)
 
 
 def calc_pmi(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three steps, each as its own stage; returns the scores."""
-    st = _counted(spark, data_dir, "calc_pmi")
-    pl.attach_word_counts(spark, st)
-    return pl.calc_pmi(spark, st).select("decade", "w1", "w2", "pmi")
+    counted = _counted(spark, data_dir, "calc_pmi")
+    attached, output = pl.Stages(f"{counted.root}/attached"), pl.Stages(f"{counted.root}/scored")
+    pl.attach_word_counts(spark, counted, output=attached)
+    return pl.calc_pmi(spark, counted, attached=attached, output=output).select("decade", "w1", "w2", "pmi")
 
 
 def resume_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +168,8 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three count stages stored again under a fresh folder (first with
-    ``error``, then replaced with ``overwrite``) and read back; returns the
-    pair counts as read."""
+    ``error``, then replaced with ``overwrite``), read back and compared with what was
+    written; returns the pair counts as read."""
     st = _counted(spark, data_dir, "stage_roundtrip")
     root = f"{st.root}/roundtrip"
     copies = [
@@ -178,7 +180,11 @@ def stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     for df, target, _ in copies:
         stages.save_stage(df, target, mode="error")
         stages.save_stage(df, target, mode="overwrite")
-    return stages.load_stage(spark, copies[0][1], copies[0][2])
+    read = [stages.load_stage(spark, target, schema) for _, target, schema in copies]
+    for (written, target, _), again in zip(copies, read, strict=True):
+        if stages.contents(written) != stages.contents(again):
+            raise RuntimeError(f"the stage read back from {target} differs from what was written")
+    return read[0]
 
 
 def write_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,6 +512,17 @@ def pmi_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return confidence.pmi_ranges(usable, tables.stop_words(spark, data_dir))
 
 
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the word pairs of a document collection, language by language."""
+    docs = spark.read.parquet(tables.table_path(data_dir, "documents"))
+    return incremental.score_documents(docs, tables.stop_words(spark, data_dir))
+
+
+def word_senses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's partners in circles that keep company with one another."""
+    return network.word_senses(score_corpus(spark, data_dir))
+
+
 def central_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each word is in its decade's network of associated words."""
     return network.central_words(score_corpus(spark, data_dir))
@@ -558,10 +575,14 @@ def landed_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_ops.landed_rows_audit(tables.landed(spark, data_dir))
 
 
+def _utc(text: str) -> Column:
+    """A UTC instant, whatever the session time zone."""
+    return F.to_timestamp(F.lit(text + " UTC"), "yyyy-MM-dd HH:mm:ss z")
+
+
 def _split_at_cutoff(spark: SparkSession, data_dir: str, cutoff: str):
     landed = tables.landed(spark, data_dir)
-    # The cut-off is a UTC instant whatever the session time zone.
-    at = F.to_timestamp(F.lit(cutoff + " UTC"), "yyyy-MM-dd HH:mm:ss z")
+    at = _utc(cutoff)
     return landed.where(F.col("loaded_at") <= at), landed.where(F.col("loaded_at") > at)
 
 
@@ -590,6 +611,18 @@ def incremental_scores(spark: SparkSession, data_dir: str, cutoff: str = MERGE_C
     return incremental.load_scores(spark, state)
 
 
+def withdraw_loads(spark: SparkSession, data_dir: str, since: str = "2026-03-26 00:00:00",
+                   until: str = "2026-03-28 00:00:00") -> DataFrame:
+    """Stored scores of all landed rows, after the rows loaded in a (UTC) span were taken back out."""
+    landed, stop = tables.landed(spark, data_dir), tables.stop_words(spark, data_dir)
+    state = incremental.LandedState(fresh_dir(spark, "withdraw_loads"))
+    incremental.build_state(landed, stop, state)
+    incremental.refresh_scores(spark, state)
+    incremental.withdraw_loads(landed, _utc(since), _utc(until), stop, state)
+    incremental.refresh_scores(spark, state)
+    return incremental.load_scores(spark, state)
+
+
 # --- approximate answers ------------------------------------------------------------
 
 def _pair_rows(spark: SparkSession, data_dir: str) -> DataFrame:

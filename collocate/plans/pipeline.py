@@ -19,10 +19,9 @@ the corpus.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collocate import fs
@@ -30,9 +29,9 @@ from collocate.functions.text import (
     centre_position,
     decade_of,
     normalize_text,
-    remove_stop_words,
     tokenize,
 )
+from collocate.operators.cleaning import StopWords, without_stop_words
 from collocate.operators.counting import count_words, totals_from_word_counts
 from collocate.operators.scoring import (
     SCORE_COLUMNS,
@@ -100,7 +99,7 @@ class Stages:
         return f"{self.root}/score_lines"
 
 
-def tagged_counts(lines: DataFrame, stop_words: Iterable[str],
+def tagged_counts(lines: DataFrame, stop_words: StopWords,
                   min_year: int = MIN_YEAR) -> DataFrame:
     """The counting step's single aggregate over the raw records.
 
@@ -108,12 +107,10 @@ def tagged_counts(lines: DataFrame, stop_words: Iterable[str],
     ``w1``, ``w2``, ``outcome``, ``record_key``, ``value``, ``c12`` (summed
     occurrences) and ``records`` (number of records).
     """
-    stop = list(stop_words)
     rec = with_outcome(lines, min_year)
-    usable = F.col("outcome").isNull()
-    words = F.when(usable, remove_stop_words(tokenize(normalize_text("ngram")), stop))
-    rec = rec.select("record_key", "value", "outcome", "year", "occurrences",
-                     words.alias("words"))
+    tokens = F.when(F.col("outcome").isNull(), tokenize(normalize_text("ngram")))
+    rec = without_stop_words(rec, tokens, stop_words).select(
+        "record_key", "value", "outcome", "year", "occurrences", "words")
     pairable = F.coalesce(F.col("outcome").isNull() & (F.size("words") >= 2), F.lit(False))
     malformed = F.coalesce(F.col("outcome").isin(*MALFORMED_REASONS), F.lit(False))
     rec = rec.select(
@@ -159,11 +156,12 @@ def tagged_counts(lines: DataFrame, stop_words: Iterable[str],
                  F.count(F.lit(1)).alias("records")))
 
 
-def extract_pair_counts(lines: DataFrame, stop_words: Iterable[str], stages: Stages,
+def extract_pair_counts(lines: DataFrame, stop_words: StopWords, stages: Stages,
                         min_year: int = MIN_YEAR, mode: str = "overwrite") -> DataFrame:
     """Counting step: store pair counts, quarantined records, per-record
     outcomes, word counts and decade totals.  Returns the stored pair counts."""
     spark = lines.sparkSession
+    _outdate_steps(spark, stages, "count")
     (tagged_counts(lines, stop_words, min_year)
      .write.mode(mode).partitionBy("kind", "decade").parquet(stages.counts))
     pair_counts = load_pair_counts(spark, stages)
@@ -187,11 +185,16 @@ def load_decade_totals(spark: SparkSession, stages: Stages) -> DataFrame:
 
 
 def load_quarantine(spark: SparkSession, stages: Stages) -> DataFrame:
-    schema = QUARANTINE_SCHEMA.replace("reason string", "outcome string")
+    schema = QUARANTINE_SCHEMA.replace("reason string", "outcome string, records bigint")
     if not fs.exists(spark, stages.quarantine):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return (spark.read.schema(schema).parquet(stages.quarantine)
-            .select("record_key", "value", F.col("outcome").alias("reason")))
+            .select("record_key", "value", F.col("outcome").alias("reason"), repeated("records")).drop("copy"))
+
+
+def repeated(times: str) -> Column:
+    """Repeats a row as often as the column says: counting merged equal records."""
+    return F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(times))).alias("copy")
 
 
 def load_outcomes(spark: SparkSession, stages: Stages) -> DataFrame:
@@ -202,20 +205,30 @@ def load_outcomes(spark: SparkSession, stages: Stages) -> DataFrame:
             .agg(F.sum("records").alias("records"), F.sum("c12").alias("occurrences")))
 
 
-def attach_word_counts(spark: SparkSession, stages: Stages, mode: str = "overwrite") -> DataFrame:
-    """Second step: store pair counts with the first word's count."""
+def attach_word_counts(spark: SparkSession, stages: Stages, mode: str = "overwrite",
+                       output: Stages | None = None) -> DataFrame:
+    """Second step: store the counted pairs of ``stages`` with the first word's count, under
+    ``output`` (default: beside them)."""
+    output = output or stages
+    _outdate_steps(spark, output, "attach")
     enriched = attach_first_count(load_pair_counts(spark, stages), load_word_counts(spark, stages))
-    save_stage(enriched, stages.first_counts, mode)
-    return load_stage(spark, stages.first_counts, FIRST_COUNTS_SCHEMA)
+    save_stage(enriched, output.first_counts, mode)
+    return load_stage(spark, output.first_counts, FIRST_COUNTS_SCHEMA)
 
 
-def calc_pmi(spark: SparkSession, stages: Stages, mode: str = "overwrite") -> DataFrame:
+def calc_pmi(spark: SparkSession, stages: Stages, mode: str = "overwrite", attached: Stages | None = None,
+             output: Stages | None = None) -> DataFrame:
     """Third step: attach the second word's count and the decade total,
-    score, store the score table and write the score lines."""
-    first = load_stage(spark, stages.first_counts, FIRST_COUNTS_SCHEMA)
-    word_counts = load_word_counts(spark, stages)
+    score, store the score table and write the score lines.
+
+    The counts come from ``stages``, the second step's pairs from ``attached`` and the scores go
+    to ``output``; both default to ``stages``."""
+    counts, stages = stages, output or stages
+    _outdate_steps(spark, stages, "score")
+    first = load_stage(spark, (attached or counts).first_counts, FIRST_COUNTS_SCHEMA)
+    word_counts = load_word_counts(spark, counts)
     scored = score_pmi(attach_total(attach_second_count(first, word_counts),
-                                    load_decade_totals(spark, stages)))
+                                    load_decade_totals(spark, counts)))
     save_stage(scored.select(*SCORE_COLUMNS), stages.scores, mode)
     scores = load_scores(spark, stages)
     write_scores(scores, stages.score_lines, mode)
@@ -226,7 +239,7 @@ def load_scores(spark: SparkSession, stages: Stages) -> DataFrame:
     return load_stage(spark, stages.scores, SCORES_SCHEMA)
 
 
-def score_corpus(lines: DataFrame, stop_words: Iterable[str], stages: Stages,
+def score_corpus(lines: DataFrame, stop_words: StopWords, stages: Stages,
                  min_year: int = MIN_YEAR) -> DataFrame:
     """All three steps; returns the stored scores
     ``(decade, w1, w2, c12, c1, c2, n, pmi)``."""
@@ -243,11 +256,14 @@ STEP_OUTPUTS = {
 }
 
 
-def input_fingerprint(lines: DataFrame, stop_words: Iterable[str], min_year: int) -> str:
+def input_fingerprint(lines: DataFrame, stop_words: StopWords, min_year: int) -> str:
     """Names a run by what it scores: the records' values, the stop list and the
     first year.  One scan of the values; their order does not matter."""
     rows, digest = lines.agg(F.count("*"), F.sum(F.xxhash64("value").cast("decimal(38,0)"))).first()
-    words = hashlib.sha256("\n".join(sorted(set(stop_words))).encode()).hexdigest()
+    if isinstance(stop_words, DataFrame):
+        words = "{}-{}".format(*stop_words.agg(F.count("*"), F.sum(F.xxhash64("word").cast("decimal(38,0)"))).first())
+    else:
+        words = hashlib.sha256("\n".join(sorted(set(stop_words))).encode()).hexdigest()
     return f"{rows}:{digest}:{words}:{min_year}"
 
 
@@ -255,6 +271,15 @@ def _step_marker(stages: Stages, step: str) -> str:
     return f"{stages.root}/_step_{step}"
 
 
+def _outdate_steps(spark: SparkSession, stages: Stages, first: str) -> None:
+    """Before a step writes, declare its earlier result and those of all later steps outdated, so
+    that a resumed run never takes them for its own, also if this step stops half-way."""
+    steps = list(STEP_OUTPUTS)
+    for step in steps[steps.index(first):]:
+        if fs.exists(spark, _step_marker(stages, step)):
+            fs.write_marker(spark, _step_marker(stages, step), "outdated")
+
+
 def completed_steps(spark: SparkSession, stages: Stages, fingerprint: str | None = None) -> list[str]:
     """Steps whose every output was committed, in order; a step only counts
     when all steps before it are complete too.  With a ``fingerprint``, only
@@ -269,7 +294,7 @@ def completed_steps(spark: SparkSession, stages: Stages, fingerprint: str | None
     return done
 
 
-def resume_scoring(lines: DataFrame, stop_words: Iterable[str], stages: Stages,
+def resume_scoring(lines: DataFrame, stop_words: StopWords, stages: Stages,
                    min_year: int = MIN_YEAR, stop_after: str | None = None) -> DataFrame | None:
     """Run the steps that are not complete yet, in order.
 
@@ -280,7 +305,7 @@ def resume_scoring(lines: DataFrame, stop_words: Iterable[str], stages: Stages,
     run after the named step (as a stopped run would).
     """
     spark = lines.sparkSession
-    stop_words = list(stop_words)
+    stop_words = stop_words if isinstance(stop_words, DataFrame) else list(stop_words)
     fingerprint = input_fingerprint(lines, stop_words, min_year)
     done = completed_steps(spark, stages, fingerprint)
     steps = {

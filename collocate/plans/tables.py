@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from collocate.sources.lexicon import load_gold_pairs, load_stop_words, stop_word_list
+from collocate.sources.lexicon import load_gold_pairs, load_stop_words, usable_stop_words
 from collocate.sources.records import read_record_table, with_min_partitions
 
 
@@ -32,8 +32,8 @@ def stop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_stop_words(spark.read.parquet(table_path(data_dir, "stop_words")))
 
 
-def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return stop_word_list(stop_table(spark, data_dir))
+def stop_words(spark: SparkSession, data_dir: str) -> list[str] | DataFrame:
+    return usable_stop_words(stop_table(spark, data_dir))
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest stop list inlined into the cleaning expression.  The list is
-# shipped to every task as part of the plan, so its size must stay bounded.
-MAX_STOP_WORDS = 100_000
+# Longest stop list that becomes part of the cleaning expression; longer ones are joined.
+MAX_INLINE_ENTRIES = 10_000
 
 
 def load_stop_words(stop_words: DataFrame, column: str = "word") -> DataFrame:
@@ -24,17 +23,16 @@ def load_stop_words(stop_words: DataFrame, column: str = "word") -> DataFrame:
             .distinct())
 
 
-def stop_word_list(stop_words: DataFrame, max_entries: int = MAX_STOP_WORDS) -> list[str]:
-    """Bring a loaded stop list to the driver, after checking its size."""
+def usable_stop_words(stop_words: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> list[str] | DataFrame:
+    """A loaded stop list in the form that cleaning takes: its sorted entries, or
+    the table itself where it has more than ``max_entries``."""
     bounded = stop_words.select("word").limit(max_entries + 1).collect()
-    if len(bounded) > max_entries:
-        raise ValueError(f"stop list has more than {max_entries} entries")
-    return sorted(row.word for row in bounded)
+    return stop_words.select("word") if len(bounded) > max_entries else sorted(row.word for row in bounded)
 
 
-def read_stop_words(spark: SparkSession, path: str) -> list[str]:
-    """Load a stop-word table (Parquet, column ``word``) as a list."""
-    return stop_word_list(load_stop_words(spark.read.parquet(path)))
+def read_stop_words(spark: SparkSession, path: str) -> list[str] | DataFrame:
+    """Load a stop-word table (Parquet, column ``word``)."""
+    return usable_stop_words(load_stop_words(spark.read.parquet(path)))
 
 
 def default_stop_words() -> list[str]:

@@ -81,7 +81,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain text corpus, one record per line.
 
     Text files carry no record key, so the key is derived from the file name
-    and line position (stable for the same files)."""
+    and line position.  It tells records apart, but depends on how Spark splits the files."""
     return (spark.read.text(path)
             .select(F.xxhash64(F.input_file_name(), F.monotonically_increasing_id())
                     .alias("record_key"), F.col("value")))

@@ -9,6 +9,7 @@ back exactly as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PAIR_COUNTS_SCHEMA = "decade int, w1 string, w2 string, c12 bigint"
 WORD_COUNTS_SCHEMA = "decade int, word string, c bigint"
@@ -33,6 +34,12 @@ def save_stage(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def contents(df: DataFrame) -> tuple:
+    """Row count and order-free digest of ``df``: equal for tables with the same rows, values and types."""
+    row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    return (df.dtypes, *df.agg(F.count("*"), F.sum(row)).first())
+
+
 def load_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a stage back with its declared schema (columns in schema order).
 

@@ -33,7 +33,7 @@ from collocate.operators.counting import count_words, totals_from_word_counts
 from collocate.operators.landed import LANDED_COLUMNS
 from collocate.operators.ranking import top_k_per_decade
 from collocate.operators.scoring import SCORE_COLUMNS, score_pairs
-from collocate.plans.pipeline import tagged_counts
+from collocate.plans.pipeline import repeated, tagged_counts
 from collocate.session import materialize
 from collocate.sources.records import quarantine_bad_records
 from collocate.sources.stages import SCORES_SCHEMA, load_stage
@@ -106,7 +106,7 @@ class CountingBatch:
     def __init__(self, stop_words: Iterable[str], layout: StreamLayout,
                  keep_scores: bool = False, top_k: int | None = None,
                  compact_every: int = COMPACT_EVERY):
-        self.stop = list(stop_words)
+        self.stop = stop_words if isinstance(stop_words, DataFrame) else list(stop_words)
         self.layout = layout
         self.keep_scores = keep_scores or top_k is not None
         self.top_k = top_k
@@ -237,7 +237,7 @@ def set_aside_records(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Malformed records the counting stream set aside."""
     return (_current(spark, layout, "counts", TAGGED_SCHEMA)
             .where(F.col("kind") == "quarantine")
-            .select("record_key", "value", F.col("outcome").alias("reason")))
+            .select("record_key", "value", F.col("outcome").alias("reason"), repeated("records")).drop("copy"))
 
 
 def current_scores(spark: SparkSession, layout: StreamLayout) -> DataFrame:

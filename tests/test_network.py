@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from collocate.operators import joins
-from collocate.operators.network import central_words, word_communities, word_triangles
+from collocate.operators.network import central_words, word_communities, word_senses, word_triangles
 
 SCHEMA = "decade int, w1 string, w2 string, pmi double"
 
@@ -67,3 +67,20 @@ def test_planted_communities_are_found(spark):
                            + [(1960, "x", "x", 2), (1960, "y", "x", 2)])
     assert found == sorted(tuple(r) for r in word_communities(table.repartition(5)).collect())
     assert word_communities(table.where("false")).count() == 0 and central_words(table.where("false")).count() == 0
+
+
+def test_circles_of_partners(spark, scores):
+    got = {(r.decade, r.word, r.partner): (r.circle, r.size) for r in word_senses(spark.createDataFrame(scores, SCHEMA)).collect()}
+    want = {}
+    for decade in (1950, 1960):
+        near = neighbours(scores, decade)
+        for word, partners in near.items():
+            left = set(partners)
+            while left:
+                circle, reach = set(), {min(left)}
+                while reach:
+                    circle |= reach
+                    reach = {b for a in reach for b in near[a] if b in partners} - circle
+                left -= circle
+                want |= {(decade, word, p): (min(circle), len(circle)) for p in circle}
+    assert got == want

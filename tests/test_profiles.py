@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from collocate.operators import ranking
 from collocate.plans import incremental, jobs, tables
+from collocate.session import fresh_dir
 from collocate.sources.records import read_record_table, usable_ngrams
 
 
@@ -48,3 +52,44 @@ def test_stream_counts_a_file_added_while_it_was_down(spark, data_root):
     pairs = incremental.rows_to_pairs(usable_ngrams(both), tables.stop_words(spark, folder))
     want = pairs.groupBy("decade", "w1", "w2").agg(F.sum("occurrences").alias("c12")).collect()
     assert got == {(r.decade, r.w1, r.w2): r.c12 for r in want}
+
+
+def test_withdrawn_loads_leave_no_trace(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    stop, landed = tables.stop_words(spark, folder), tables.landed(spark, folder)
+    rows = lambda scores: {(r.decade, r.w1, r.w2): (r.c12, r.c1, r.c2, r.n) for r in scores.collect()}
+    inside = "loaded_at >= '2026-03-26' AND loaded_at < '2026-03-28'"
+    want = rows(incremental.score_landed(landed.where(f"NOT ({inside})"), stop))
+    assert landed.where(inside).count() and want != rows(incremental.score_landed(landed, stop))
+    assert rows(jobs.withdraw_loads(spark, folder)) == want
+
+    state = incremental.LandedState(fresh_dir(spark, "withdraw"))
+    incremental.build_state(landed, stop, state)
+    span = jobs._utc("2026-03-26 00:00:00"), jobs._utc("2026-03-28 00:00:00")
+    assert incremental.withdraw_loads(landed, *span, stop, state).count()
+    live = state.live_number(spark)
+    assert incremental.withdraw_loads(landed, *span, stop, state).count() == 0 and state.live_number(spark) == live
+
+
+def test_document_scores_per_language(spark):
+    texts = [("en", "The red fox hunts a grey hare\nin snow"), ("en", "The red fox hunts a grey hare\nin snow"), (None, "tea\tcup tea pot hot"),
+             ("", "tea cup tea pot hot"), ("en", None), ("de", "zu kurz hier nur"), ("en", "")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    pairs, ends = Counter(), Counter()
+    for lang, text in texts:
+        tokens = re.findall(r"[^ \t\n\r]+", text or "")
+        for i in range(len(tokens) - 4):
+            words = [w for w in " ".join(tokens[i:i + 5]).lower().split() if w not in ("the", "a")]
+            middle = min(2, (len(words) - 1) // 2)
+            for at, word in enumerate(words):
+                if at != middle:
+                    a, b = sorted((word, words[middle]))
+                    pairs[lang, a, b] += 1
+                    ends[lang, a] += 1
+                    ends[lang, b] += 1
+    got = incremental.score_documents(docs, ["the", "a"]).collect()
+    assert {(r.lang, r.w1, r.w2): r.c12 for r in got} == pairs and len(got) == len(pairs)
+    for r in got:
+        n = sum(c for (lang, *_), c in pairs.items() if lang == r.lang)
+        assert (r.c1, r.c2, r.n) == (ends[r.lang, r.w1], ends[r.lang, r.w2], n)
+        assert abs(r.pmi - math.log(r.c12 * n / r.c1 / r.c2)) < 1e-9

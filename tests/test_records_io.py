@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from collocate.operators import ranking
+from collocate.operators import cleaning, ranking
 from collocate.plans import jobs
 from collocate.plans import pipeline as pl
-from collocate.sources import records, reports, stages
+from collocate.sources import lexicon, records, reports, stages
 
 # Made-up dirty records, one per way a record can go wrong.
 ODD = [
@@ -212,3 +212,52 @@ def test_exact_totals_and_years(spark):
     assert totals_from_word_counts(counts).first().n == n
     years = spark.createDataFrame([("1950",), ("1950\r",), ("1950\n",)], "y string")
     assert [r[0] for r in years.select(plain_int("y")).collect()] == [1950, None, None]
+
+
+def test_plain_steps_outdate_a_resumed_run(spark, tmp_out, monkeypatch):
+    frame = lambda word, n: spark.createDataFrame(
+        [(i, f"{word}{'x' * i} tail\t1950\t{i + 1}\t1\t1") for i in range(n)], "record_key long, value string")
+    old, new, st = frame("old", 3), frame("new", 5), pl.Stages(tmp_out)
+    rows = lambda scores: sorted(map(tuple, scores.collect()))
+    wanted = rows(pl.resume_scoring(old, [], st))
+    pl.score_corpus(new, [], st)
+    assert rows(pl.resume_scoring(old, [], st)) == wanted
+
+    def crash(*args, **kwargs):
+        raise OSError("stopped half-way")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(pl, "count_words", crash)  # after the new pair counts were written
+        with pytest.raises(OSError):
+            pl.extract_pair_counts(new, [], st)
+    assert rows(pl.resume_scoring(old, [], st)) == wanted
+
+
+def test_steps_with_locations_of_their_own(spark, tmp_out, odd_lines):
+    counted, attached, scored = (pl.Stages(f"{tmp_out}/{name}") for name in ("counted", "attached", "scored"))
+    pl.extract_pair_counts(odd_lines, [], counted)
+    pl.attach_word_counts(spark, counted, output=attached)
+    got = pl.calc_pmi(spark, counted, attached=attached, output=scored)
+    want = pl.score_corpus(odd_lines, [], pl.Stages(f"{tmp_out}/whole"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_long_stop_list_equals_a_short_one(spark, tmp_out, odd_lines):
+    entries = ["fox", "the", "a"]
+    # made-up entries that match nothing
+    table = spark.range(200_000).selectExpr("concat('no', id) AS word").union(spark.createDataFrame([(w,) for w in entries], "word string"))
+    long = lexicon.usable_stop_words(table)
+    assert not isinstance(long, list)
+    rows = [sorted(map(tuple, pl.score_corpus(odd_lines, stop, pl.Stages(f"{tmp_out}/{i}")).collect()))
+            for i, stop in enumerate((entries, long))]
+    assert rows[0] == rows[1]
+    ngrams = spark.createDataFrame([("The fox",), ("a b a c",), ("",), ("b",), ("b",)], "ngram string")
+    short, joined = (sorted(map(tuple, cleaning.with_words(ngrams, stop).collect())) for stop in (entries, long))
+    assert short == joined
+
+
+def test_equal_bad_records_each_keep_a_row(spark, tmp_out):
+    lines = spark.createDataFrame([(0, "header")] * 3 + [(1, "a b\t1950\t2\t1\t1")], "record_key long, value string")
+    st = pl.Stages(tmp_out)
+    pl.extract_pair_counts(lines, [], st)
+    assert [tuple(r) for r in pl.load_quarantine(spark, st).collect()] == [(0, "header", "short")] * 3
