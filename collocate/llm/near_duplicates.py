@@ -2,18 +2,17 @@
 
 A document is its set of distinct five-word shingles.  Documents with equal sets
 are one class and take part once.  Each tree of the forest sorts the classes by
-another run of MinHash values, so that similar ones share a long prefix:
-
-* A region is a set of classes with the same first ``DEPTH`` values.  One that
-  holds more than ``REGION`` classes is dealt out in blocks, and each two blocks
-  meet in a *cell* of their own, so that no task grows with a region.
-* Within a cell each class proposes the partners whose signatures agree most.
-
-Proposals are confirmed on the full shingle sets, and confirmed links are
-followed to components.  Only classes of different components are compared
-again, with more proposals each time, until a round over all cells leaves out
-none.  The first round links most copies, so it takes one proposal per class
-and no cells of two blocks.
+another run of MinHash values, so that similar ones stand next to each other:
+
+* A region is a set of classes with the same first ``DEPTH`` values.  In each tree a class
+  proposes its neighbour in sorted order where both share a long prefix.  The larger a
+  region, the more further values divide it, so that no task sorts all of it.
+* Neighbours link most copies.  What they miss is found in cells: a region of more than ``REGION``
+  classes is dealt out in blocks, and each two blocks meet in a cell of their own.  A cell tests all
+  pairs of different components whose signatures agree enough, and returns only
+  links that join two components, never more than it has classes.
+
+All links are confirmed on the full shingle sets and followed to components.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from collocate.llm.stored import join_totals, stored
@@ -32,6 +31,8 @@ from collocate.operators.graph import connected_components
 SHINGLE = 5
 TREES, VALUES, DEPTH = 16, 16, 4
 REGION = 400
+# values that neighbours must share to be compared
+PREFIX = 8
 _DOCUMENT_STEP = np.uint64(0x9E3779B97F4A7C15)
 _FUNCTIONS = np.random.Generator(np.random.PCG64(7)).integers(
     1, 2**63, (TREES * VALUES, 2), dtype=np.uint64) | np.uint64(1)
@@ -86,63 +87,104 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["doc_id", "version", "n_shingles", "set_key", "sketch", "prefixes"])
 
 
-def _partners(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, blocks: np.ndarray, agree: int,
-              most: int) -> Iterator[np.ndarray]:
-    """Pairs of one cell whose signatures agree in at least ``agree`` values, for
-    each class the ``most`` closest of other components, and whether it has more.
-    Where the cell holds two blocks, the first one's classes look in the second."""
-    seek = np.flatnonzero(blocks == blocks.min())
-    among = np.flatnonzero(blocks == blocks.max())
-    for i in seek:
-        other = among[groups[among] != groups[i]]
-        same = (sketches[other] == sketches[i]).sum(axis=1)
-        near = np.flatnonzero(same >= agree)
-        more = len(near) > most
-        if more:
-            near = near[np.argsort(-same[near], kind="stable")[:most]]
-        if len(near):
-            found = ids[other[near]]
-            yield np.stack([np.minimum(found, ids[i]), np.maximum(found, ids[i]), np.full(len(near), more)])
-
-
-def _candidate_rows(threshold: float, most: int):
-    """Candidate pairs from classes sorted by cell."""
+def _agreement(threshold: float) -> int:
+    """Signature values in which a pair at the threshold agrees, less three standard deviations."""
     n = TREES * VALUES
-    agree = int(n * threshold - 3 * np.sqrt(n * threshold * (1 - threshold)))
+    return int(n * threshold - 3 * np.sqrt(n * threshold * (1 - threshold)))
+
+
+def _neighbours(places: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``(a, b)``: classes next to each other in the order of a tree that share ``PREFIX`` values."""
+    further = f"cast(least(greatest(ceil(log2(region / {REGION})), 0), {PREFIX - DEPTH}) as int)"
+    start = Window.partitionBy("tree", "prefix", F.expr(f"substring(values, {DEPTH + 1}, {further})")).orderBy("values", "doc_id")
+    shared = lambda c: F.substring(c, 1, PREFIX)
+    pairs = (places.join(sketches, "doc_id")
+             .select("doc_id", "tree", "prefix", "region", F.expr(f"substring(sketch, tree * {VALUES} + 1, {VALUES})").alias("values"))
+             .select("doc_id", "values", F.lag("doc_id").over(start).alias("other"), F.lag("values").over(start).alias("other_values"))
+             .where(shared("values") == shared("other_values")))
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+Cell = tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
-    def cell_pairs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _cells(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[Cell]:
+    """One cell after another from rows sorted by cell: its rows, ids, components, sketches, and
+    which of its classes look for partners.  Where it holds two blocks, the first one's classes do."""
+    def split(held: list[pa.RecordBatch]) -> Iterator[Cell]:
         table = pa.Table.from_batches(held)
-        ids, groups, cell, blocks = (table[c].to_numpy() for c in ("doc_id", "component", "cell", "block"))
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, n)
+        cell = table["cell"].to_numpy()
         new = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-        pairs = [np.empty((3, 0), np.int64)]
-        for start, stop in zip(new, np.append(new[1:], len(ids)), strict=True):
-            part = slice(start, stop)
-            pairs += _partners(ids[part], sketches[part], groups[part], blocks[part], agree, most)
-        left, right, more = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), pa.array(more)], ["a", "b", "more"])
+        for start, stop in zip(new, np.append(new[1:], len(cell)), strict=True):
+            part = table.slice(start, stop - start)
+            ids, groups, blocks = (part[c].to_numpy() for c in ("doc_id", "component", "block"))
+            sketches = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(len(part), -1)
+            yield part, ids, groups.copy(), sketches, blocks
 
+    held, size = [], 0
+    for batch in batches:
+        # hold back the last cell of a batch, which may go on in the next
+        cell = batch.column("cell").to_numpy()
+        cut = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+        if cut and size + cut > most_rows:
+            yield from split([*held, batch.slice(0, cut)])
+            held, size, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        size += len(batch)
+    if size:
+        yield from split(held)
+
+
+def _near(i: int, groups: np.ndarray, sketches: np.ndarray, among: np.ndarray, agree: int) -> np.ndarray:
+    """Classes of other components whose signatures agree with class ``i`` in ``agree`` values."""
+    other = among[groups[among] != groups[i]]
+    return other[(sketches[other] == sketches[i]).sum(axis=1) >= agree]
+
+
+def _promising_rows(agree: int):
+    """The rows of each cell that have a possible partner in it."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            # hold back the last cell of a batch, which may go on in the next
-            cell = batch.column("cell").to_numpy()
-            cut = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
-            if cut and size + cut > 20_000:
-                yield cell_pairs([*held, batch.slice(0, cut)])
-                held, size, batch = [], 0, batch.slice(cut)
-            held.append(batch)
-            size += len(batch)
-        if size:
-            yield cell_pairs(held)
+        for part, _, groups, sketches, blocks in _cells(batches, 20_000):
+            chosen, among = np.zeros(len(part), bool), np.flatnonzero(blocks == blocks.max())
+            for i in np.flatnonzero(blocks == blocks.min()):
+                near = _near(i, groups, sketches, among, agree)
+                chosen[near] = True
+                chosen[i] |= len(near) > 0
+            if chosen.any():
+                yield from part.select(["doc_id", "component", "block", "cell"]).filter(pa.array(chosen)).combine_chunks().to_batches()
     return rows
 
 
-def _first_cells(places: DataFrame) -> DataFrame:
-    """Every class in its own block of each region: ``doc_id, component, block, cell``."""
-    block = F.expr(f"pmod(xxhash64(doc_id, prefix), ceil(region / {REGION}))")
-    return places.select("doc_id", F.col("doc_id").alias("component"), block.alias("block"),
-                         F.xxhash64("prefix", block).alias("cell"))
+def _joining_rows(percent: int, agree: int):
+    """Links of each cell that join two components, confirmed on the full shingle sets."""
+    def sets_of(texts: pa.ChunkedArray) -> list[np.ndarray]:
+        sets = []
+        for words in hashed_words(texts.combine_chunks(), fold_case=True):
+            owner, hashes = shingle_sets(words)
+            sets += np.split(hashes, np.searchsorted(owner, np.arange(1, len(words))))
+        return sets
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, ids, groups, sketches, blocks in _cells(batches, 1_000):
+            sets, among, found = sets_of(part["text"]), np.flatnonzero(blocks == blocks.max()), []
+            sizes = np.array([len(x) for x in sets])
+            for i in np.flatnonzero(blocks == blocks.min()):
+                near = _near(i, groups, sketches, among, agree)
+                # sets of too different size cannot share enough
+                near = near[(100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])) & (sizes[near] > 0)]
+                if not len(near) or not sizes[i]:
+                    continue
+                shingles = np.concatenate([sets[j] for j in near])
+                at = np.minimum(np.searchsorted(sets[i], shingles), sizes[i] - 1)
+                both = np.add.reduceat((sets[i][at] == shingles).astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+                for j in near[100 * both >= percent * (sizes[near] + sizes[i] - both)]:
+                    if groups[j] != groups[i]:
+                        found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                        groups[groups == groups[j]] = groups[i]
+            if found:
+                a, b = np.array(found, np.int64).T
+                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+    return rows
 
 
 def _all_cells(places: DataFrame, component: DataFrame) -> DataFrame:
@@ -213,34 +255,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     prefixes = first.select("doc_id", F.posexplode("prefixes").alias("tree", "prefix"))
     # a prefix of its own brings a class no candidates
     shared = prefixes.groupBy("prefix").agg(F.count("*").alias("region")).where("region > 1")
-    places = stored(join_totals(prefixes, shared, "prefix").select("doc_id", "prefix", "region"), "forest-places")
+    places = stored(join_totals(prefixes, shared, "prefix").select("doc_id", "tree", "prefix", "region"), "forest-places")
     ids = places.select("doc_id").distinct()
     sketches = stored(first.select("doc_id", "sketch").join(ids, "doc_id"), "sketches")
     # the only time that texts move; a merge join does so alike at every size
     texts = stored(docs.join(ids.hint("merge"), "doc_id"), "candidate-texts")
 
-    links = members.where("src != dst").limit(0)
-    tested = links.toDF("a", "b")
-    component = None
-    most, left_out = 1, True
-    while left_out:
-        cells = _first_cells(places) if most == 1 else _all_cells(
-            places, links.toDF("node", "component") if component is None else component)
-        found = stored(cells.join(sketches, "doc_id").repartition("cell").sortWithinPartitions("cell")
-                       .mapInArrow(_candidate_rows(percent / 100, most), "a long, b long, more long")
-                       .groupBy("a", "b").agg(F.max("more").alias("more")), "candidates")
-        pairs = found.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        confirmed = stored(
-            pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .mapInArrow(_confirm_rows(percent), "a long, b long").distinct(), "links")
-        tested = tested.union(found.select("a", "b"))
-        if not confirmed.isEmpty():
-            links = links.union(confirmed.toDF("src", "dst"))
-            component = stored(connected_components(links), "components")
-        left_out = most == 1 or not found.where("more = 1").isEmpty()
-        most *= 8
-    if component is None:
-        component = links.toDF("node", "component")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                .mapInArrow(_confirm_rows(percent), "a long, b long").distinct().toDF("src", "dst"))
+
+    links = stored(confirmed(_neighbours(places, sketches)), "links")
+    by_cell = lambda rows: rows.repartition("cell").sortWithinPartitions("cell")
+    agree = _agreement(percent / 100)
+    cells = _all_cells(places.drop("tree"), stored(connected_components(links), "components"))
+    promising = stored(by_cell(cells.join(sketches, "doc_id")).mapInArrow(
+        _promising_rows(agree), "doc_id long, component long, block long, cell long"), "promising")
+    joining = by_cell(promising.join(sketches, "doc_id").join(texts, "doc_id")).mapInArrow(
+        _joining_rows(percent, agree), "a long, b long").distinct().toDF("src", "dst")
+    component = stored(connected_components(stored(links.union(joining), "all-links")), "components")
     named = classes.join(component.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("class_id"))
     found = join_totals(signed.select("doc_id", "version", "n_shingles", "set_key"), named, "set_key", "left")
