@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collocate import fs
@@ -62,30 +62,25 @@ RULES = (
     Rule("url_login", 1, r"[a-z]{2,12}://[^\s/:@]{1,200}:[^\s/@]{1,200}@", "://"),
 )
 BASE_KINDS = ("assign", "access", "hex")
-FINDINGS = "array<struct<start:int,place:int,kind:string,end:int>>"
+FINDINGS = "array<struct<start:int,place:int,kind:string,end:int,version:int,covered:int>>"
+# characters in which a text is cut to reach any place in it quickly
+BLOCK = 1024
 
 
 def _matches(rule: Rule, place: int) -> Column:
-    """Findings of ``rule`` in the column ``text``, with code-point offsets."""
+    """Matches of ``rule`` in the column ``text``, in order: the characters since
+    the match before, the match's own, and those of the group that decides."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     sizes = lambda group: F.transform(F.regexp_extract_all(text, pattern, F.lit(group)), F.length)
     gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
     # the last piece has no match after it
-    matches = F.filter(F.arrays_zip(gaps.alias("gap"), sizes(0).alias("size"), sizes(rule.group).alias("part")),
-                       lambda m: m["size"].isNotNull())
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(FINDINGS).alias("found"))
-
-    def add(done: Column, m: Column) -> Column:
-        start = done["at"] + m["gap"]
-        found = F.array(F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"),
-                                 (start + m["size"]).alias("end")))
-        return F.struct((start + m["size"]).alias("at"),
-                        F.when(m["part"] >= rule.min_length, F.concat(done["found"], found))
-                        .otherwise(done["found"]).alias("found"))
-
-    return F.when(F.array_contains("todo", rule.key) & text.rlike(rule.hint),
-                  F.aggregate(matches, empty, add, lambda done: done["found"])
-                  ).otherwise(F.array().cast(FINDINGS))
+    pieces = F.filter(F.arrays_zip(gaps.alias("gap"), sizes(0).alias("size"), sizes(rule.group).alias("part")),
+                      lambda m: m["size"].isNotNull())
+    matches = F.transform(pieces, lambda m, i: F.struct(
+        F.lit(place).alias("place"), i.alias("nth"), m["gap"].alias("gap"), m["size"].alias("size"),
+        (m["part"] >= rule.min_length).alias("counts")))
+    return F.when(F.array_contains("todo", rule.key) & text.rlike(rule.hint), matches).otherwise(
+        F.array().cast("array<struct<place:int,nth:int,gap:int,size:int,counts:boolean>>"))
 
 
 def blob_name(text: str = "text") -> Column:
@@ -111,9 +106,16 @@ def update_ledger(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RU
             "todo", F.array_except(current, F.coalesce("seen", F.array().cast("array<string>"))))
     else:
         blobs = blobs.withColumn("todo", current)
-    (blobs.where(F.size("todo") > 0)
-     .select("blob", F.col("todo").alias("rules"),
-             F.array_sort(F.concat(*(_matches(r, i) for i, r in enumerate(rules)))).alias("findings"))
+    matches = (blobs.where(F.size("todo") > 0)
+               .select("blob", "todo", F.explode_outer(F.concat(*(_matches(r, i) for i, r in enumerate(rules)))).alias("m")))
+    # a match starts after all gaps and matches before it
+    so_far = Window.partitionBy("blob", "m.place").orderBy("m.nth")
+    kinds, versions = (F.array(*(F.lit(getattr(r, name)) for r in rules)) for name in ("kind", "version"))
+    finding = F.struct((F.col("end") - F.col("m.size")).alias("start"), F.col("m.place").alias("place"),
+                       F.get(kinds, F.col("m.place")).alias("kind"), "end", F.get(versions, F.col("m.place")).alias("version"))
+    (matches.withColumn("end", F.sum(F.col("m.gap") + F.col("m.size")).over(so_far).cast("int"))
+     .groupBy("blob").agg(F.any_value("todo").alias("rules"),
+                          F.array_sort(F.collect_list(F.when(F.col("m.counts"), finding))).alias("findings"))
      .write.mode("append").parquet(ledger_dir))
     return spark.read.parquet(ledger_dir)
 
@@ -122,31 +124,46 @@ def scan(docs: DataFrame, ledger_dir: str | None = None, rules: tuple[Rule, ...]
     """``docs`` with ``findings``: every secret in its whole ``text`` under the
     current rule versions, by start, then rule order; an empty array if none.
 
-    Without a ``ledger_dir`` the scan keeps a ledger of its own.  A column named
-    ``findings`` is replaced; null texts count as empty.
+    Each finding has its ``start``, ``end``, ``kind`` and rule ``version``, and in
+    ``covered`` the furthest end of those before it.  Without a ``ledger_dir`` the
+    scan keeps a ledger of its own.  A column named ``findings`` is replaced; null
+    texts count as empty.
     """
     ledger = update_ledger(docs, ledger_dir or fresh_dir(docs.sparkSession, "secret-ledger"), rules)
-    current = F.array(*(F.lit(r.key) for r in rules))
-    found = (ledger.where((F.size("findings") > 0) & F.arrays_overlap("rules", current))
-             .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings")))
-    docs = docs.drop("findings").withColumn("blob", blob_name())
-    return join_totals(docs, found, "blob", "left").drop("blob").withColumn(
+    docs = docs.drop("findings")
+    # longer than any other column's name, so a name of its own
+    key = max(docs.columns, key=len) + "_blob"
+    before = Window.partitionBy("blob").orderBy("start", "place", "end").rowsBetween(Window.unboundedPreceding, -1)
+    current = F.concat_ws(":", "kind", "version").isin(*(r.key for r in rules))
+    # the order of the rules may have changed since a finding was stored
+    place = F.array_position(F.array(*(F.lit(r.kind) for r in rules)), F.col("kind")).cast("int") - 1
+    found = (ledger.select("blob", F.explode("findings").alias("f")).select("blob", "f.*").where(current)
+             .withColumn("place", place).distinct()
+             .withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
+             .groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(
+                 "start", "place", "kind", "end", "version", "covered"))).alias("findings")))
+    return join_totals(docs.withColumn(key, blob_name()), found.withColumnRenamed("blob", key), key, "left").drop(key).withColumn(
         "findings", F.coalesce("findings", F.array().cast(FINDINGS)))
 
 
 def redact(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every finding in ``text`` by ``mark`` (overlapping ones by a single
     mark) and drop the column ``findings``."""
-    def keep(done: Column, f: Column) -> Column:
-        piece = F.substring(F.col("text"), done["at"] + 1, f["start"] - done["at"])
-        ahead = f["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], f["end"]).alias("at"),
-                        F.when(ahead, F.concat(done["text"], piece, F.lit(mark))).otherwise(done["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("findings", start, keep,
-                        lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return scanned.withColumn("text", F.when(F.size("findings") > 0, clean).otherwise(F.col("text"))).drop("findings")
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(near, start - first * BLOCK + 1, end - start)
+
+    def clean(blocks: Column) -> Column:
+        kept = F.transform("findings", lambda f: F.when(
+            f["start"] >= f["covered"], F.concat(piece(blocks, f["covered"], f["start"]), F.lit(mark))).otherwise(""))
+        last = F.array_max(F.transform("findings", lambda f: f["end"]))
+        return F.concat(F.array_join(kept, ""), F.substring(F.col("text"), last + 1, F.length("text")))
+
+    # inside the function the blocks are computed once a text, not once a finding
+    blocks = F.array(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
+    return scanned.withColumn("text", F.when(F.size("findings") > 0, F.get(F.transform(blocks, clean), F.lit(0)))
+                              .otherwise(F.col("text"))).drop("findings")
 
 
 def summarise(scanned: DataFrame) -> DataFrame:

@@ -50,6 +50,23 @@ def test_ledger_scans_only_what_is_new(spark):
     assert secrets.update_ledger(more, ledger, raised).count() == 6
 
 
+def test_raised_rule_replaces_its_old_findings(spark):
+    ledger = fresh_dir(spark, "ledger")
+    docs = spark.createDataFrame([(1, "abc 123", "b")], "doc_id long, text string, blob string")
+    old, new = (secrets.Rule("code", v, p, p) for v, p in ((1, "[a-z]+"), (2, "[0-9]+")))
+    ends = lambda rule: [[f.end for f in r.findings] for r in secrets.scan(docs, ledger, (rule,)).collect()]
+    assert [ends(old), ends(new), ends(old)] == [[[3]], [[7]], [[3]]]
+    assert secrets.redact(secrets.scan(docs, ledger, (new,))).collect() == [(1, "abc [secret]", "b")]
+
+
+def test_text_with_very_many_findings(spark):
+    # made-up hexadecimal strings, with characters of several bytes between
+    text = "".join(f"é\U0001f600{i:024x} {'-' * (i % 3000 == 0) * 5000}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = secrets.redact(secrets.scan(docs)).first()
+    assert row.text == re.sub("[0-9a-f]{24,}", "[secret]", text)
+
+
 def test_redaction(spark):
     text = "é password: hunter22, then https://me:pw@host/ and AKIA" + "Q" * 16
     docs = spark.createDataFrame([(1, text), (2, "clean"), (3, None)], "doc_id long, text string")
