@@ -37,6 +37,14 @@ def test_leaks_match_direct_search(spark):
         assert sorted(got) == sorted(want)
 
 
+def test_finds_every_very_short_item(spark):
+    items = [(i, " ".join(f"i{i}w{j}" for j in range(5 + i % 8))) for i in range(2000)]
+    docs = [(i, f"{'before ' * 40}{text} {' '.join(f'd{i}x{j}' for j in range(60))}") for i, text in items]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(2000)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
