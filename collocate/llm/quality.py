@@ -134,12 +134,15 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 50,
 
     Columns of those names are replaced.  One row comes back per input row.
     """
-    docs = docs.drop("base_failed", "kept", "host_key")
+    docs = docs.drop("base_failed", "kept")
+    # longer than any other column's name, so names of their own
+    key, rate = (max(docs.columns, key=len) + end for end in ("_host_key", "_rates"))
     rates = stored(host_rates(count_text(docs.select("text", host)), host, min_words), "host-rates")
+    rates = rates.select(F.col("host_key").alias(key), F.struct(*(f"{r}_rate" for r in RULES)).alias(rate))
     rules = _rules(min_words)
-    soft = [rules[r] & (F.col(f"{r}_rate") > soft_rate) for r in RULES[1:]]
-    rejected = rules["failed_hard"] | (F.col("failed_hard_rate") > host_rate) | soft[0] | soft[1] | soft[2]
-    return (count_text(docs).withColumn("host_key", F.coalesce(F.col(host).cast("string"), F.lit("")))
-            .join(rates, "host_key")
+    soft = [rules[r] & (F.col(f"{rate}.{r}_rate") > soft_rate) for r in RULES[1:]]
+    rejected = rules["failed_hard"] | (F.col(f"{rate}.failed_hard_rate") > host_rate) | soft[0] | soft[1] | soft[2]
+    return (count_text(docs).withColumn(key, F.coalesce(F.col(host).cast("string"), F.lit("")))
+            .join(rates, key)
             .withColumns({"base_failed": rules["failed_hard"], "kept": ~rejected})
-            .drop("host_key", *(f"{r}_rate" for r in RULES)))
+            .drop(key, rate))

@@ -46,3 +46,10 @@ def test_hosts_decide_soft_failures(spark):
 
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_extra_columns_keep_their_values(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", 7, "k")],
+                                 "doc_id long, text string, source string, failed_hard_rate int, host_key string")
+    row = judge(docs).first()
+    assert (row.failed_hard_rate, row.host_key, row.kept) == (7, "k", False)
