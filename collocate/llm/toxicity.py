@@ -47,6 +47,14 @@ def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray
         yield word[whole], chars[whole] << 16 | chars[whole + a] << 8 | chars[whole + b], GAP_PRICE ** (b - 2)
 
 
+def _merged(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, word, weight): each distinct subsequence of each word once, by key."""
+    count = max(len(starts), 1)
+    parts = [(key * count + word, np.full(len(key), weight)) for word, key, weight in _subsequences(data, starts, ends)]
+    entries, which = np.unique(np.concatenate([e for e, _ in parts]), return_inverse=True)
+    return entries // count, entries % count, np.bincount(which, np.concatenate([w for _, w in parts]), len(entries))
+
+
 @dataclass
 class Landmarks:
     """Subsequences of the landmark words: ``bounds`` cut ``owners`` and
@@ -63,15 +71,11 @@ class Landmarks:
     def of(cls, words: list[bytes]) -> Landmarks:
         data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum([len(w) for w in words])
-        parts = [(key * len(words) + word, np.full(len(key), weight))
-                 for word, key, weight in _subsequences(data, ends - [len(w) for w in words], ends)]
-        entries, which = np.unique(np.concatenate([e for e, _ in parts]), return_inverse=True)
-        weights = np.bincount(which, np.concatenate([w for _, w in parts]))
-        keys, bounds = np.unique(entries // len(words), return_index=True)
-        owners = entries % len(words)
+        found, owners, weights = _merged(data, ends - [len(w) for w in words], ends)
+        keys, bounds = np.unique(found, return_index=True)
         present = np.zeros(1 << 24, bool)
         present[keys] = True
-        return cls(len(words), present, keys, np.append(bounds, len(entries)), owners,
+        return cls(len(words), present, keys, np.append(bounds, len(found)), owners,
                    weights / np.sqrt(np.bincount(owners, weights ** 2, len(words)))[owners])
 
     def similarity(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
@@ -97,7 +101,10 @@ class Landmarks:
         close = np.bincount(np.repeat(row, times) * self.count + self.owners[entry],
                             np.repeat(worth, times) * self.weights[entry], len(near) * self.count)
         close = close.reshape(-1, self.count).astype(np.float32)
-        close /= np.sqrt(np.maximum(own[near], 1e-9)).astype(np.float32)[:, None]
+        # a word's length counts a repeated subsequence once, with all its weight
+        _, word, weight = _merged(data, starts[near], ends[near])
+        length = np.sqrt(np.bincount(word, weight ** 2, len(near)))
+        close /= np.maximum(length, 1e-9).astype(np.float32)[:, None]
         close[close < FLOOR] = 0
         some = close.any(axis=1)
         return near[some], close[some]

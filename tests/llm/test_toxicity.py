@@ -21,6 +21,14 @@ def test_gaps_keep_words_close():
     assert close[:2, 0].min() > 0.95 and close[2:, 0].min() > 0.5 and close[:, 1].max() == 0
 
 
+def test_kernel_of_repetitive_words_stays_within_one():
+    words = [b"hahaha", b"ha" * 500, b"grobnak"]
+    ends = np.cumsum([len(w) for w in words])
+    near, close = Landmarks.of(words).similarity(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
+    assert near.tolist() == [0, 1, 2]
+    assert np.allclose(np.diag(close), 1, atol=1e-4) and close.max() < 1.0001
+
+
 def test_held_out_accuracy(spark):
     rng = random.Random(12)
     rows, labels = [(9000, None), (9001, ""), (None, "grobnak")], []
