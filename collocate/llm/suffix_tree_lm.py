@@ -5,16 +5,18 @@ depends on the longest retained context: up to ``DEPTH`` words before it, or
 the document's start.
 
 * The root holds smoothed word frequencies over the whole training corpus.
-* A continuation is listed under a context if the pair makes up at least
-  ``min_share`` of the corpus.  A pair that does so overall does so in at least
-  one slice of it, so a first scan collects candidates slice by slice and a
-  second one counts exactly those.  ``1 / min_share`` bounds the tree for any
-  corpus size.
+* Every sequence of up to ``DEPTH + 1`` words that occurs ``min_count`` times is
+  in the tree, so the tree grows with the corpus.  Sequences are counted by length:
+  only those whose two shorter parts are frequent can be frequent themselves.
 * A context stays if its distribution diverges from its parent's (the context
   without its oldest word) by at least ``min_bits`` over its occurrences.
 * Words that a context does not list keep their parent's proportions within
   the probability that the listed ones leave.
 
+The probability of a word is thus a product along its contexts, and a document's
+score a sum over the sequences in it.  The tree is a table of what each sequence
+adds.  Its most frequent rows are looked up in each task, all others by a join.
+
 Scores are log10 probabilities of whole documents; words that training never
 saw form one unknown word.
 """
@@ -22,47 +24,61 @@ saw form one unknown word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from collocate.llm.stored import stored
-from collocate.llm.word_hashes import HashedWords, grouped_words, hashed_words, mix
+from collocate.llm.stored import join_totals, stored
+from collocate.llm.word_hashes import HashedWords, grouped_words, hashed_words, short_windows
 
 DEPTH = 3
 _END, _START = np.uint64(1), np.uint64(2)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+# sequences counted together by one task, and bits of a key filter
+_COUNTED, _FILTER_BITS = 2_000_000, 27
+
+
+@dataclass
+class KeyFilter:
+    """A bitmap of fixed size: false for most keys that a table lacks, never for one it has."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyFilter:
+        """From the first column of ``keys``."""
+        place = F.col(keys.columns[0]).bitwiseAND((1 << _FILTER_BITS) - 1)
+        parts = (keys.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(32767).alias("bit"))
+                 .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+        bits = np.zeros((1 << _FILTER_BITS - 15, 4096), np.uint8)
+        for part, packed in parts:
+            bits[part] = np.frombuffer(packed, np.uint8)
+        return cls(bits.ravel())
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        place = keys & np.uint64((1 << _FILTER_BITS) - 1)
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _steps(words: HashedWords) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Every next word (end marks included) with its document, and for each depth
-    the hash of its context and of context and word.  Both are 0 where the
-    document has too few words before it."""
+def _lines(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
+    """All words with a start and an end mark around each document, and their documents."""
     n = len(words)
-    # per document: start, its words, end
     at = words.bounds[1:] + np.arange(n)
     line = np.insert(words.hashes, words.bounds[1:], _END) if n else words.hashes
     line = np.insert(line, np.concatenate([[0], at[:-1] + 1]) if n else [], _START)
-    document = np.repeat(np.arange(n), np.diff(words.bounds) + 2)
-    context = np.zeros(len(line), np.uint64)
-    contexts, grams = [], []
-    for depth in range(1, DEPTH + 1):
-        longer = np.zeros(len(line), np.uint64)
-        inside = np.zeros(len(line), bool)
-        inside[depth:] = document[depth:] == document[:-depth]
-        before = np.flatnonzero(inside)
-        # hashing from the newest word back keeps one context's hash at any place
-        longer[before] = mix(context[before] * np.uint64(3) + line[before - depth] * _STEP)
-        context = longer
-        gram = np.zeros(len(line), np.uint64)
-        gram[before] = mix(context[before] + line[before] * np.uint64(0xD6E8FEB86659FD93))
-        contexts.append(context)
-        grams.append(gram)
-    real = line != _START
-    return document[real], line[real], [c[real] for c in contexts], [g[real] for g in grams]
+    return line, np.repeat(np.arange(n), np.diff(words.bounds) + 2)
+
+
+def _sequences(line: np.ndarray, size: int) -> np.ndarray:
+    """A key for the ``size`` words from each place on; a single word's is its hash."""
+    return line if size == 1 else short_windows(line, size)
+
+
+def _whole(document: np.ndarray, size: int) -> np.ndarray:
+    """Whether the ``size`` words from each place on lie in one document."""
+    return document[:max(len(document) - size + 1, 0)] == document[size - 1:]
 
 
 def _find(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,173 +102,160 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
-def _candidates(docs: DataFrame, min_share: float) -> np.ndarray:
-    """Sorted hashes of all pairs of context and word that are frequent in a slice."""
+def _frequent(docs: DataFrame, size: int, min_count: int, total: int, shorter: KeyFilter) -> DataFrame:
+    """``gram, count`` of every sequence of ``size`` words that occurs ``min_count`` times."""
+    parts = total // _COUNTED + 1
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in grouped_words(batch.column("text"), fold_case=True):
+                line, document = _lines(words)
+                likely = shorter.has(_sequences(line, size - 1))
+                found, counts = np.unique(_sequences(line, size)[likely[:-1] & likely[1:] & _whole(document, size)],
+                                          return_counts=True)
+                part = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                own, first = np.unique(part, return_index=True)
+                pack = lambda values, first=first: pa.array(
+                    [x.tobytes() for x in np.split(values, first[1:])][:len(first)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(own), pack(found), pack(counts.astype(np.uint32))],
+                                                 ["part", "grams", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        grams, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("counts", np.uint32)))
+        order = np.argsort(grams, kind="stable")
+        grams = grams[order]
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        sums = np.add.reduceat(counts[order].astype(np.int64), first)
+        often = sums >= min_count
+        return pa.table({"gram": grams[first][often].view(np.int64), "count": sums[often]})
+
+    return (docs.select("text").mapInArrow(slices, "part long, grams binary, counts binary")
+            .groupBy("part").applyInArrow(add, "gram long, count long"))
+
+
+def _parts_of(docs: DataFrame, frequent: KeyFilter) -> DataFrame:
+    """``gram, context, suffix``: frequent sequences without their last and without their first word."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.uint64)
         for batch in batches:
-            # even groups, as a short last one would find chance pairs frequent
             for words in grouped_words(batch.column("text"), fold_case=True):
-                _, line, _, grams = _steps(words)
-                least = max(min_share * len(line), 2)
-                for gram in grams:
-                    # a bucket holds all occurrences of its pairs, so most pairs fall out unsorted
-                    bucket = (gram >> np.uint64(42)).astype(np.int64)
-                    gram = gram[(np.bincount(bucket, minlength=1 << 22) >= least)[bucket]]
-                    found, counts = np.unique(gram, return_counts=True)
-                    found = found[(counts >= least) & (found > 0)]
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
+                line, document = _lines(words)
+                for size in range(2, DEPTH + 2):
+                    grams, shorter = _sequences(line, size), _sequences(line, size - 1)
+                    at = np.flatnonzero(_whole(document, size))
+                    at = at[frequent.has(grams[at])]
+                    found, first = np.unique(grams[at], return_index=True)
+                    new = ~_find(seen, found)[1]
+                    found, at = found[new], at[first[new]]
+                    # repeats do no harm, so what was seen may be forgotten
+                    seen = np.sort(np.concatenate([seen if len(seen) < _COUNTED else seen[:0], found]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x.view(np.int64)) for x in (found, shorter[at], shorter[at + 1])], ["gram", "context", "suffix"])
 
-    found = docs.select("text").mapInArrow(rows, "gram long").groupBy("gram").agg(F.count("*").alias("slices"))
-    return np.sort(found.select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
+    return docs.select("text").mapInArrow(rows, "gram long, context long, suffix long").dropDuplicates(["gram"])
 
 
-def _exact_counts(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
-    """Corpus counts of the candidate pairs (``gram`` set) and of their contexts
-    (``gram`` null): ``depth, gram, context, parent, word, count``."""
-    names = ["depth", "gram", "context", "parent", "word", "count"]
+def grow(docs: DataFrame, words: DataFrame, total: int, min_count: int = 10, min_bits: float = 30.0,
+         discount: float = 0.75) -> DataFrame:
+    """The tree over ``docs`` of ``total`` tokens: ``key, count, change``, where a
+    sequence changes the log10 probability of a text by ``change`` each time.
+
+    ``words`` has ``gram, count, p`` of every word and mark.  A single word's key as
+    a context is the complement of its hash.
+    """
+    frequent, shorter = [], KeyFilter.of(words.where(F.col("count") >= min_count).select("gram"))
+    everything = np.zeros_like(shorter.bits)
+    for size in range(2, DEPTH + 2):
+        frequent.append(stored(_frequent(docs, size, min_count, total, shorter), "frequent-sequences"))
+        shorter = KeyFilter.of(frequent[-1])
+        everything |= shorter.bits
+    parts = stored(_parts_of(docs, KeyFilter(everything)), "sequence-parts")
+    tree, level = None, words
+    for size, counted in enumerate(frequent, 2):
+        rows = (counted.join(parts, "gram")
+                .join(level.select(F.col("gram").alias("suffix"), F.col("p").alias("before")), "suffix")
+                .join(level.select(F.col("gram").alias("context"), F.col("count").alias("total")), "context")
+                .withColumn("own", (F.col("count") - discount) / F.col("total")))
+        rows = stored(rows.select("gram", "context", "count", "total", "before", "own"), "tree-level")
+        share = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-3))
+        contexts = (rows.groupBy("context").agg(
+            F.first("total").alias("times"), F.sum("count").alias("listed"), share("own").alias("rest"), share("before").alias("rest_before"),
+            F.sum(F.col("count") * F.log2(F.col("own") / F.col("before"))).alias("bits"), F.sum("own").alias("sum"))
+            .where(F.col("bits") + (F.col("times") - F.col("listed")) * F.log2(F.col("rest") / F.col("rest_before")) >= min_bits)
+            .withColumn("scale", F.least(F.lit(1.0), 1 / (F.col("sum") + F.col("rest"))))
+            .select("context", "times", "scale", (F.col("rest") * F.col("scale") / F.col("rest_before")).alias("left")))
+        contexts = stored(contexts, "contexts")
+        level = stored(join_totals(rows, contexts, "context", "left").select(
+            "gram", "count", F.coalesce(F.col("own") * F.col("scale"), "before").alias("p"),
+            (F.log10(F.col("own") * F.col("scale") / F.col("before")) - F.log10("left")).alias("change")), "probabilities")
+        key = F.bitwise_not("context") if size == 2 else F.col("context")
+        added = (level.where("change is not null").select(F.col("gram").alias("key"), "count", "change")
+                 .union(contexts.select(key, "times", F.log10("left"))))
+        tree = added if tree is None else tree.union(added)
+    # a sequence may both end in a listed word and be a context
+    return tree.groupBy("key").agg(F.max("count").alias("count"), F.sum("change").alias("change"))
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True):
-                _, line, contexts, grams = _steps(words)
-                for depth, (context, gram) in enumerate(zip(contexts, grams, strict=True), 1):
-                    parent = contexts[depth - 2] if depth > 1 else np.zeros(len(line), np.uint64)
-                    at, hit = _find(candidates, gram)
-                    place, first, counts = np.unique(at[hit], return_index=True, return_counts=True)
-                    where = np.flatnonzero(hit)[first]
-                    columns = [c[where].view(np.int64) for c in (gram, context, parent, line)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(place), depth, np.int32)), *map(pa.array, columns),
-                         pa.array(counts)], names)
 
-    return (docs.select("text")
-            .mapInArrow(rows, "depth int, gram long, context long, parent long, word long, count long")
-            .groupBy("depth", "gram", "context", "parent", "word").agg(F.sum("count").alias("count")))
+@dataclass
+class _Lookup:
+    """What each task holds: the most frequent words and rows of the tree, sorted
+    by key, and a filter for the tree's other rows."""
 
+    words: np.ndarray
+    counts: np.ndarray
+    keys: np.ndarray
+    changes: np.ndarray
+    others: KeyFilter | None
 
-def _context_totals(docs: DataFrame, contexts: np.ndarray) -> DataFrame:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True):
-                total = np.zeros(len(contexts), np.int64)
-                for context in _steps(words)[2]:
-                    at, hit = _find(contexts, context)
-                    total += np.bincount(at[hit], minlength=len(contexts))
-                some = total > 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(contexts[some].view(np.int64)), pa.array(total[some])], ["context", "count"])
 
-    return (docs.select("text").mapInArrow(rows, "context long, count long")
-            .groupBy("context").agg(F.sum("count").alias("count")))
+def _sorted_columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = table[0].to_numpy().view(np.uint64), table[1].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
 
-@dataclass
-class SuffixTree:
-    """What the retained contexts change, in log10, over plain word frequencies."""
-
-    grams: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    gram_changes: np.ndarray = field(default_factory=lambda: np.empty(0))
-    contexts: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    context_changes: np.ndarray = field(default_factory=lambda: np.empty(0))
-
-    def changes(self, words: HashedWords) -> np.ndarray:
-        """Per document, the sum over its words under their longest context."""
-        document, line, contexts, grams = _steps(words)
-        change, open_ = np.zeros(len(line)), np.ones(len(line), bool)
-        for context, gram in zip(reversed(contexts), reversed(grams), strict=True):
-            at, listed = _find(self.grams, gram)
-            listed &= open_
-            change[listed] += self.gram_changes[at[listed]]
-            open_ &= ~listed
-            at, retained = _find(self.contexts, context)
-            retained &= open_
-            change[retained] += self.context_changes[at[retained]]
-        return np.bincount(document, change, len(words)).astype(float)
-
-
-def grow(docs: DataFrame, root: dict[int, float], total: int, min_share: float = 5e-6, min_bits: float = 30.0,
-         discount: float = 0.75) -> SuffixTree:
-    """Grow the tree over ``docs`` of ``total`` tokens; ``root`` has the probability
-    of each frequent word by hash."""
-    candidates = _candidates(docs, min_share)
-    rows = _exact_counts(docs, candidates).where(F.col("count") >= max(min_share * total, 3)).toArrow().to_pylist()
-    totals = {c: n for c, n in _context_totals(
-        docs, np.unique(np.array([r["context"] for r in rows], np.int64).view(np.uint64))).collect()}
-    listed: dict[int, dict[int, tuple[int, int]]] = {}
-    parents: dict[int, tuple[int, int]] = {}
-    for r in rows:
-        if r["word"] in root:
-            listed.setdefault(r["context"], {})[r["word"]] = r["gram"], r["count"]
-            parents[r["context"]] = r["depth"], r["parent"]
-    kept: dict[int, tuple[float, dict[int, float]]] = {}
-
-    def probability(context: int, word: int) -> float:
-        """Of a frequent word after ``context``, through its retained ancestors."""
-        scale = 1.0
-        while context in parents:
-            if context in kept:
-                left, own = kept[context]
-                if word in own:
-                    return scale * own[word]
-                scale *= left
-            context = parents[context][1]
-        return scale * root[word]
-
-    grams, contexts = [], []
-    for context in sorted(parents, key=lambda c: (parents[c][0], c)):
-        parent, total = parents[context][1], totals[context]
-        before = {w: probability(parent, w) for w in listed[context]}
-        own = {w: (n - discount) / total for w, (_, n) in listed[context].items()}
-        rest, rest_before = max(1 - sum(own.values()), 1e-3), max(1 - sum(before.values()), 1e-3)
-        others = total - sum(n for _, n in listed[context].values())
-        bits = sum(n * np.log2(own[w] / before[w]) for w, (_, n) in listed[context].items())
-        if bits + others * np.log2(rest / rest_before) < min_bits:
-            continue
-        scale = min(1.0, 1 / (sum(own.values()) + rest))
-        own = {w: p * scale for w, p in own.items()}
-        kept[context] = rest * scale / rest_before, own
-        contexts.append((context, np.log10(rest * scale / rest_before)))
-        grams += [(g, np.log10(own[w] / root[w])) for w, (g, _) in listed[context].items()]
-    if not grams:
-        return SuffixTree()
-    tables = []
-    for pairs in (grams, contexts):
-        keys = np.array([k for k, _ in pairs], np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        tables += [keys[order], np.array([v for _, v in pairs])[order]]
-    return SuffixTree(*tables)
-
-
-def _score_rows(tree: SuffixTree, known: np.ndarray, known_counts: np.ndarray):
-    """Per document one row of sums over its frequent words, then one row for
-    each of its other words, to be looked up in the full vocabulary."""
+def _score_rows(known: _Lookup):
+    """Per document one row of sums over what the task holds, then one row for each
+    other word (``frequent_log`` null) and each other sequence of the tree."""
     names = ["doc_id", "learn", "row_key", "word", "times", "frequent", "frequent_log", "change"]
-    known_logs = np.log10(known_counts + 0.5)
+    known_logs = np.log10(known.counts + 0.5)
+
+    def details(keys: pa.RecordBatch, document: np.ndarray, hashes: np.ndarray, log: float | None) -> pa.RecordBatch:
+        found, which = np.unique(hashes, return_inverse=True)
+        pairs, times = np.unique(document * max(len(found), 1) + which, return_counts=True)
+        own = keys.take(pa.array(pairs // max(len(found), 1)))
+        return pa.RecordBatch.from_arrays([
+            *own.columns, pa.array(found[pairs % max(len(found), 1)].view(np.int64)), pa.array(times),
+            pa.nulls(len(pairs), pa.int64()), pa.array([log] * len(pairs), pa.float64()), pa.nulls(len(pairs), pa.float64())], names)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.select(["doc_id", "learn", "row_key"])
             for words in hashed_words(batch.column("text"), fold_case=True):
                 n, document = len(words), words.documents()
-                at, frequent = _find(known, words.hashes)
-                logs = np.where(frequent, known_logs[at] if len(known) else 0.0, 0.0)
+                at, frequent = _find(known.words, words.hashes)
+                logs = np.where(frequent, known_logs[at] if len(known.words) else 0.0, 0.0)
                 keys = own.slice(words.first, n)
+                line, owner = _lines(words)
+                change = np.zeros(n)
+                for size in range(1, DEPTH + 2):
+                    whole = _whole(owner, size)
+                    grams, of = (~line if size == 1 else _sequences(line, size))[whole], owner[:len(whole)][whole]
+                    place, hit = _find(known.keys, grams)
+                    change += np.bincount(of[hit], known.changes[place[hit]], n)
+                    if known.others:
+                        other = ~hit & known.others.has(grams)
+                        yield details(keys, of[other], grams[other], 0.0)
                 yield pa.RecordBatch.from_arrays([
                     *keys.columns, keys.column("row_key"), pa.array(np.diff(words.bounds)),
                     pa.array(np.bincount(document, frequent, n).astype(np.int64)),
-                    pa.array(np.bincount(document, logs, n).astype(float)), pa.array(tree.changes(words))], names)
-                found, which = np.unique(words.hashes[~frequent], return_inverse=True)
-                pairs, times = np.unique(document[~frequent] * max(len(found), 1) + which, return_counts=True)
-                rare = keys.take(pa.array(pairs // max(len(found), 1)))
-                yield pa.RecordBatch.from_arrays([
-                    *rare.columns, pa.array(found[pairs % max(len(found), 1)].view(np.int64)),
-                    pa.array(times), pa.nulls(len(pairs), pa.int64()),
-                    *[pa.nulls(len(pairs), pa.float64())] * 2], names)
+                    pa.array(np.bincount(document, logs, n).astype(float)), pa.array(change)], names)
+                yield details(keys, document[~frequent], words.hashes[~frequent], None)
     return rows
 
 
 def score_documents(docs: DataFrame, learn_from: Column, frequent_share: float = 1e-6,
-                    min_share: float = 5e-6) -> DataFrame:
+                    min_count: int = 10, held: int = 2_000_000) -> DataFrame:
     """Score every document of ``docs`` (``doc_id, text``) with a tree grown from
     the rows where ``learn_from`` holds (null counts as false).
 
@@ -261,7 +264,8 @@ def score_documents(docs: DataFrame, learn_from: Column, frequent_share: float =
     ``score`` (under the tree).  A null text counts as empty, which is the end
     mark alone.  Words with a share of at least ``frequent_share`` of the
     training tokens (so ``1 / frequent_share`` words at most) are looked up in
-    each task, all others by a join.
+    each task, all others by a join.  So are the ``held`` most frequent rows of the
+    tree and its others.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.coalesce(learn_from, F.lit(False)).alias("learn"))
@@ -272,25 +276,34 @@ def score_documents(docs: DataFrame, learn_from: Column, frequent_share: float =
     total = (n_words or 0) + n_docs
     mass = total + 0.5 * (distinct + (n_docs > 0) + 1)
     common = vocabulary.where(F.col("count") >= frequent_share * total).select("word", "count").toArrow()
-    words, counts = common["word"].to_numpy(), common["count"].to_numpy()
-    root = dict(zip(words.tolist(), ((counts + 0.5) / mass).tolist(), strict=True)) | {1: (n_docs + 0.5) / mass}
-    tree = grow(learned, root, total, min_share) if n_docs else SuffixTree()
-    order = np.argsort(words.view(np.uint64))
+    marks = docs.sparkSession.createDataFrame([(int(_END), n_docs), (int(_START), n_docs)], "word long, count long")
+    units = vocabulary.union(marks).select(F.col("word").alias("gram"), "count", ((F.col("count") + 0.5) / mass).alias("p"))
+    tree = stored(grow(learned, units, total, min_count), "suffix-tree")
+    # the smallest power of two that few enough rows reach
+    sizes = tree.groupBy(F.floor(F.log2("count")).alias("power")).count().orderBy(F.desc("power")).collect()
+    within = np.cumsum([r["count"] for r in sizes]) <= held
+    least = 2 ** int(min((r.power for r, fits in zip(sizes, within, strict=True) if fits), default=62))
+    often = tree.where(F.col("count") >= least).select("key", "change").toArrow()
+    others = tree.where(F.col("count") < least).select("key", "change")
+    lookup = _Lookup(*_sorted_columns(common), *_sorted_columns(often), None if within.all() else KeyFilter.of(others))
     parts = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).mapInArrow(
-        _score_rows(tree, words.view(np.uint64)[order], counts[order]),
-        "doc_id long, learn boolean, row_key long, word long, times long, frequent long, "
-        "frequent_log double, change double")
+        _score_rows(lookup), "doc_id long, learn boolean, row_key long, word long, times long, frequent long, "
+                             "frequent_log double, change double")
     rare = (vocabulary.where(F.col("count") < frequent_share * total)
-            .select(F.col("word").alias("rare_word"), "count"))
+            .select(F.col("word").alias("key"), "count", F.lit(0.0).alias("added")))
+    if lookup.others:
+        rare = rare.union(others.select("key", F.lit(None).cast("long"), "change"))
     whole = F.col("change").isNotNull()
-    log = F.when(whole, F.col("frequent_log")).otherwise(F.log10(F.coalesce("count", F.lit(0)) + 0.5) * F.col("times"))
-    known = F.when(whole, F.col("frequent")).when(F.col("count").isNotNull(), F.col("times"))
+    is_word = F.col("frequent_log").isNull()
+    log = F.when(is_word, F.log10(F.coalesce("count", F.lit(0)) + 0.5) * F.col("times")).otherwise(F.col("frequent_log"))
+    known = F.when(whole, F.col("frequent")).when(is_word & F.col("count").isNotNull(), F.col("times"))
+    change = F.when(whole, F.col("change")).otherwise(F.coalesce("added", F.lit(0.0)) * F.col("times"))
     # equal rows share a key: their sums are divided by the number of copies,
     # and each copy gets its row back
-    sums = (parts.join(rare, (F.col("word") == F.col("rare_word")) & ~whole, "left")
+    sums = (parts.join(rare, (F.col("word") == F.col("key")) & ~whole, "left")
             .groupBy("row_key", "doc_id", "learn")
             .agg(F.count("change").alias("copies"), F.sum(F.when(whole, F.col("times"))).alias("words"),
-                 F.sum(known).alias("known"), F.sum(log).alias("log"), F.sum("change").alias("change")))
+                 F.sum(known).alias("known"), F.sum(log).alias("log"), F.sum(change).alias("change")))
     n_tokens = F.expr("words div copies + 1")
     base = F.col("log") / F.col("copies") + float(np.log10(n_docs + 0.5)) - n_tokens * float(np.log10(mass))
     return (sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
