@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collocate.llm.stored import join_totals, stored
-from collocate.llm.word_hashes import HashedWords, grouped_words, hashed_words, short_windows
+from collocate.llm.word_hashes import HashedWords, grouped_words, hashed_words, mix
 
 DEPTH = 3
 _END, _START = np.uint64(1), np.uint64(2)
@@ -71,9 +71,16 @@ def _lines(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
     return line, np.repeat(np.arange(n), np.diff(words.bounds) + 2)
 
 
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from those of all but their last and all but their first word."""
+    return mix(contexts * np.uint64(3) + suffixes)
+
+
 def _sequences(line: np.ndarray, size: int) -> np.ndarray:
     """A key for the ``size`` words from each place on; a single word's is its hash."""
-    return line if size == 1 else short_windows(line, size)
+    for _ in range(size - 1):
+        line = _joined(line[:-1], line[1:])
+    return line
 
 
 def _whole(document: np.ndarray, size: int) -> np.ndarray:
@@ -103,56 +110,43 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _frequent(docs: DataFrame, size: int, min_count: int, total: int, shorter: KeyFilter) -> DataFrame:
-    """``gram, count`` of every sequence of ``size`` words that occurs ``min_count`` times."""
+    """``gram, count, context, suffix`` of every sequence of ``size`` words that occurs
+    ``min_count`` times; the last two are the keys without its last and its first word."""
     parts = total // _COUNTED + 1
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in grouped_words(batch.column("text"), fold_case=True):
                 line, document = _lines(words)
-                likely = shorter.has(_sequences(line, size - 1))
-                found, counts = np.unique(_sequences(line, size)[likely[:-1] & likely[1:] & _whole(document, size)],
-                                          return_counts=True)
+                keys = _sequences(line, size - 1)
+                likely = shorter.has(keys)
+                at = np.flatnonzero(likely[:-1] & likely[1:] & _whole(document, size))
+                found, first, counts = np.unique(_joined(keys[at], keys[at + 1]), return_index=True, return_counts=True)
+                at = at[first]
                 part = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                own, first = np.unique(part, return_index=True)
-                pack = lambda values, first=first: pa.array(
-                    [x.tobytes() for x in np.split(values, first[1:])][:len(first)], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(own), pack(found), pack(counts.astype(np.uint32))],
-                                                 ["part", "grams", "counts"])
+                own, start = np.unique(part, return_index=True)
+                # equal contexts side by side compress well
+                rows = [r[np.argsort(keys[at[r]])] for r in np.split(np.arange(len(at)), start[1:])[:len(own)]]
+                pack = lambda values, rows=rows: pa.array([values[r].tobytes() for r in rows], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own), pack(keys[at]), pack(keys[at + 1]), pack(counts.astype(np.uint32))],
+                    ["part", "contexts", "suffixes", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        grams, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("counts", np.uint32)))
-        order = np.argsort(grams, kind="stable")
+        contexts, suffixes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (
+            ("contexts", np.uint64), ("suffixes", np.uint64), ("counts", np.uint32)))
+        grams = _joined(contexts, suffixes)
+        order = np.argsort(grams)
         grams = grams[order]
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
         sums = np.add.reduceat(counts[order].astype(np.int64), first)
         often = sums >= min_count
-        return pa.table({"gram": grams[first][often].view(np.int64), "count": sums[often]})
-
-    return (docs.select("text").mapInArrow(slices, "part long, grams binary, counts binary")
-            .groupBy("part").applyInArrow(add, "gram long, count long"))
-
-
-def _parts_of(docs: DataFrame, frequent: KeyFilter) -> DataFrame:
-    """``gram, context, suffix``: frequent sequences without their last and without their first word."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.uint64)
-        for batch in batches:
-            for words in grouped_words(batch.column("text"), fold_case=True):
-                line, document = _lines(words)
-                for size in range(2, DEPTH + 2):
-                    grams, shorter = _sequences(line, size), _sequences(line, size - 1)
-                    at = np.flatnonzero(_whole(document, size))
-                    at = at[frequent.has(grams[at])]
-                    found, first = np.unique(grams[at], return_index=True)
-                    new = ~_find(seen, found)[1]
-                    found, at = found[new], at[first[new]]
-                    # repeats do no harm, so what was seen may be forgotten
-                    seen = np.sort(np.concatenate([seen if len(seen) < _COUNTED else seen[:0], found]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x.view(np.int64)) for x in (found, shorter[at], shorter[at + 1])], ["gram", "context", "suffix"])
+        one = order[first[often]]
+        return pa.table({"gram": grams[first[often]].view(np.int64), "count": sums[often],
+                         "context": contexts[one].view(np.int64), "suffix": suffixes[one].view(np.int64)})
 
-    return docs.select("text").mapInArrow(rows, "gram long, context long, suffix long").dropDuplicates(["gram"])
+    return (docs.select("text").mapInArrow(slices, "part long, contexts binary, suffixes binary, counts binary")
+            .groupBy("part").applyInArrow(add, "gram long, count long, context long, suffix long"))
 
 
 def grow(docs: DataFrame, words: DataFrame, total: int, min_count: int = 10, min_bits: float = 30.0,
@@ -163,16 +157,10 @@ def grow(docs: DataFrame, words: DataFrame, total: int, min_count: int = 10, min
     ``words`` has ``gram, count, p`` of every word and mark.  A single word's key as
     a context is the complement of its hash.
     """
-    frequent, shorter = [], KeyFilter.of(words.where(F.col("count") >= min_count).select("gram"))
-    everything = np.zeros_like(shorter.bits)
+    tree, level, shorter = None, words, words.where(F.col("count") >= min_count)
     for size in range(2, DEPTH + 2):
-        frequent.append(stored(_frequent(docs, size, min_count, total, shorter), "frequent-sequences"))
-        shorter = KeyFilter.of(frequent[-1])
-        everything |= shorter.bits
-    parts = stored(_parts_of(docs, KeyFilter(everything)), "sequence-parts")
-    tree, level = None, words
-    for size, counted in enumerate(frequent, 2):
-        rows = (counted.join(parts, "gram")
+        shorter = stored(_frequent(docs, size, min_count, total, KeyFilter.of(shorter.select("gram"))), "frequent-sequences")
+        rows = (shorter
                 .join(level.select(F.col("gram").alias("suffix"), F.col("p").alias("before")), "suffix")
                 .join(level.select(F.col("gram").alias("context"), F.col("count").alias("total")), "context")
                 .withColumn("own", (F.col("count") - discount) / F.col("total")))
@@ -240,7 +228,8 @@ def _score_rows(known: _Lookup):
                 change = np.zeros(n)
                 for size in range(1, DEPTH + 2):
                     whole = _whole(owner, size)
-                    grams, of = (~line if size == 1 else _sequences(line, size))[whole], owner[:len(whole)][whole]
+                    line = line if size == 1 else _sequences(line, 2)
+                    grams, of = (~line if size == 1 else line)[whole], owner[:len(whole)][whole]
                     place, hit = _find(known.keys, grams)
                     change += np.bincount(of[hit], known.changes[place[hit]], n)
                     if known.others:
