@@ -35,6 +35,14 @@ def test_spelling_variants_equal_a_full_comparison(spark):
         spelling_variants(spark.createDataFrame([("a", 1)], "word string, uses long"), ratio=1)
 
 
+def test_spelling_variants_of_very_long_words_take_no_square_of_their_length(spark):
+    # every pattern written out would be ten thousand million letters
+    long = "".join(random.Random(7).choices("abcdefgh", k=100_000))
+    words = [(long, 900), (long[:70_000] + "z" + long[70_001:], 2), (long[:5] + long[6:], 3), (long[::-1], 1)]
+    got = {r.word: r.suggestion for r in spelling_variants(spark.createDataFrame(words, "word string, uses long")).collect()}
+    assert got == {words[1][0]: long, words[2][0]: long}
+
+
 def direct_bursts(uses, totals):
     """Every choice of states tried in turn."""
     usual, steps = sum(uses) / sum(totals), len(totals)
