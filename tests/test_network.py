@@ -8,7 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from collocate.operators import joins
+from collocate.operators import joins, network
+from collocate.operators.graph import connected_components
 from collocate.operators.network import central_words, word_communities, word_senses, word_triangles
 
 SCHEMA = "decade int, w1 string, w2 string, pmi double"
@@ -84,3 +85,10 @@ def test_circles_of_partners(spark, scores):
                 left -= circle
                 want |= {(decade, word, p): (min(circle), len(circle)) for p in circle}
     assert got == want
+
+
+def test_circles_exchange_numbers_instead_of_words(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(network, "connected_components", lambda edges: seen.append(edges.dtypes) or connected_components(edges))
+    rows = word_senses(spark.createDataFrame(planted_groups([4, 3]), SCHEMA)).collect()
+    assert rows and seen == [[("src", "bigint"), ("dst", "bigint")]]
