@@ -7,8 +7,8 @@
   number of groups, so map-side aggregation shrinks the shuffle to the
   sketch's own size; estimates never undercount.
 * Heavy words: a word holding a share ``phi`` of a decade's weight holds at
-  least that share inside some task's input, so each task proposes only
-  words above ``phi`` of its own weight (at most ``1/phi`` per decade); a
+  least that share inside some task's input, so each task proposes at most
+  ``1/phi`` words per decade, which include all above ``phi`` of its own weight; a
   second pass counts just those candidates exactly.
 * PMI quantiles: ``percentile_approx`` per decade.
 * Sampling: a per-record hash decides membership, so the same seed gives
@@ -80,22 +80,29 @@ def word_weights(pairs: DataFrame) -> DataFrame:
 
 
 def _local_heavy(phi: float):
-    """Per task: the words holding at least ``phi`` of the task's own
-    weight in a decade, plus one row per decade (word NULL) carrying the
-    task's total weight there."""
+    """Per task: at most ``1/phi`` words a decade, with every word among them that holds at least
+    ``phi`` of the task's own weight there, plus one row per decade (word NULL) carrying the task's
+    total weight.
+
+    Batches are added up one after the other.  Where more words are left, all lose the weight of the first
+    one too many (Misra and Gries), which never removes a heavy word and bounds the task's memory."""
+    kept_words = math.ceil(1 / phi)
+
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        frame = pd.concat(parts, ignore_index=True)
-        sums = frame.groupby(["decade", "word"], sort=False)["occurrences"].sum().reset_index()
-        totals = sums.groupby("decade", sort=False)["occurrences"].sum()
-        heavy = sums.loc[sums["occurrences"] >= phi * sums["decade"].map(totals),
-                         ["decade", "word", "occurrences"]]
-        per_decade = pd.DataFrame({"decade": totals.index, "word": None,
-                                   "occurrences": totals.to_numpy()})
-        yield pd.concat([heavy, per_decade], ignore_index=True).rename(
-            columns={"occurrences": "weight"})
+        add_up = lambda frames, keys: pd.concat(frames).groupby(keys, sort=False)["weight"].sum().reset_index()
+        sums = totals = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            batch = batch.rename(columns={"occurrences": "weight"})
+            totals = add_up([totals, batch[["decade", "weight"]]], ["decade"])
+            sums = add_up([sums, batch], ["decade", "word"]).sort_values("weight", ascending=False)
+            place = sums.groupby("decade").cumcount()
+            excess = sums[place == kept_words].set_index("decade")["weight"]
+            sums["weight"] -= excess.reindex(sums["decade"], fill_value=0).to_numpy()
+            sums = sums[(place < kept_words) & (sums["weight"] > 0)]
+        if totals is not None:
+            yield pd.concat([sums, totals.assign(word=None)], ignore_index=True)[["decade", "word", "weight"]]
     return propose
 
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import weakref
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +128,23 @@ def test_heavy_words_bounds(spark, small_pairs):
             assert r.c <= heavy[(r.decade, r.word)] <= r.c + 0.005 * w
 
 
+def test_heavy_word_proposals_keep_no_earlier_batches():
+    seen = []
+
+    def batches():
+        for i in range(30):
+            assert sum(ref() is not None for ref in seen) <= 2
+            rare = pd.DataFrame({"decade": 1950, "word": [f"rare{i}x{j}" for j in range(500)], "occurrences": 1})
+            rare.loc[:9, "word"] = "often"
+            seen.append(weakref.ref(rare))
+            yield rare
+            del rare
+
+    (found,) = sketches._local_heavy(0.01)(batches())
+    assert found[found["word"].isna()]["weight"].tolist() == [15_000]
+    assert "often" in set(found["word"]) and len(found) <= 101
+
+
 def test_pmi_quantiles_rank_bound(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     scores = jobs.score_corpus(spark, folder)
