@@ -34,6 +34,14 @@ def current_rows(landed: DataFrame) -> DataFrame:
                     "cur.loaded_at", "versions"))
 
 
+def current_counts(landed: DataFrame) -> DataFrame:
+    """``(ngram, year, occurrences, loaded_at)`` of the current rows: what counting needs of
+    them, so that no other column is exchanged."""
+    latest = F.max(F.struct("loaded_at", "occurrences")).alias("cur")
+    return (landed.where(F.col("year").isNotNull()).groupBy("ngram", "year").agg(latest)
+            .select("ngram", "year", "cur.occurrences", "cur.loaded_at"))
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts

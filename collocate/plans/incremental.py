@@ -25,12 +25,21 @@ from pyspark.sql import functions as F
 
 from collocate import fs
 from collocate.functions.text import decade_of
-from collocate.operators.cleaning import StopWords, document_ngrams, pair_rows
+from collocate.operators.cleaning import (
+    StopWords,
+    canonical_pairs,
+    context_pairs,
+    document_ngrams,
+    document_tokens,
+    keep_pairable,
+    pair_rows,
+    without_stop_words,
+)
 from collocate.operators.counting import count_pairs, count_words, totals_from_word_counts
-from collocate.operators.joins import bounded_broadcast
-from collocate.operators.landed import current_rows, newer, valid_rows
+from collocate.operators.joins import bounded_broadcast, is_small
+from collocate.operators.landed import current_counts, newer, valid_rows
 from collocate.operators.scoring import SCORE_COLUMNS, score_pairs
-from collocate.session import materialize
+from collocate.session import write_out
 from collocate.sources.records import MIN_YEAR
 from collocate.sources.stages import PAIR_COUNTS_SCHEMA, SCORES_SCHEMA
 
@@ -43,22 +52,22 @@ def rows_to_pairs(rows: DataFrame, stop_words: StopWords, min_year: int = MIN_YE
 
 
 def score_rows(rows: DataFrame, stop_words: StopWords, min_year: int = MIN_YEAR) -> DataFrame:
-    """Score typed rows: pair counts are materialized once, then word counts
+    """Score typed rows: pair counts are stored once, then word counts
     and totals are derived from them and attached."""
-    return score_pair_counts(materialize(count_pairs(rows_to_pairs(rows, stop_words, min_year))))
+    return score_pair_counts(write_out(count_pairs(rows_to_pairs(rows, stop_words, min_year)), "pair_counts"))
 
 
 def score_pair_counts(pair_counts: DataFrame) -> DataFrame:
-    """Score stored or materialized pair counts; word counts are computed
+    """Score stored pair counts; word counts are computed
     once and reused by both lookups and the totals."""
-    word_counts = materialize(count_words(pair_counts))
+    word_counts = write_out(count_words(pair_counts), "word_counts")
     return score_pairs(pair_counts, word_counts, totals_from_word_counts(word_counts))
 
 
 def score_landed(landed: DataFrame, stop_words: StopWords, min_year: int = MIN_YEAR) -> DataFrame:
     """Scores of the landed corpus: invalid rows dropped, the current
     delivery kept per ``(ngram, year)``, then scored like raw records."""
-    return score_rows(current_rows(valid_rows(landed)), stop_words, min_year)
+    return score_rows(current_counts(valid_rows(landed)), stop_words, min_year)
 
 
 def score_documents(docs: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -67,8 +76,12 @@ def score_documents(docs: DataFrame, stop_words: StopWords) -> DataFrame:
     Languages take the place of decades; a NULL language is one of its own."""
     # joins drop NULL keys, so languages are marked and a missing one is empty text
     lang = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("decade")
-    ngrams = docs.select(lang, F.explode(document_ngrams(F.col("text"))).alias("ngram"), F.lit(1).cast("bigint").alias("occurrences"))
-    scores = score_pair_counts(materialize(count_pairs(pair_rows(ngrams, stop_words))))
+    # a short stop list is looked up once a token, not once for each n-gram that holds it
+    blank, table = ((), stop_words) if isinstance(stop_words, DataFrame) else (stop_words, ())
+    ngrams = docs.select(lang, F.explode(document_ngrams(document_tokens(F.col("text")), blank)).alias("tokens"),
+                         F.lit(1).cast("bigint").alias("occurrences"))
+    words = keep_pairable(without_stop_words(ngrams, F.col("tokens"), table))
+    scores = score_pair_counts(write_out(count_pairs(canonical_pairs(context_pairs(words))), "pair_counts"))
     return scores.select(F.when(F.col("decade") != "", F.substr("decade", F.lit(2))).alias("lang"),
                          "w1", "w2", "c12", "c1", "c2", "n", "pmi")
 
@@ -170,7 +183,7 @@ def build_state(landed: DataFrame, stop_words: StopWords, state: LandedState) ->
     """First state: current valid rows of ``landed`` and their pair counts."""
     spark = landed.sparkSession
     version = f"0-{uuid.uuid4().hex[:8]}"
-    cur = (current_rows(valid_rows(landed))
+    cur = (current_counts(valid_rows(landed))
            .select("ngram", "year", "occurrences", "loaded_at", decade_of("year").alias("decade")))
     _append_version(cur, state.current_table, version)
     cur = _read_live(spark, state.current_table, CURRENT_COLUMNS,
@@ -201,22 +214,24 @@ def merge_batch(batch: DataFrame, stop_words: StopWords, state: LandedState) ->
     reaches are read and rewritten."""
     spark = batch.sparkSession
     manifest = state.manifest(spark)
-    incoming = materialize(current_rows(valid_rows(batch))
-                           .select("ngram", "year", "occurrences", "loaded_at",
-                                   decade_of("year").alias("decade")))
+    incoming = write_out(current_counts(valid_rows(batch))
+                         .select("ngram", "year", "occurrences", "loaded_at",
+                                 decade_of("year").alias("decade")), "incoming")
     batch_decades = set(_written_decades(incoming))
-    # only the stored rows that the batch delivers again take part in the comparison
-    old_cur = _live_current(spark, state, manifest, batch_decades).join(
-        bounded_broadcast(incoming.select("ngram", "year")), ["ngram", "year"], "left_semi")
+    old_cur = _live_current(spark, state, manifest, batch_decades)
+    keys = incoming.select("ngram", "year")
+    if is_small(keys):
+        # only the stored rows that the batch delivers again are exchanged for the comparison
+        old_cur = old_cur.join(F.broadcast(keys), ["ngram", "year"], "left_semi")
 
     b, s = incoming.alias("b"), old_cur.alias("s")
     compared = b.join(s, ["ngram", "year"], "left")
-    changed = materialize(compared.where(newer(
+    changed = write_out(compared.where(newer(
         F.col("b.loaded_at"), F.col("b.occurrences"),
         F.col("s.loaded_at"), F.col("s.occurrences"))).select(
         "ngram", "year", F.col("b.decade").alias("decade"),
         F.col("b.occurrences").alias("new_occ"), F.col("b.loaded_at").alias("new_loaded"),
-        F.col("s.occurrences").alias("old_occ")))
+        F.col("s.occurrences").alias("old_occ")), "changed")
     return _apply_changes(changed, stop_words, state, manifest)
 
 
@@ -229,12 +244,12 @@ def withdraw_loads(landed: DataFrame, since: Column, until: Column, stop_words:
     spark = landed.sparkSession
     manifest = state.manifest(spark)
     inside = (F.col("loaded_at") >= since) & (F.col("loaded_at") < until)
-    faulty = materialize(_live_current(spark, state, manifest).where(inside)
-                         .select("ngram", "year", "decade", F.col("occurrences").alias("old_occ")))
+    faulty = write_out(_live_current(spark, state, manifest).where(inside)
+                       .select("ngram", "year", "decade", F.col("occurrences").alias("old_occ")), "faulty")
     others = valid_rows(landed).where(~inside).join(bounded_broadcast(faulty.select("ngram", "year")), ["ngram", "year"], "left_semi")
-    before = current_rows(others).select("ngram", "year", F.col("occurrences").alias("new_occ"), F.col("loaded_at").alias("new_loaded"))
-    changed = materialize(faulty.join(before, ["ngram", "year"], "left")
-                          .select("ngram", "year", "decade", "new_occ", "new_loaded", "old_occ"))
+    before = current_counts(others).select("ngram", "year", F.col("occurrences").alias("new_occ"), F.col("loaded_at").alias("new_loaded"))
+    changed = write_out(faulty.join(before, ["ngram", "year"], "left")
+                        .select("ngram", "year", "decade", "new_occ", "new_loaded", "old_occ"), "changed")
     return _apply_changes(changed, stop_words, state, manifest)
 
 
@@ -249,8 +264,8 @@ def _apply_changes(changed: DataFrame, stop_words: StopWords, state: LandedState
     added = present.select("ngram", "year", F.col("new_occ").alias("occurrences"))
     removed = (changed.where(F.col("old_occ").isNotNull())
                .select("ngram", "year", (-F.col("old_occ")).alias("occurrences")))
-    delta = materialize(count_pairs(rows_to_pairs(added.unionByName(removed), stop_words))
-                        .where(F.col("c12") != 0))
+    delta = write_out(count_pairs(rows_to_pairs(added.unionByName(removed), stop_words))
+                      .where(F.col("c12") != 0), "delta")
 
     cur_decades = set(_written_decades(changed))
     pair_decades = set(_written_decades(delta))

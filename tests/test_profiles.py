@@ -93,3 +93,14 @@ def test_document_scores_per_language(spark):
         n = sum(c for (lang, *_), c in pairs.items() if lang == r.lang)
         assert (r.c1, r.c2, r.n) == (ends[r.lang, r.w1], ends[r.lang, r.w2], n)
         assert abs(r.pmi - math.log(r.c12 * n / r.c1 / r.c2)) < 1e-9
+
+
+def test_document_tokens_are_cleaned_once_and_keep_their_places(spark):
+    from collocate.operators.cleaning import document_ngrams, document_tokens
+
+    docs = spark.createDataFrame([("It's 12 Red\n-- fox the den",), ("too short",), (None,)], "text string")
+    tokens = document_tokens(docs.text)
+    got = docs.select(tokens.alias("tokens"), document_ngrams(tokens, ["the"]).alias("ngrams")).collect()
+    assert got[0].tokens == ["its", "", "red", "", "fox", "the", "den"]
+    assert got[0].ngrams == [["its", "red", "fox"], ["red", "fox"], ["red", "fox", "den"]]
+    assert not got[1].ngrams and not got[2].ngrams
