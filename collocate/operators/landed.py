@@ -34,12 +34,33 @@ def current_rows(landed: DataFrame) -> DataFrame:
                     "cur.loaded_at", "versions"))
 
 
-def current_counts(landed: DataFrame) -> DataFrame:
-    """``(ngram, year, occurrences, loaded_at)`` of the current rows: what counting needs of
-    them, so that no other column is exchanged."""
-    latest = F.max(F.struct("loaded_at", "occurrences")).alias("cur")
-    return (landed.where(F.col("year").isNotNull()).groupBy("ngram", "year").agg(latest)
-            .select("ngram", "year", "cur.occurrences", "cur.loaded_at"))
+YEARS = "array<struct<year: int, loaded_at: timestamp, occurrences: bigint>>"
+
+
+def ten_years(year: Column | str = "year") -> Column:
+    """The first of the ten years that share a row of :func:`current_years`."""
+    return F.floor((F.col(year) if isinstance(year, str) else year) / 10) * 10
+
+
+def current_years(landed: DataFrame) -> DataFrame:
+    """The current rows, one row per n-gram and ten years: ``(ngram, decade, years, again)``.
+
+    An n-gram's text is exchanged and stored once for all its years of a decade.  Each year has a maximum of
+    its own, so partial aggregation leaves ten deliveries a row at most, however often a key is delivered.
+    ``again`` is false if no year was delivered more than once."""
+    place, delivery = F.pmod("year", F.lit(10)), F.struct("loaded_at", "occurrences")
+    latest = [F.max(F.when(place == i, delivery)).alias(f"year_{i}") for i in range(10)]
+    year = lambda i: F.when(F.col(f"year_{i}").isNotNull(), F.struct(
+        (F.col("decade") + i).cast("int").alias("year"), f"year_{i}.loaded_at", f"year_{i}.occurrences"))
+    return (landed.where(F.col("year").isNotNull()).groupBy("ngram", ten_years().alias("decade"))
+            .agg(*latest, F.count("*").alias("deliveries"))
+            .select("ngram", "decade", F.array_compact(F.array(*map(year, range(10)))).cast(YEARS).alias("years"), "deliveries")
+            .select("ngram", "decade", "years", (F.col("deliveries") > F.size("years")).alias("again")))
+
+
+def latest_of_each_year(years: Column) -> Column:
+    """Of deliveries ``(year, loaded_at, occurrences)`` the current one of every year, in order."""
+    return F.array_sort(F.array_distinct(F.filter(years, lambda a: ~F.exists(years, lambda b: (a["year"] == b["year"]) & (a < b)))))
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -69,9 +90,3 @@ def landed_rows_audit(landed: DataFrame) -> DataFrame:
                  F.sum(cnt - 1).cast("bigint").alias("repeats"),
                  F.sum(F.when(F.col("loaded_at") < F.col("latest"), cnt).otherwise(0))
                  .cast("bigint").alias("superseded")))
-
-
-def newer(a_loaded: Column, a_occ: Column, b_loaded: Column, b_occ: Column) -> Column:
-    """True when row a replaces row b (later load, then larger count)."""
-    return (b_loaded.isNull() | (a_loaded > b_loaded)
-            | ((a_loaded == b_loaded) & (a_occ > b_occ)))

@@ -1,13 +1,15 @@
 """Scoring landed rows, and keeping stored counts and scores current as new
 deliveries arrive.
 
-State holds the current row of every ``(ngram, year)`` and the pair counts
-those rows produce, both partitioned by ``(decade, version)``.  A small
-manifest names each decade's live version, and a marker file names the live
+State holds the current row of every ``(ngram, year)``, together for the years of a
+decade, and the pair counts those rows produce, both partitioned by ``(decade, version)``.
+A small manifest names each decade's live versions, and a marker file names the live
 manifest, so a merge that fails half-way leaves the previous state intact.
 A merge reads only the decades the batch reaches, withdraws the
-contribution of every replaced row, adds the replacement's, appends new
-versions for the decades that changed, and switches the manifest last.  Re-applying a batch changes nothing, because a
+contribution of every replaced row, adds the replacement's, and switches the manifest last.
+Of the current rows it writes only those of n-grams that changed, as one more version, and the latest
+version of an n-gram counts; a decade with many versions is written anew.  Pair counts have one live version.
+Re-applying a batch changes nothing, because a
 row only replaces a strictly older (or smaller, at equal load time) one.
 The manifest also names the pair-count version that each decade's scores were
 computed from.  A refresh rescores exactly the decades where the two differ, so
@@ -18,10 +20,12 @@ from __future__ import annotations
 
 import functools
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from collocate import fs
 from collocate.functions.text import decade_of
@@ -36,8 +40,8 @@ from collocate.operators.cleaning import (
     without_stop_words,
 )
 from collocate.operators.counting import count_pairs, count_words, totals_from_word_counts
-from collocate.operators.joins import bounded_broadcast, is_small
-from collocate.operators.landed import current_counts, newer, valid_rows
+from collocate.operators.joins import is_small
+from collocate.operators.landed import YEARS, current_years, latest_of_each_year, ten_years, valid_rows
 from collocate.operators.scoring import SCORE_COLUMNS, score_pairs
 from collocate.session import write_out
 from collocate.sources.records import MIN_YEAR
@@ -67,7 +71,19 @@ def score_pair_counts(pair_counts: DataFrame) -> DataFrame:
 def score_landed(landed: DataFrame, stop_words: StopWords, min_year: int = MIN_YEAR) -> DataFrame:
     """Scores of the landed corpus: invalid rows dropped, the current
     delivery kept per ``(ngram, year)``, then scored like raw records."""
-    return score_rows(current_counts(valid_rows(landed)), stop_words, min_year)
+    pairs = _pairs_of_decades(current_years(valid_rows(landed)), _counted("years", min_year), stop_words)
+    return score_pair_counts(write_out(count_pairs(pairs), "pair_counts"))
+
+
+def _counted(years: str, min_year: int = MIN_YEAR) -> Column:
+    """The occurrences in ``years`` from ``min_year`` on."""
+    return F.aggregate(F.filter(years, lambda y: y["year"] >= min_year), F.lit(0).cast("bigint"), lambda total, y: total + y["occurrences"])
+
+
+def _pairs_of_decades(rows: DataFrame, occurrences: Column, stop_words: StopWords) -> DataFrame:
+    """Weighted canonical pairs of ``(ngram, decade)`` rows, each split into words once for all its years."""
+    usable = rows.select("ngram", F.col("decade").cast("int").alias("decade"), occurrences.alias("occurrences"))
+    return pair_rows(usable.where("occurrences != 0"), stop_words)
 
 
 def score_documents(docs: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -139,17 +155,17 @@ def _read_live(spark: SparkSession, path: str, schema: str,
                live: list[tuple[int, str]]) -> DataFrame:
     """The live ``(decade, version)`` partitions of a table; the predicate is
     on partition columns only, so other partitions are never read."""
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).names
     if not live or not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
     keep = functools.reduce(lambda a, b: a | b, [
         (F.col("decade") == d) & (F.col("version") == v) for d, v in live])
-    return (spark.read.schema(schema + ", version string").parquet(path)
+    return (spark.read.schema(schema if "version" in names else schema + ", version string").parquet(path)
             .where(keep).select(*names))
 
 
 def _append_version(df: DataFrame, path: str, version: str) -> None:
-    (df.withColumn("version", F.lit(version)).write.mode("append")
+    (df.withColumn("version", F.lit(version)).write.mode("append").option("compression", "zstd")
      .partitionBy("decade", "version").parquet(path))
 
 
@@ -165,13 +181,20 @@ def _written_decades(df: DataFrame) -> list[int]:
     return sorted(r.decade for r in df.select("decade").distinct().collect())
 
 
-CURRENT_COLUMNS = ("ngram string, year int, occurrences bigint, loaded_at timestamp, "
-                   "decade int")
+# ``counted``: what the n-gram's row of the version before contributed to the pair counts
+CURRENT_COLUMNS = f"ngram string, years {YEARS}, again boolean, counted bigint, decade bigint"
+# live versions of a decade's current rows beyond which they are written anew as one
+MOST_VERSIONS = 8
 
 
 def _live_current(spark: SparkSession, state: LandedState, manifest, decades=None) -> DataFrame:
+    """``(ngram, decade, years, again)``: the latest version of every n-gram's current rows."""
     live = [(d, v) for t, d, v in manifest if t == "current" and (decades is None or d in decades)]
-    return _read_live(spark, state.current_table, CURRENT_COLUMNS, live)
+    if len(live) == len({d for d, _ in live}):
+        return _read_live(spark, state.current_table, CURRENT_COLUMNS, live).drop("counted")
+    rows = _read_live(spark, state.current_table, CURRENT_COLUMNS + ", version string", live)
+    number = F.substring_index("version", "-", 1).cast("bigint")
+    return rows.groupBy("ngram", "decade").agg(F.max_by("years", number).alias("years"), F.max("again").alias("again"))
 
 
 def _live_pairs(spark: SparkSession, state: LandedState, manifest, decades=None) -> DataFrame:
@@ -183,12 +206,10 @@ def build_state(landed: DataFrame, stop_words: StopWords, state: LandedState) ->
     """First state: current valid rows of ``landed`` and their pair counts."""
     spark = landed.sparkSession
     version = f"0-{uuid.uuid4().hex[:8]}"
-    cur = (current_counts(valid_rows(landed))
-           .select("ngram", "year", "occurrences", "loaded_at", decade_of("year").alias("decade")))
-    _append_version(cur, state.current_table, version)
+    _append_version(current_years(valid_rows(landed)).withColumn("counted", F.lit(0).cast("bigint")), state.current_table, version)
     cur = _read_live(spark, state.current_table, CURRENT_COLUMNS,
                      [(d, version) for d in _all_decades(spark, state.current_table, version)])
-    _append_version(count_pairs(rows_to_pairs(cur, stop_words)), state.pairs_table, version)
+    _append_version(count_pairs(_pairs_of_decades(cur, _counted("years"), stop_words)), state.pairs_table, version)
     manifest = ([("current", d, version) for d in _all_decades(spark, state.current_table, version)]
                 + [("pairs", d, version) for d in _all_decades(spark, state.pairs_table, version)])
     _write_manifest(spark, state, 0, manifest)
@@ -208,31 +229,29 @@ def load_pair_counts(spark: SparkSession, state: LandedState) -> DataFrame:
     return _live_pairs(spark, state, state.manifest(spark))
 
 
+def _near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose n-gram and decade are not in ``keys``, so that the exact join
+    that follows exchanges little.  Hashes are compared, as they fit a broadcast where the texts would not."""
+    key = F.xxhash64("ngram", "decade").alias("key")
+    keys = keys.select(key)
+    return rows.withColumn("key", key).join(F.broadcast(keys), "key", "left_semi").drop("key") if is_small(keys) else rows
+
+
 def merge_batch(batch: DataFrame, stop_words: StopWords, state: LandedState) -> DataFrame:
     """Apply a batch of landed rows; returns the pair-count changes
     ``(decade, w1, w2, c12)`` (non-zero only).  Only the decades the batch
-    reaches are read and rewritten."""
+    reaches are read."""
     spark = batch.sparkSession
     manifest = state.manifest(spark)
-    incoming = write_out(current_counts(valid_rows(batch))
-                         .select("ngram", "year", "occurrences", "loaded_at",
-                                 decade_of("year").alias("decade")), "incoming")
-    batch_decades = set(_written_decades(incoming))
-    old_cur = _live_current(spark, state, manifest, batch_decades)
-    keys = incoming.select("ngram", "year")
-    if is_small(keys):
-        # only the stored rows that the batch delivers again are exchanged for the comparison
-        old_cur = old_cur.join(F.broadcast(keys), ["ngram", "year"], "left_semi")
-
-    b, s = incoming.alias("b"), old_cur.alias("s")
-    compared = b.join(s, ["ngram", "year"], "left")
-    changed = write_out(compared.where(newer(
-        F.col("b.loaded_at"), F.col("b.occurrences"),
-        F.col("s.loaded_at"), F.col("s.occurrences"))).select(
-        "ngram", "year", F.col("b.decade").alias("decade"),
-        F.col("b.occurrences").alias("new_occ"), F.col("b.loaded_at").alias("new_loaded"),
-        F.col("s.occurrences").alias("old_occ")), "changed")
-    return _apply_changes(changed, stop_words, state, manifest)
+    incoming = write_out(current_years(valid_rows(batch)), "incoming")
+    stored = _live_current(spark, state, manifest, set(_written_decades(incoming)))
+    stored = _near_keys(stored, incoming).select("ngram", "decade", F.col("years").alias("old"), F.col("again").alias("old_again"))
+    both = incoming.join(stored, ["ngram", "decade"], "left").withColumn("all", F.concat("years", F.coalesce("old", F.array().cast(YEARS))))
+    replaced = F.exists("all", lambda a: F.exists("all", lambda b: (a["year"] == b["year"]) & (a < b)))
+    changed = both.select("ngram", "decade", "old", "old_again", latest_of_each_year(F.col("all")).alias("years"),
+                          (F.col("again") | replaced | F.coalesce("old_again", F.lit(False))).alias("again"))
+    return _apply_changes(changed.where(~(F.col("years").eqNullSafe(F.col("old")) & F.col("again").eqNullSafe(F.col("old_again")))),
+                          stop_words, state, manifest)
 
 
 def withdraw_loads(landed: DataFrame, since: Column, until: Column, stop_words: StopWords, state: LandedState) -> DataFrame:
@@ -243,57 +262,59 @@ def withdraw_loads(landed: DataFrame, since: Column, until: Column, stop_words:
     one, counts again.  A second call finds no such key and changes nothing."""
     spark = landed.sparkSession
     manifest = state.manifest(spark)
-    inside = (F.col("loaded_at") >= since) & (F.col("loaded_at") < until)
-    faulty = write_out(_live_current(spark, state, manifest).where(inside)
-                       .select("ngram", "year", "decade", F.col("occurrences").alias("old_occ")), "faulty")
-    others = valid_rows(landed).where(~inside).join(bounded_broadcast(faulty.select("ngram", "year")), ["ngram", "year"], "left_semi")
-    before = current_counts(others).select("ngram", "year", F.col("occurrences").alias("new_occ"), F.col("loaded_at").alias("new_loaded"))
-    changed = write_out(faulty.join(before, ["ngram", "year"], "left")
-                        .select("ngram", "year", "decade", "new_occ", "new_loaded", "old_occ"), "changed")
+    inside = lambda loaded_at: (loaded_at >= since) & (loaded_at < until)
+    faulty = write_out(_live_current(spark, state, manifest).where(F.exists("years", lambda y: inside(y["loaded_at"])))
+                       .withColumnRenamed("years", "old"), "faulty")
+    # only what was delivered more than once can have an earlier delivery
+    others = _near_keys(valid_rows(landed).where(~inside(F.col("loaded_at"))).withColumn("decade", ten_years()), faulty.where("again"))
+    gone = F.transform(F.filter("old", lambda y: inside(y["loaded_at"])), lambda y: y["year"])
+    back = F.filter(F.coalesce("before", F.array().cast(YEARS)), lambda y: F.array_contains("gone", y["year"]))
+    changed = (faulty.withColumn("gone", gone)
+               .join(current_years(others).select("ngram", "decade", F.col("years").alias("before")), ["ngram", "decade"], "left")
+               .select("ngram", "decade", "old", "again", F.array_sort(F.concat(F.filter("old", lambda y: ~inside(y["loaded_at"])), back)).alias("years")))
     return _apply_changes(changed, stop_words, state, manifest)
 
 
 def _apply_changes(changed: DataFrame, stop_words: StopWords, state: LandedState, manifest: list) -> DataFrame:
-    """Replace the stored current rows of the keys in ``changed`` and adjust the pair counts.
+    """Store the ``years`` of the n-grams in ``changed`` ``(ngram, decade, old, years, again)`` and adjust the pair counts.
 
-    ``old_occ`` is NULL for a new key, ``new_occ`` for one that disappears."""
+    ``old`` is NULL for a new n-gram; ``years`` is empty for one that disappears."""
     spark = changed.sparkSession
     number = state.live_number(spark)
     version = f"{number + 1}-{uuid.uuid4().hex[:8]}"
-    present = changed.where(F.col("new_occ").isNotNull())
-    added = present.select("ngram", "year", F.col("new_occ").alias("occurrences"))
-    removed = (changed.where(F.col("old_occ").isNotNull())
-               .select("ngram", "year", (-F.col("old_occ")).alias("occurrences")))
-    delta = write_out(count_pairs(rows_to_pairs(added.unionByName(removed), stop_words))
+    counted = F.coalesce(_counted("old"), F.lit(0).cast("bigint")).alias("counted")
+    _append_version(changed.select("ngram", "decade", "years", "again", counted), state.current_table, version)
+    cur_decades = _all_decades(spark, state.current_table, version)
+    stored = _read_live(spark, state.current_table, CURRENT_COLUMNS, [(d, version) for d in cur_decades])
+    delta = write_out(count_pairs(_pairs_of_decades(stored, _counted("years") - F.col("counted"), stop_words))
                       .where(F.col("c12") != 0), "delta")
-
-    cur_decades = set(_written_decades(changed))
+    if not cur_decades:
+        return delta
     pair_decades = set(_written_decades(delta))
-    if cur_decades:
-        keys = bounded_broadcast(changed.select("ngram", "year"))
-        new_cur = (_live_current(spark, state, manifest, cur_decades)
-                   .join(keys, ["ngram", "year"], "left_anti")
-                   .unionByName(present.select("ngram", "year",
-                                               F.col("new_occ").alias("occurrences"),
-                                               F.col("new_loaded").alias("loaded_at"), "decade")))
-        _append_version(new_cur, state.current_table, version)
     if pair_decades:
         new_pairs = (_live_pairs(spark, state, manifest, pair_decades).unionByName(delta)
                      .groupBy("decade", "w1", "w2").agg(F.sum("c12").cast("bigint").alias("c12"))
                      .where(F.col("c12") != 0))
         _append_version(new_pairs, state.pairs_table, version)
-    if cur_decades or pair_decades:
-        written_cur = set(_all_decades(spark, state.current_table, version))
-        written_pairs = set(_all_decades(spark, state.pairs_table, version))
-        kept = [(t, d, v) for t, d, v in manifest
-                if not (t == "current" and d in cur_decades)
-                and not (t == "pairs" and d in pair_decades)]
-        kept += [("current", d, version) for d in sorted(written_cur)]
-        kept += [("pairs", d, version) for d in sorted(written_pairs)]
-        _write_manifest(spark, state, number + 1, kept)
+    written_pairs = _all_decades(spark, state.pairs_table, version) if pair_decades else []
+    kept = [(t, d, v) for t, d, v in manifest if not (t == "pairs" and d in pair_decades)]
+    kept += [("current", d, version) for d in cur_decades] + [("pairs", d, version) for d in written_pairs]
+    _write_manifest(spark, state, number + 1, _fewer_versions(spark, state, kept, f"{version}-whole"))
     return delta
 
 
+def _fewer_versions(spark: SparkSession, state: LandedState, manifest: list, version: str) -> list:
+    """``manifest`` after decades with too many versions of their current rows were written anew as ``version``."""
+    versions = Counter(d for t, d, _ in manifest if t == "current")
+    crowded = {d for d, n in versions.items() if n > MOST_VERSIONS}
+    if not crowded:
+        return manifest
+    whole = _live_current(spark, state, manifest, crowded).where(F.size("years") > 0)
+    _append_version(whole.withColumn("counted", F.lit(0).cast("bigint")), state.current_table, version)
+    written = set(_all_decades(spark, state.current_table, version))
+    return [row for row in manifest if row[0] != "current" or row[1] not in crowded] + [("current", d, version) for d in sorted(crowded & written)]
+
+
 def _versions(manifest: list[tuple[str, int, str]], table: str) -> dict[int, str]:
     return {decade: version for name, decade, version in manifest if name == table}
 

@@ -3,6 +3,7 @@ each checked against an exact or brute-force version."""
 
 from __future__ import annotations
 
+import itertools
 import datetime as dt
 import math
 import os
@@ -274,3 +275,25 @@ def test_sampled_scores_are_a_subset_of_full_counts(spark, data_root):
     assert joined.where(F.col("f.c12").isNull() | (F.col("s.c12") > F.col("f.c12"))).count() == 0
     share = (sampled.agg(F.sum("c12")).first()[0] or 0) / full.agg(F.sum("c12")).first()[0]
     assert 0.05 < share < 0.5
+
+
+def test_merges_store_only_changed_ngrams_and_many_versions_become_one(spark):
+    # Made-up deliveries: a late one, one that replaces a row, repeats, and one n-gram that changes again and again.
+    state = incremental.LandedState(fresh_dir(spark, "versions"))
+    first = [(f"red fox {a}{b}", 1950 + i % 3, 4, 1, 1, T0) for i, (a, b) in enumerate(itertools.product("abcde", "abcde"))]
+    rows = spark.createDataFrame(first, LANDED_SCHEMA)
+    incremental.build_state(rows, STOP, state)
+    for day in range(1, incremental.MOST_VERSIONS + 3):
+        batch = spark.createDataFrame([("red fox aa", 1950, 4 + day, 1, 1, T0 + day * DAY),
+                                       ("red fox ab", 1951, 9, 1, 1, T0 - DAY)], LANDED_SCHEMA)
+        incremental.merge_batch(batch, STOP, state)
+        rows = rows.union(batch)
+        if day == 1:
+            version = [v for t, d, v in state.manifest(spark) if t == "current"][-1]
+            assert spark.read.parquet(f"{state.current_table}/decade=1950/version={version}").count() == 2
+    assert sum(t == "current" for t, _, _ in state.manifest(spark)) < incremental.MOST_VERSIONS
+    pairs = lambda: {(r.decade, r.w1, r.w2): r.c12 for r in incremental.load_pair_counts(spark, state).collect()}
+    assert pairs() == exact_pairs(spark, rows)
+    # the late delivery was never current, and counts once the first load is withdrawn
+    incremental.withdraw_loads(rows, F.lit(T0), F.lit(T0 + DAY), STOP, state)
+    assert pairs() == exact_pairs(spark, rows.where((F.col("loaded_at") < F.lit(T0)) | (F.col("loaded_at") >= F.lit(T0 + DAY))))
