@@ -22,6 +22,8 @@ from collocate.session import materialize
 
 # chance of a Poisson weight of at most 0, 1, 2, ...
 AT_MOST = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(18)])
+# up to so many n-grams of a key are kept themselves instead of its counts
+FEW = 8
 
 
 def poisson_weights(draws: np.ndarray, redraws: int) -> np.ndarray:
@@ -33,8 +35,45 @@ def poisson_weights(draws: np.ndarray, redraws: int) -> np.ndarray:
     return np.hstack([np.ones((len(draws), 1), np.int64), np.searchsorted(AT_MOST, even, "right")])
 
 
-def _redrawn(keys: list[str], redraws: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of each key in every redraw, summed over its neighbouring rows of a batch."""
+def pack(entries: np.ndarray, redraws: int) -> bytes:
+    """A key's ``entries`` (draw, occurrences) as they are if they are few, else its count in every redraw.
+
+    Few entries take less room than the counts, which any task can compute from them."""
+    if len(entries) <= FEW:
+        return b"\0" + entries.tobytes()
+    return _pack_counts((poisson_weights(entries[:, 0].copy(), redraws) * entries[:, 1:]).sum(axis=0))
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in the fewest bytes that hold the largest, after that number of bytes."""
+    width = next(w for w in (1, 2, 4, 8) if int(counts.max()) < 1 << 8 * w)
+    return bytes([width]) + counts.astype(f"u{width}").tobytes()
+
+
+def unpack(packed: list[bytes], owner: np.ndarray, redraws: int) -> np.ndarray:
+    """Counts ``(owners, redraws + 1)``, summed over what :func:`pack` made for each; ``owner`` counts up from 0."""
+    counts = np.zeros((owner[-1] + 1 if len(owner) else 0, redraws + 1), np.int64)
+
+    def add(owner: np.ndarray, rows: np.ndarray) -> None:
+        starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        counts[owner[starts]] += np.add.reduceat(rows, starts, axis=0)
+
+    widths = np.array([p[0] for p in packed], np.uint8)
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        values = b"".join(packed[i][1:] for i in at)
+        if width:
+            add(owner[at], np.frombuffer(values, f"u{width}").reshape(len(at), -1).astype(np.int64))
+            continue
+        entries = np.frombuffer(values, np.int64).reshape(-1, 2)
+        owners = np.repeat(owner[at], [len(packed[i]) // 16 for i in at])
+        for part in (slice(i, i + 4096) for i in range(0, len(entries), 4096)):
+            add(owners[part], poisson_weights(entries[part, 0].copy(), redraws) * entries[part, 1:])
+    return counts
+
+
+def _packed_runs(keys: list[str], redraws: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The packed entries of each key, taken together over its neighbouring rows of a batch."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
@@ -45,32 +84,47 @@ def _redrawn(keys: list[str], redraws: int) -> Callable[[Iterator[pa.RecordBatch
                 code = batch.column(key).dictionary_encode().indices.to_numpy()
                 new[1:] |= code[1:] != code[:-1]
             starts = np.flatnonzero(new)
-            counts = np.add.reduceat(poisson_weights(batch.column("draw").to_numpy(), redraws)
-                                     * batch.column("occurrences").to_numpy()[:, None], starts, axis=0)
-            offsets = np.arange(0, counts.size + 1, redraws + 1, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k).take(pa.array(starts)) for k in keys), pa.ListArray.from_arrays(offsets, counts.ravel())],
-                [*keys, "counts"])
+            entries = np.column_stack([batch.column(c).to_numpy() for c in ("draw", "occurrences")])
+            packed = [pack(entries[i:j], redraws) for i, j in zip(starts, [*starts[1:], len(batch)], strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(starts)) for k in keys), pa.array(packed, pa.binary())],
+                                             [*keys, "counts"])
+    return rows
+
+
+def _joined_parts(redraws: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One packed value for each key from the ``parts`` of it that different tasks or batches packed."""
+    def join(parts: list[bytes]) -> bytes:
+        if len(parts) == 1:
+            return parts[0]
+        if not any(p[0] for p in parts) and sum(len(p) // 16 for p in parts) <= FEW:
+            return b"\0" + b"".join(p[1:] for p in parts)
+        return _pack_counts(unpack(parts, np.zeros(len(parts), np.int64), redraws)[0])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.array([join(p) for p in batch.column("parts").to_pylist()], pa.binary())
+            keys = [c for c in batch.schema.names if c != "parts"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), counts], [*keys, "counts"])
     return rows
 
 
 def _counts_per_redraw(entries: DataFrame, keys: list[str], redraws: int) -> DataFrame:
-    """``keys`` and ``counts``, the key's count in the corpus itself and in every redraw.
+    """``keys`` and ``counts``, the packed count of each key in the corpus itself and in every redraw.
 
     Equal keys are brought together first; Spark splits those with very many n-grams over several
     tasks, whose sums are then added up."""
-    schema = ", ".join(f"{k} {dict(entries.dtypes)[k]}" for k in keys) + ", counts array<bigint>"
+    schema = ", ".join(f"{k} {dict(entries.dtypes)[k]}" for k in keys) + ", counts binary"
     near = entries.select(*keys, "draw", "occurrences").hint("rebalance", *keys).sortWithinPartitions(*keys)
-    sums = [F.sum(F.get("counts", F.lit(i))) for i in range(redraws + 1)]
-    return near.mapInArrow(_redrawn(keys, redraws), schema).groupBy(*keys).agg(F.array(*sums).alias("counts"))
+    parts = near.mapInArrow(_packed_runs(keys, redraws), schema).groupBy(*keys).agg(F.collect_list("counts").alias("parts"))
+    return parts.mapInArrow(_joined_parts(redraws), schema)
 
 
-def _ranges(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _ranges(share: float, redraws: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            stack = lambda name: batch.column(name).flatten().to_numpy().reshape(len(batch), -1)
+            stack = lambda name: unpack(batch.column(name).to_pylist(), np.arange(len(batch)), redraws)
             pair = stack("pair")
             used = np.maximum(pair, 1)  # a pair that a redraw lacks scores minus infinity there
             scores = np.log(used) + np.log(np.maximum(stack("total"), 1)) - np.log(np.maximum(stack("first"), 1)) \
@@ -102,4 +156,4 @@ def pmi_ranges(ngrams: DataFrame, stop_words: Iterable[str], share: float = 0.05
         lookup = words.select("decade", F.col("word").alias(word), F.col("counts").alias(counts))
         pairs = join_lookup(pairs, lookup, ["decade", word])
     schema = "decade int, w1 string, w2 string, pmi double, lower double, upper double"
-    return join_lookup(pairs, totals, ["decade"]).mapInArrow(_ranges(share), schema)
+    return join_lookup(pairs, totals, ["decade"]).mapInArrow(_ranges(share, redraws), schema)

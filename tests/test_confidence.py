@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from collocate.operators.confidence import pmi_ranges, poisson_weights
+from collocate.operators.confidence import FEW, pack, pmi_ranges, poisson_weights, unpack
 
 
 def test_weights_are_poisson():
@@ -20,6 +20,18 @@ def test_weights_are_poisson():
     assert abs(np.corrcoef(drawn[:, 0], drawn[:, 1])[0, 1]) < 0.03
 
 
+def test_packed_counts_are_small_and_exact():
+    rng = np.random.default_rng(2)
+    sizes, most = [1, 3, FEW, FEW + 1, 50, 20, 9000], [9, 2**40, 5, 1, 90, 2**33, 3]
+    keys = [np.column_stack([rng.integers(-2**63, 2**63 - 1, n), rng.integers(1, m + 1, n)]) for n, m in zip(sizes, most, strict=True)]
+    want = np.array([(poisson_weights(k[:, 0].copy(), 160) * k[:, 1:]).sum(axis=0) for k in keys])
+    packed = [pack(k, 160) for k in keys]
+    assert (unpack(packed, np.arange(len(keys)), 160) == want).all()
+    assert (unpack(packed, np.array([0, 0, 1, 1, 1, 2, 2]), 160) == np.add.reduceat(want, [0, 2, 5])).all()
+    # a rare pair takes the room of its n-grams, not of 161 counts
+    assert len(packed[0]) == 17 and len(packed[3]) == 162
+
+
 def test_ranges_hold_the_stated_share_of_redraws(spark):
     rng = random.Random(4)
     words = ["ash", "birch", "cedar", "elm", "fir", "oak", "pine", "yew"]
