@@ -38,7 +38,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Vocabulary ids of each document, with a check that they decode to its text."""
-    encoded = pieces.decode(pieces.encode(docs))
+    # decoding in the same tasks would take a second Python process for each, which Spark then keeps
+    encoded = pieces.decode(stored(pieces.encode(docs), "token-ids"))
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 

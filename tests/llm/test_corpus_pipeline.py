@@ -28,3 +28,10 @@ def test_documents_of_the_corpus(spark, data_root):
     result = corpus_pipeline.run(spark, path)
     assert 0 < result.count() <= spark.read.parquet(f"{path}/documents.parquet").count()
     assert result.where("not exact").count() == 0
+
+
+def test_a_task_needs_one_python_process(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", "s")], "doc_id long, text string, lang string, source string")
+    encoded = corpus_pipeline.encode_text(spark, docs, "")
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert encoded.first().exact
