@@ -92,3 +92,14 @@ def test_circles_exchange_numbers_instead_of_words(spark, monkeypatch):
     monkeypatch.setattr(network, "connected_components", lambda edges: seen.append(edges.dtypes) or connected_components(edges))
     rows = word_senses(spark.createDataFrame(planted_groups([4, 3]), SCHEMA)).collect()
     assert rows and seen == [[("src", "bigint"), ("dst", "bigint")]]
+
+
+def test_communities_exchange_numbers_instead_of_words(spark, monkeypatch):
+    seen, move = [], network._move_words
+    monkeypatch.setattr(network, "_move_words", lambda links, *more: seen.append(dict(links.dtypes)) or move(links, *more))
+    table = spark.createDataFrame(planted_groups([6, 5]), SCHEMA)
+    found = sorted(tuple(r) for r in word_communities(table).collect())
+    assert seen and all(kinds["word"] == kinds["other"] == "bigint" for kinds in seen)
+    # communities that do not fit a broadcast reach the words another way, with the same result
+    monkeypatch.setattr(network, "is_small", lambda table: False)
+    assert found == sorted(tuple(r) for r in word_communities(table).collect())
