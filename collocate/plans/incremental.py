@@ -152,16 +152,23 @@ class LandedState:
 
 
 def _read_live(spark: SparkSession, path: str, schema: str,
-               live: list[tuple[int, str]]) -> DataFrame:
+               live: list[tuple[int, str]], apart: bool = False) -> DataFrame:
     """The live ``(decade, version)`` partitions of a table; the predicate is
-    on partition columns only, so other partitions are never read."""
+    on partition columns only, so other partitions are never read.
+
+    With ``apart``, the large partitions are a scan of their own.  One scan of all packs their files into few
+    tasks and the many small files into the others, which is slow where rows take long."""
     names = StructType.fromDDL(schema).names
     if not live or not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    keep = functools.reduce(lambda a, b: a | b, [
-        (F.col("decade") == d) & (F.col("version") == v) for d, v in live])
-    return (spark.read.schema(schema if "version" in names else schema + ", version string").parquet(path)
-            .where(keep).select(*names))
+    table = spark.read.schema(schema if "version" in names else schema + ", version string").parquet(path)
+    groups = [live]
+    if apart:
+        size = {(d, v): fs.byte_size(spark, f"{path}/decade={d}/version={v}") for d, v in live}
+        is_large = lambda part: size[part] * len(live) > sum(size.values())
+        groups = [group for group in ([*filter(is_large, live)], [p for p in live if not is_large(p)]) if group]
+    one_of = lambda group: functools.reduce(lambda a, b: a | b, [(F.col("decade") == d) & (F.col("version") == v) for d, v in group])
+    return functools.reduce(DataFrame.union, [table.where(one_of(group)).select(*names) for group in groups])
 
 
 def _append_version(df: DataFrame, path: str, version: str) -> None:
@@ -187,14 +194,25 @@ CURRENT_COLUMNS = f"ngram string, years {YEARS}, again boolean, counted bigint,
 MOST_VERSIONS = 8
 
 
-def _live_current(spark: SparkSession, state: LandedState, manifest, decades=None) -> DataFrame:
-    """``(ngram, decade, years, again)``: the latest version of every n-gram's current rows."""
+def _version_number() -> Column:
+    return F.substring_index("version", "-", 1).cast("bigint")
+
+
+def _key() -> Column:
+    """A hash of an n-gram and its decade, to exchange instead of the text."""
+    return F.xxhash64("ngram", "decade")
+
+
+def _live_current(spark: SparkSession, state: LandedState, manifest, decades=None, near: DataFrame | None = None) -> DataFrame:
+    """``(ngram, decade, years, again)``: the latest version of every n-gram's current rows.
+
+    With ``near``, n-grams that are not in it may be left out."""
     live = [(d, v) for t, d, v in manifest if t == "current" and (decades is None or d in decades)]
-    if len(live) == len({d for d, _ in live}):
-        return _read_live(spark, state.current_table, CURRENT_COLUMNS, live).drop("counted")
     rows = _read_live(spark, state.current_table, CURRENT_COLUMNS + ", version string", live)
-    number = F.substring_index("version", "-", 1).cast("bigint")
-    return rows.groupBy("ngram", "decade").agg(F.max_by("years", number).alias("years"), F.max("again").alias("again"))
+    rows = rows if near is None else _near_keys(rows, near)
+    if len(live) == len({d for d, _ in live}):
+        return rows.drop("counted", "version")
+    return rows.groupBy("ngram", "decade").agg(F.max_by("years", _version_number()).alias("years"), F.max("again").alias("again"))
 
 
 def _live_pairs(spark: SparkSession, state: LandedState, manifest, decades=None) -> DataFrame:
@@ -208,7 +226,7 @@ def build_state(landed: DataFrame, stop_words: StopWords, state: LandedState) ->
     version = f"0-{uuid.uuid4().hex[:8]}"
     _append_version(current_years(valid_rows(landed)).withColumn("counted", F.lit(0).cast("bigint")), state.current_table, version)
     cur = _read_live(spark, state.current_table, CURRENT_COLUMNS,
-                     [(d, version) for d in _all_decades(spark, state.current_table, version)])
+                     [(d, version) for d in _all_decades(spark, state.current_table, version)], apart=True)
     _append_version(count_pairs(_pairs_of_decades(cur, _counted("years"), stop_words)), state.pairs_table, version)
     manifest = ([("current", d, version) for d in _all_decades(spark, state.current_table, version)]
                 + [("pairs", d, version) for d in _all_decades(spark, state.pairs_table, version)])
@@ -232,26 +250,51 @@ def load_pair_counts(spark: SparkSession, state: LandedState) -> DataFrame:
 def _near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``rows`` without most of those whose n-gram and decade are not in ``keys``, so that the exact join
     that follows exchanges little.  Hashes are compared, as they fit a broadcast where the texts would not."""
-    key = F.xxhash64("ngram", "decade").alias("key")
-    keys = keys.select(key)
-    return rows.withColumn("key", key).join(F.broadcast(keys), "key", "left_semi").drop("key") if is_small(keys) else rows
+    keys = keys.select(_key().alias("key"))
+    return rows.withColumn("key", _key()).join(F.broadcast(keys), "key", "left_semi").drop("key") if is_small(keys) else rows
+
+
+def _found_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(key, same)``: the keys of ``incoming`` that ``stored`` (all live versions) has too, and whether it holds
+    the very same row.  Two hashes a row are exchanged, not texts; for the same row both must agree."""
+    row = F.xxhash64(F.lit("row"), "again", "years", "decade", "ngram")
+    latest = stored.groupBy(_key().alias("key")).agg(F.max_by(row, _version_number()).alias("stored"))
+    return (incoming.select(_key().alias("key"), row.alias("row")).join(latest, "key")
+            .groupBy("key").agg(F.bool_and(F.col("row") == F.col("stored")).alias("same")))
+
+
+def _split_incoming(incoming: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``incoming`` without rows that are stored already: n-grams that are new for sure, and those to compare
+    with stored ones.  Where too many keys are found to send them to all tasks, all rows are to be compared."""
+    rows, differing = incoming.withColumn("key", _key()), found.where("not same")
+    if is_small(found):
+        marked = rows.join(F.broadcast(found), "key", "left").drop("key")
+        return marked.where("same is null").drop("same"), marked.where("not same").drop("same")
+    if is_small(differing) and found.count() == incoming.count():
+        return incoming.limit(0), rows.join(F.broadcast(differing), "key", "left_semi").drop("key")
+    return incoming.limit(0), incoming
 
 
 def merge_batch(batch: DataFrame, stop_words: StopWords, state: LandedState) -> DataFrame:
     """Apply a batch of landed rows; returns the pair-count changes
     ``(decade, w1, w2, c12)`` (non-zero only).  Only the decades the batch
-    reaches are read."""
+    reaches are read, and only n-grams that are stored with other deliveries are compared year by year."""
     spark = batch.sparkSession
     manifest = state.manifest(spark)
     incoming = write_out(current_years(valid_rows(batch)), "incoming")
-    stored = _live_current(spark, state, manifest, set(_written_decades(incoming)))
-    stored = _near_keys(stored, incoming).select("ngram", "decade", F.col("years").alias("old"), F.col("again").alias("old_again"))
-    both = incoming.join(stored, ["ngram", "decade"], "left").withColumn("all", F.concat("years", F.coalesce("old", F.array().cast(YEARS))))
+    decades = set(_written_decades(incoming))
+    live = [(d, v) for t, d, v in manifest if t == "current" and d in decades]
+    found = write_out(_found_keys(incoming, _read_live(spark, state.current_table, CURRENT_COLUMNS + ", version string", live)), "found")
+    new, known = _split_incoming(incoming, found)
+    stored = (_live_current(spark, state, manifest, decades, near=known)
+              .select("ngram", "decade", F.col("years").alias("old"), F.col("again").alias("old_again")))
+    both = known.join(stored, ["ngram", "decade"], "left").withColumn("all", F.concat("years", F.coalesce("old", F.array().cast(YEARS))))
     replaced = F.exists("all", lambda a: F.exists("all", lambda b: (a["year"] == b["year"]) & (a < b)))
-    changed = both.select("ngram", "decade", "old", "old_again", latest_of_each_year(F.col("all")).alias("years"),
-                          (F.col("again") | replaced | F.coalesce("old_again", F.lit(False))).alias("again"))
-    return _apply_changes(changed.where(~(F.col("years").eqNullSafe(F.col("old")) & F.col("again").eqNullSafe(F.col("old_again")))),
-                          stop_words, state, manifest)
+    first = F.col("old").isNull()
+    changed = (both.select("ngram", "decade", "old", "old_again", F.when(first, F.col("years")).otherwise(latest_of_each_year(F.col("all"))).alias("years"),
+                           F.when(first, F.col("again")).otherwise(F.col("again") | F.col("old_again") | replaced).alias("again"))
+               .where(~(F.col("years").eqNullSafe(F.col("old")) & F.col("again").eqNullSafe(F.col("old_again")))).drop("old_again"))
+    return _apply_changes(changed.unionByName(new.withColumn("old", F.lit(None).cast(YEARS))), stop_words, state, manifest)
 
 
 def withdraw_loads(landed: DataFrame, since: Column, until: Column, stop_words: StopWords, state: LandedState) -> DataFrame:
@@ -285,7 +328,7 @@ def _apply_changes(changed: DataFrame, stop_words: StopWords, state: LandedState
     counted = F.coalesce(_counted("old"), F.lit(0).cast("bigint")).alias("counted")
     _append_version(changed.select("ngram", "decade", "years", "again", counted), state.current_table, version)
     cur_decades = _all_decades(spark, state.current_table, version)
-    stored = _read_live(spark, state.current_table, CURRENT_COLUMNS, [(d, version) for d in cur_decades])
+    stored = _read_live(spark, state.current_table, CURRENT_COLUMNS, [(d, version) for d in cur_decades], apart=True)
     delta = write_out(count_pairs(_pairs_of_decades(stored, _counted("years") - F.col("counted"), stop_words))
                       .where(F.col("c12") != 0), "delta")
     if not cur_decades:

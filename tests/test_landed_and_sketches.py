@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from collocate.operators import counting, evaluation, graph, sketches
-from collocate.operators.landed import current_rows, valid_rows
+from collocate.operators.joins import MAX_BROADCAST_BYTES_CONF
+from collocate.operators.landed import current_rows, current_years, valid_rows
 from collocate.plans import incremental, jobs, tables
 from collocate.session import fresh_dir
 from collocate.streaming.sources import LANDED_SCHEMA
@@ -297,3 +298,36 @@ def test_merges_store_only_changed_ngrams_and_many_versions_become_one(spark):
     # the late delivery was never current, and counts once the first load is withdrawn
     incremental.withdraw_loads(rows, F.lit(T0), F.lit(T0 + DAY), STOP, state)
     assert pairs() == exact_pairs(spark, rows.where((F.col("loaded_at") < F.lit(T0)) | (F.col("loaded_at") >= F.lit(T0 + DAY))))
+
+
+def test_merges_compare_only_ngrams_stored_with_other_deliveries(spark):
+    # Made-up deliveries: one n-gram is new, one is revised, one comes again as it is stored.
+    state = incremental.LandedState(fresh_dir(spark, "split"))
+    rows = lambda *some: spark.createDataFrame([(ngram, 1950, n, 1, 1, T0 + day * DAY) for ngram, n, day in some], LANDED_SCHEMA)
+    incremental.build_state(rows(("red fox hunts", 4, 0), ("cold snow falls", 2, 0)), STOP, state)
+    stored = spark.read.parquet(state.current_table).withColumn("decade", F.col("decade").cast("bigint"))
+    incoming = current_years(valid_rows(rows(("red fox hunts", 5, 1), ("cold snow falls", 2, 0), ("grey hare runs", 3, 1))))
+    found = incremental._found_keys(incoming, stored)
+    assert sorted(r.same for r in found.collect()) == [False, True]
+    new, known = incremental._split_incoming(incoming, found)
+    assert [r.ngram for r in new.collect()] == ["grey hare runs"]
+    assert [r.ngram for r in known.collect()] == ["red fox hunts"]
+
+
+@pytest.mark.parametrize("most_bytes", [0, 25, 1 << 20])
+def test_merges_agree_whatever_fits_a_broadcast(spark, most_bytes):
+    # Made-up deliveries; after a withdrawal an old delivery is no longer stored, so it counts when it comes again.
+    state = incremental.LandedState(fresh_dir(spark, "limits"))
+    batch = landed(spark).where(F.col("loaded_at") > T0 + 5 * DAY)
+    pairs = lambda: {(r.decade, r.w1, r.w2): r.c12 for r in incremental.load_pair_counts(spark, state).collect()}
+    spark.conf.set(MAX_BROADCAST_BYTES_CONF, str(most_bytes))
+    try:
+        incremental.build_state(landed(spark).where(F.col("loaded_at") <= T0 + 5 * DAY), STOP, state)
+        for _ in range(2):
+            incremental.merge_batch(batch, STOP, state)
+            assert pairs() == exact_pairs(spark, landed(spark))
+        incremental.withdraw_loads(landed(spark), F.lit(T0 + 5 * DAY), F.lit(T0 + 9 * DAY), STOP, state)
+        incremental.merge_batch(batch, STOP, state)
+        assert pairs() == exact_pairs(spark, landed(spark))
+    finally:
+        spark.conf.unset(MAX_BROADCAST_BYTES_CONF)
