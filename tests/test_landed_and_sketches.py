@@ -331,3 +331,9 @@ def test_merges_agree_whatever_fits_a_broadcast(spark, most_bytes):
         assert pairs() == exact_pairs(spark, landed(spark))
     finally:
         spark.conf.unset(MAX_BROADCAST_BYTES_CONF)
+
+
+def test_ngrams_are_split_into_words_once(spark, capsys):
+    rows = spark.createDataFrame([("red fox hunts grey hare", 1950, 4)], "ngram string, year int, occurrences bigint")
+    incremental.rows_to_pairs(rows, STOP).explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
