@@ -381,7 +381,7 @@ def refresh_scores(spark: SparkSession, state: LandedState) -> list[int]:
         attempt = uuid.uuid4().hex[:8]
         scores = score_pair_counts(_live_pairs(spark, state, manifest, stale)).select(*SCORE_COLUMNS)
         version = F.create_map(*(F.lit(x) for d, v in stale.items() for x in (d, f"{v}_{attempt}")))
-        (scores.withColumn("version", version[F.col("decade")]).write.mode("append")
+        (scores.withColumn("version", version[F.col("decade")]).write.mode("append").option("compression", "zstd")
          .partitionBy("decade", "version").parquet(state.scores))
         kept = [row for row in manifest if not (row[0] == "scores" and row[1] in stale)]
         _write_manifest(spark, state, state.live_number(spark) + 1,
